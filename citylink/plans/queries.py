@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylink.operators.nearest import nearest_by_full_pairing
+from citylink.operators.zones import grid_sites, locatable, locate_zone
 from citylink.plans import complaints as complaints_plan
+from citylink.plans import profiles as pf
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather_tables as wt
 from citylink.plans import zone_tables as zt
+from citylink.plans import zones_geo as zg
 from citylink.plans.study import Study
 
 
@@ -190,3 +194,98 @@ def rain_split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
     return wt.rain_split_panel(facts, s.located_complaints, zt.zone_dimension(s.zone_lookup))
+
+
+# --- zone geometry -----------------------------------------------------------------------------
+
+def reproject_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zg.reproject_zone_shapes(Study(spark, data_dir).zone_shapes)
+
+
+def rasterize_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zg.rasterize_zones(Study(spark, data_dir).zone_shapes)
+
+
+def locate_complaints_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return zg.locate_complaints_in_zones(s.clean_complaints, s.zone_shapes)
+
+
+def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zg.zone_centroids(Study(spark, data_dir).zone_shapes)
+
+
+def zone_station_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zg.zone_station_assignment(Study(spark, data_dir).zone_shapes)
+
+
+def transit_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return zg.transit_proximity(s.zone_shapes, s.table("transit_entrances"), s.grid)
+
+
+# --- profiles, audits and samples --------------------------------------------------------------
+
+def profile_trip_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.profile_numeric(Study(spark, data_dir).clean_trips)
+
+
+def profile_trip_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.profile_domains(Study(spark, data_dir).clean_trips)
+
+
+def profile_complaint_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = complaints_plan.parsed_complaint_fields(Study(spark, data_dir).complaint_lines)
+    return pf.profile_report(fields)
+
+
+def offense_level_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.category_pairs(Study(spark, data_dir).clean_complaints)
+
+
+def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.station_coverage(Study(spark, data_dir).weather)
+
+
+def normalize_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.normalize_station_catalog(Study(spark, data_dir).table("station_catalog"))
+
+
+def station_active_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pf.station_active_years(Study(spark, data_dir).table("station_catalog"))
+
+
+def repair_fare_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips_plan.repair_consistent_signs(Study(spark, data_dir).clean_trips)
+
+
+def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips_plan.sample_rows(Study(spark, data_dir).screened_trips)
+
+
+# --- nearest-zone lookups ----------------------------------------------------------------------
+
+def nearest_grid_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest grid point of every distinct pickup position of the coordinate periods."""
+    s = Study(spark, data_dir)
+    trips = trips_plan.harmonize_trip_lines(s.trip_lines)
+    coords = (F.col("year") * 100 + F.col("month")) <= trips_plan.COORDINATE_PERIODS_END
+    positions = (trips.where(coords & locatable(F.col("pickup_longitude"), F.col("pickup_latitude")))
+                 .select("pickup_longitude", "pickup_latitude").distinct())
+    located = locate_zone(positions, s.grid, "pickup_longitude", "pickup_latitude", "zone_id",
+                          with_detail=True)
+    return located.select("pickup_longitude", "pickup_latitude",
+                          F.col("zone_id_ordinal").alias("ordinal"), "zone_id",
+                          F.col("zone_id_dist2").alias("dist2"))
+
+
+def nearest_grid_point_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brute-force nearest grid point of every distinct complaint position (the oracle)."""
+    s = Study(spark, data_dir)
+    positions = (s.clean_complaints
+                 .where(locatable(F.col("longitude"), F.col("latitude")))
+                 .select("longitude", "latitude").distinct())
+    paired = nearest_by_full_pairing(positions, grid_sites(s.grid), "longitude", "latitude")
+    return paired.select("longitude", "latitude", F.col("nearest.ordinal").alias("ordinal"),
+                         F.col("nearest.payload").alias("zone_id"),
+                         F.col("nearest.dist2").alias("dist2"))

@@ -318,3 +318,40 @@ def header_drift(lines: DataFrame) -> DataFrame:
         F.posexplode(parts).alias("position", "name"),
     ).select("source_file", "fleet", "period", F.col("position").cast("int"),
              F.regexp_replace("name", r"^\s+|\s+$", "").alias("column_name"), "n_fields")
+
+
+# --- repairs and samples -----------------------------------------------------------------------
+
+REPAIR_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+                "improvement_surcharge"]
+
+
+def repair_consistent_signs(trips: DataFrame, parts=REPAIR_PARTS,
+                            total: str = "total_amount") -> DataFrame:
+    """Flip the signs of a trip's amounts only when they are all negative yet consistent.
+
+    In exact cents (null parts count 0): the total is negative, no part is positive and the parts
+    add up to the total. Such rows get every non-null amount negated; ``sign_repaired`` marks them.
+    """
+    def cents(c):
+        return F.coalesce(F.col(c).cast("decimal(20,2)"), F.lit(0).cast("decimal(20,2)"))
+
+    parts_sum = cents(parts[0])
+    for c in parts[1:]:
+        parts_sum = parts_sum + cents(c)
+    no_positive = F.lit(True)
+    for c in parts:
+        no_positive = no_positive & (cents(c) <= 0)
+    repaired = F.coalesce((F.col(total) < 0) & no_positive
+                          & (parts_sum == F.col(total).cast("decimal(20,2)")), F.lit(False))
+    out = trips.withColumn("sign_repaired", repaired)
+    return out.withColumns({c: F.when(F.col("sign_repaired"), -F.col(c)).otherwise(F.col(c))
+                            for c in parts + [total]})
+
+
+SAMPLE_FRACTION, SAMPLE_SEED = 0.001, 20170601
+
+
+def sample_rows(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Keep each row independently with probability ``fraction``; a fixed seed repeats the draw."""
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
