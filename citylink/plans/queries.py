@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from citylink.operators.nearest import nearest_by_full_pairing
 from citylink.operators.zones import grid_sites, locatable, locate_zone
 from citylink.plans import complaints as complaints_plan
+from citylink.plans import models as md
 from citylink.plans import profiles as pf
+from citylink.session import scratch_path
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather_tables as wt
 from citylink.plans import zone_tables as zt
@@ -289,3 +291,54 @@ def nearest_grid_point_complaints(spark: SparkSession, data_dir: str) -> DataFra
     return paired.select("longitude", "latitude", F.col("nearest.ordinal").alias("ordinal"),
                          F.col("nearest.payload").alias("zone_id"),
                          F.col("nearest.dist2").alias("dist2"))
+
+
+# --- models ------------------------------------------------------------------------------------
+
+def _activity(s: Study) -> DataFrame:
+    return zt.zone_activity(s.located_trips, s.located_complaints)
+
+
+def fit_complaint_glm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.fit_complaint_glm(_activity(Study(spark, data_dir)))
+
+
+def glm_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.glm_regularization_path(_activity(Study(spark, data_dir)))
+
+
+def glm_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.glm_diagnostics(_activity(Study(spark, data_dir)))
+
+
+def glm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.glm_residuals(_activity(Study(spark, data_dir)))
+
+
+def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
+    return md.fit_demand_model(facts, scratch_path(spark, "demand-model"))
+
+
+def linear_fit_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
+    return md.linear_fit_mse(facts, scratch_path(spark, "linear-model"))
+
+
+def borough_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return md.borough_trend(_panel(s), zt.zone_dimension(s.zone_lookup))
+
+
+def rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
+    panel = wt.rain_split_panel(facts, s.located_complaints, zt.zone_dimension(s.zone_lookup))
+    return md.rain_trend(panel)
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return md.compare_feature_sets(md.feature_rows(_panel(s), s.table("zone_demographics")))
