@@ -14,6 +14,7 @@ from citylink.operators.zones import grid_sites, locatable, locate_zone
 from citylink.plans import complaints as complaints_plan
 from citylink.plans import models as md
 from citylink.plans import profiles as pf
+from citylink.plans import questions as qs
 from citylink.session import scratch_path
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather_tables as wt
@@ -342,3 +343,25 @@ def rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     return md.compare_feature_sets(md.feature_rows(_panel(s), s.table("zone_demographics")))
+
+
+# --- follow-up questions -----------------------------------------------------------------------
+
+def pickups_by_complaint_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return qs.pickups_by_complaint_level(_panel(Study(spark, data_dir)))
+
+
+def pickups_by_transit_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    transit = zg.transit_proximity(s.zone_shapes, s.table("transit_entrances"), s.grid)
+    return qs.pickups_by_transit_class(_panel(s), transit)
+
+
+def dropoffs_around_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return qs.dropoffs_around_incidents(s.located_trips, s.located_complaints)
+
+
+def lagged_change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Study(spark, data_dir)
+    return qs.lagged_change_correlation(s.located_trips, s.located_complaints)
