@@ -6,6 +6,8 @@ lookups) as Parquet. Every job reads the whole tables and returns a lazy DataFra
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from citylink.plans import models as md
 from citylink.plans import profiles as pf
 from citylink.plans import questions as qs
 from citylink.session import scratch_path
+from citylink.streaming import ingest
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather_tables as wt
 from citylink.plans import zone_tables as zt
@@ -365,3 +368,28 @@ def dropoffs_around_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def lagged_change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     return qs.lagged_change_correlation(s.located_trips, s.located_complaints)
+
+
+# --- streaming jobs ----------------------------------------------------------------------------
+
+def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming cleaning job over the trip lines until all have been processed and
+    return the screened table it wrote."""
+    s = Study(spark, data_dir)
+    run = scratch_path(spark, "trip-ingest")
+    lines = ingest.trip_line_stream(spark, data_dir, "trip_lines.parquet")
+    for query in ingest.start_trip_ingest(lines, s.grid, s.station_map,
+                                          os.path.join(run, "out"), os.path.join(run, "state")):
+        query.awaitTermination()
+    return ingest.read_table(spark, os.path.join(run, "out", "screened")) \
+        .select(*trips_plan.SCREENED_COLUMNS)
+
+
+def stream_zone_hour_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming zone-hour pickup counts over the trip lines and return the counts."""
+    s = Study(spark, data_dir)
+    run = scratch_path(spark, "zone-hour")
+    lines = ingest.trip_line_stream(spark, data_dir, "trip_lines.parquet")
+    ingest.start_zone_hour_pickups(lines, s.grid, s.station_map, os.path.join(run, "out"),
+                                   os.path.join(run, "state")).awaitTermination()
+    return ingest.read_zone_hour_pickups(spark, os.path.join(run, "out"))
