@@ -38,6 +38,10 @@ def cap_passengers(n: Column, limit: int = 9) -> Column:
     return F.when(n <= F.lit(limit), n)
 
 
+def _sub(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
+
+
 def _part(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx).try_cast("int")
 
@@ -46,9 +50,7 @@ def parse_datetime(c: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text to ``timestamp_ntz``; anything else (or an invalid date) is null."""
     ok = c.rlike(_ISO_DATETIME)
     ts = F.try_make_timestamp_ntz(
-        _part(c, _ISO_DATETIME, 1), _part(c, _ISO_DATETIME, 2), _part(c, _ISO_DATETIME, 3),
-        _part(c, _ISO_DATETIME, 4), _part(c, _ISO_DATETIME, 5), _part(c, _ISO_DATETIME, 6),
-    )
+        _sub(c, 1, 4), _sub(c, 6, 2), _sub(c, 9, 2), _sub(c, 12, 2), _sub(c, 15, 2), _sub(c, 18, 2))
     return F.when(ok, ts)
 
 

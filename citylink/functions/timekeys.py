@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 
 
 def floor_hour(ts: Column) -> Column:
-    """Round a ``timestamp_ntz`` down to the hour, keeping the NTZ type."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
-                                F.lit(0), F.lit(0))
+    """Round a ``timestamp_ntz`` down to the hour, keeping the NTZ type.
+
+    Whole hours since the epoch are counted on the wall clock, so the result never depends on the
+    session time zone (no daylight-saving gaps) and ``ts`` is evaluated once.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    hours = F.floor(F.timestamp_diff("SECOND", epoch, ts) / 3600)
+    return F.timestamp_add("HOUR", hours, epoch)
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -76,7 +76,7 @@ class TileLattice:
                 .when(inside, key).otherwise(F.lit(OUTSIDE).cast("long")))
 
 
-def plan_lattice(sites: DataFrame, x: str = "lon", y: str = "lat", sites_per_tile: float = 4.0,
+def plan_lattice(sites: DataFrame, x: str = "lon", y: str = "lat", sites_per_tile: float = 1.0,
                  margin_fraction: float = 0.25) -> TileLattice:
     """Choose tiles holding about ``sites_per_tile`` sites each, from one aggregate of the sites."""
     row = sites.agg(F.min(x), F.max(x), F.min(y), F.max(y), F.count(F.lit(1))).first()
@@ -199,7 +199,7 @@ class NearestSiteIndex:
     """
 
     def __init__(self, sites: DataFrame, x: str = "lon", y: str = "lat",
-                 sites_per_tile: float = 4.0, margin_fraction: float = 0.25):
+                 sites_per_tile: float = 1.0, margin_fraction: float = 0.25):
         self.lattice = plan_lattice(sites, x, y, sites_per_tile, margin_fraction)
         cands = build_tile_candidates(sites, self.lattice, x, y).cache()
         total = cands.agg(F.sum(F.size("cands"))).first()[0] or 0

@@ -101,16 +101,27 @@ def split_fields(tagged: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
             .withColumn("layout", layout))
 
 
-def _field(name: str, layouts) -> Column:
-    """Text of a named field, chosen by the row's layout; null where the layout lacks it."""
+FIELD_NAMES = ["vendor", "pickup", "dropoff", "passengers", "distance", "pickup_lon",
+               "pickup_lat", "rate", "flag", "dropoff_lon", "dropoff_lat", "payment", "fare",
+               "extra", "mta_tax", "tip", "tolls", "surcharge", "total", "pickup_zone",
+               "dropoff_zone"]
+
+
+def canonical_fields(layouts=DEFAULT_LAYOUTS) -> Column:
+    """The row's field texts re-ordered into :data:`FIELD_NAMES` order for its layout (null where
+    the layout lacks a field): one array built once per row, read by position afterwards."""
     expr = None
     for i, lay in enumerate(layouts):
-        if name not in lay.pos:
-            continue
-        value = F.get(F.col("fields"), lay.pos[name])
+        arr = F.array(*[F.get(F.col("fields"), lay.pos[n]) if n in lay.pos
+                        else F.lit(None).cast("string") for n in FIELD_NAMES])
         cond = F.col("layout") == i
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr if expr is not None else F.lit(None).cast("string")
+        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
+    return expr
+
+
+def _field(name: str) -> Column:
+    """Text of a named field from the canonical field array."""
+    return F.get(F.col("__canon"), FIELD_NAMES.index(name))
 
 
 def harmonize(split: DataFrame, layouts=DEFAULT_LAYOUTS, keep: tuple = ()) -> DataFrame:
@@ -122,11 +133,11 @@ def harmonize(split: DataFrame, layouts=DEFAULT_LAYOUTS, keep: tuple = ()) -> Da
     them. ``keep`` names extra input columns to carry along.
     """
     def f(name):
-        return _field(name, layouts)
+        return _field(name)
 
     surcharge = F.coalesce(lenient_double(f("surcharge")),
                            F.when(f("surcharge").isNull(), F.lit(0.0)))
-    return split.select(
+    return split.withColumn("__canon", canonical_fields(layouts)).select(
         decode_vendor(f("vendor")).alias("vendor_name"),
         parse_datetime(f("pickup")).alias("pickup_datetime"),
         parse_datetime(f("dropoff")).alias("dropoff_datetime"),
@@ -284,9 +295,11 @@ def rejected_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFram
 
 def trip_code_decoding(lines: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     """How every raw vendor, rate, store-flag and payment text of kept lines decodes, with counts."""
-    split = split_fields(tag_yellow_period(lines), layouts).where(F.col("status").isNull())
+    split = (split_fields(tag_yellow_period(lines), layouts).where(F.col("status").isNull())
+             .withColumn("__canon", canonical_fields(layouts)))
+
     def f(name):
-        return _field(name, layouts)
+        return _field(name)
 
     raw = split.select(F.explode(F.array(
         F.struct(F.lit("vendor").alias("field"), f("vendor").alias("raw")),
