@@ -107,21 +107,22 @@ FIELD_NAMES = ["vendor", "pickup", "dropoff", "passengers", "distance", "pickup_
                "dropoff_zone"]
 
 
-def canonical_fields(layouts=DEFAULT_LAYOUTS) -> Column:
-    """The row's field texts re-ordered into :data:`FIELD_NAMES` order for its layout (null where
-    the layout lacks a field): one array built once per row, read by position afterwards."""
+def canonical_positions(layouts=DEFAULT_LAYOUTS) -> Column:
+    """Positions of the :data:`FIELD_NAMES` in the row's layout (-1 where the layout lacks a
+    field). A small literal lookup, so reading a field stays a cheap expression wherever the
+    optimizer moves it."""
     expr = None
     for i, lay in enumerate(layouts):
-        arr = F.array(*[F.get(F.col("fields"), lay.pos[n]) if n in lay.pos
-                        else F.lit(None).cast("string") for n in FIELD_NAMES])
+        arr = F.array(*[F.lit(lay.pos.get(n, -1)) for n in FIELD_NAMES])
         cond = F.col("layout") == i
         expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
     return expr
 
 
 def _field(name: str) -> Column:
-    """Text of a named field from the canonical field array."""
-    return F.get(F.col("__canon"), FIELD_NAMES.index(name))
+    """Text of a named field of the row's layout (null where the layout lacks it)."""
+    pos = F.get(F.col("__pos"), FIELD_NAMES.index(name))
+    return F.when(pos >= 0, F.get(F.col("fields"), pos))
 
 
 def harmonize(split: DataFrame, layouts=DEFAULT_LAYOUTS, keep: tuple = ()) -> DataFrame:
@@ -137,7 +138,7 @@ def harmonize(split: DataFrame, layouts=DEFAULT_LAYOUTS, keep: tuple = ()) -> Da
 
     surcharge = F.coalesce(lenient_double(f("surcharge")),
                            F.when(f("surcharge").isNull(), F.lit(0.0)))
-    return split.withColumn("__canon", canonical_fields(layouts)).select(
+    return split.withColumn("__pos", canonical_positions(layouts)).select(
         decode_vendor(f("vendor")).alias("vendor_name"),
         parse_datetime(f("pickup")).alias("pickup_datetime"),
         parse_datetime(f("dropoff")).alias("dropoff_datetime"),
@@ -296,7 +297,7 @@ def rejected_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFram
 def trip_code_decoding(lines: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     """How every raw vendor, rate, store-flag and payment text of kept lines decodes, with counts."""
     split = (split_fields(tag_yellow_period(lines), layouts).where(F.col("status").isNull())
-             .withColumn("__canon", canonical_fields(layouts)))
+             .withColumn("__pos", canonical_positions(layouts)))
 
     def f(name):
         return _field(name)
