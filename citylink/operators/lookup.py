@@ -24,3 +24,15 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 def first_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
     """One row per ``key`` with the smallest ``value`` (by code point) among its rows."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
+
+
+def compute_once(df: DataFrame, **columns) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The optimizer copies a column's defining expression into every filter that reads it when it
+    pushes the filter down; for costly expressions (a quote-aware split of a text line) read by
+    many conditions that multiplies the work. Producing the columns through a one-row generator
+    (``inline`` of a one-element array) evaluates them once and lets filters run on the result.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citylink.functions.parse import (
     lenient_double, null_if_empty, parse_us_date, repair_datetime,
 )
+from citylink.operators.lookup import compute_once
 from citylink.operators.stations import nearest_station
 from citylink.operators.zones import locate_zone
 
@@ -46,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = F.transform(fields, _strip_quotes)
     status = (F.when(F.get(F.col("fields"), 0) == HEADER_FIRST_FIELD, F.lit("header"))
               .when(F.size("fields") < N_FIELDS, F.lit("width")))
-    return lines.withColumn("fields", fields).withColumn("status", status)
+    return compute_once(lines, fields=fields).withColumn("status", status)
 
 
 def _strip_quotes(x: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citylink.functions.codes import decode_payment, decode_rate, decode_store_flag, decode_vendor
 from citylink.functions.parse import cap_passengers, lenient_double, lenient_int, parse_datetime
-from citylink.operators.lookup import checked_broadcast, first_per_key
+from citylink.operators.lookup import checked_broadcast, compute_once, first_per_key
 from citylink.operators.stations import nearest_station
 from citylink.operators.zones import locate_zone
 
@@ -96,7 +96,7 @@ def split_fields(tagged: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     for i, lay in enumerate(layouts):
         cond = period.between(lay.first, lay.last)
         layout = F.when(cond, F.lit(i)) if layout is None else layout.when(cond, F.lit(i))
-    return (tagged.withColumn("fields", F.split(F.col("line"), ",", -1))
+    return (compute_once(tagged, fields=F.split(F.col("line"), ",", -1))
             .withColumn("status", line_status(layouts))
             .withColumn("layout", layout))
 
