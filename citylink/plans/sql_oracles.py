@@ -100,11 +100,10 @@ positions AS (
   WHERE layout <= 1 AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL AND dropoff_longitude <> 0
 ),
 nearest AS (
-  SELECT lon, lat, zone_id FROM (
-    SELECT p.lon, p.lat, g.zone_id,
-           row_number() OVER (PARTITION BY p.lon, p.lat
-             ORDER BY (p.lon - g.lon) * (p.lon - g.lon) + (p.lat - g.lat) * (p.lat - g.lat), g.ordinal) AS rn
-    FROM positions p CROSS JOIN zone_grid g) WHERE rn = 1
+  SELECT p.lon, p.lat,
+         arg_min(g.zone_id, {{'d': (p.lon - g.lon) * (p.lon - g.lon) + (p.lat - g.lat) * (p.lat - g.lat),
+                             'o': g.ordinal}}) AS zone_id
+  FROM positions p CROSS JOIN zone_grid g GROUP BY p.lon, p.lat
 ),
 clean AS (
   SELECT h.* REPLACE (
@@ -215,15 +214,16 @@ cpositions AS (
   WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND longitude <> 0
 ),
 cnearest AS (
-  SELECT lon, lat, zone_id FROM (
-    SELECT p.lon, p.lat, g.zone_id,
-           row_number() OVER (PARTITION BY p.lon, p.lat
-             ORDER BY (p.lon - g.lon) * (p.lon - g.lon) + (p.lat - g.lat) * (p.lat - g.lat), g.ordinal) AS rn
-    FROM cpositions p CROSS JOIN zone_grid g) WHERE rn = 1
+  SELECT p.lon, p.lat,
+         arg_min({{'zone_id': g.zone_id, 'ordinal': g.ordinal,
+                  'dist2': (p.lon - g.lon) * (p.lon - g.lon) + (p.lat - g.lat) * (p.lat - g.lat)}},
+                 {{'d': (p.lon - g.lon) * (p.lon - g.lon) + (p.lat - g.lat) * (p.lat - g.lat),
+                  'o': g.ordinal}}) AS best
+  FROM cpositions p CROSS JOIN zone_grid g GROUP BY p.lon, p.lat
 ),
 complaints AS (
-  SELECT c.*, n.zone_id,
-    CASE WHEN n.zone_id IS NULL THEN NULL
+  SELECT c.*, n.best.zone_id AS zone_id,
+    CASE WHEN n.best IS NULL THEN NULL
          ELSE (SELECT name FROM (VALUES ('Central Park', -73.965816, 40.782483, 0),
                                         ('La Guardia', -73.874009, 40.776212, 1),
                                         ('JFK', -73.779180, 40.640773, 2)) s(name, x, y, o)
@@ -309,3 +309,354 @@ DAILY_RAINFALL = f"""WITH {WEATHER_STEPS}
 SELECT CAST(time AS DATE) AS date, sum(liquid_precipitation_mm_one_hour) AS rain_mm,
        count(liquid_precipitation_mm_one_hour) AS n_readings
 FROM weather WHERE time >= TIMESTAMP '2009-01-01' GROUP BY 1"""
+
+# --- audits and profiles -------------------------------------------------------------------
+
+TRIP_CODE_DECODING = f"""WITH {TRIP_LINE_STEPS},
+kept AS (SELECT * FROM statused WHERE status IS NULL),
+raw AS (
+  SELECT 'vendor' AS field, {_P('vendor')} AS raw FROM kept
+  UNION ALL SELECT 'rate_code', {_P('rate')} FROM kept
+  UNION ALL SELECT 'store_flag', {_P('flag')} FROM kept
+  UNION ALL SELECT 'payment', {_P('payment')} FROM kept
+)
+SELECT field, raw,
+  CASE field
+    WHEN 'vendor' THEN CASE raw WHEN '1' THEN 'CMT' WHEN '2' THEN 'VTS' WHEN '3' THEN 'DDS'
+         WHEN 'CMT' THEN 'CMT' WHEN 'VTS' THEN 'VTS' WHEN 'DDS' THEN 'DDS' END
+    WHEN 'rate_code' THEN CASE {_INT.format(x='raw')} WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK'
+         WHEN 3 THEN 'Newark' WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated fare'
+         WHEN 6 THEN 'Group ride' END
+    WHEN 'store_flag' THEN CASE raw WHEN '1' THEN 'Stored' WHEN 'Y' THEN 'Stored'
+         WHEN '0' THEN 'Not a stored' WHEN 'N' THEN 'Not a stored' END
+    ELSE CASE upper(trim(raw))
+         WHEN '1' THEN 'Credit card' WHEN 'CRE' THEN 'Credit card' WHEN 'CREDIT' THEN 'Credit card' WHEN 'CRD' THEN 'Credit card'
+         WHEN '2' THEN 'Cash' WHEN 'CAS' THEN 'Cash' WHEN 'CASH' THEN 'Cash' WHEN 'CSH' THEN 'Cash'
+         WHEN '3' THEN 'No charge' WHEN 'NO CHARGE' THEN 'No charge' WHEN 'NO' THEN 'No charge' WHEN 'NOC' THEN 'No charge'
+         WHEN '4' THEN 'Dispute' WHEN 'DIS' THEN 'Dispute' WHEN 'DISPUTE' THEN 'Dispute'
+         WHEN '5' THEN 'Unknown' WHEN 'NA' THEN 'Unknown' WHEN 'UNK' THEN 'Unknown'
+         WHEN '6' THEN 'Voided trip' END END AS decoded,
+  count(*) AS n_lines
+FROM raw GROUP BY field, raw"""
+
+HEADER_DRIFT = """
+WITH h AS (
+  SELECT source_file, string_split(line, ',') AS parts FROM trip_lines
+  WHERE starts_with(lower(trim(split_part(line, ',', 1))), 'vendor')
+     OR starts_with(lower(trim(split_part(line, ',', 1))), 'dispatching')
+)
+SELECT source_file, regexp_extract(source_file, '([^/]*)_tripdata_', 1) AS fleet,
+       regexp_extract(source_file, '_tripdata_([0-9]{4}-[0-9]{2})', 1) AS period,
+       CAST(i - 1 AS INTEGER) AS position,
+       regexp_replace(parts[i], '^\\s+|\\s+$', '', 'g') AS column_name,
+       CAST(len(parts) AS INTEGER) AS n_fields
+FROM h, range(1, len(parts) + 1) r(i)"""
+
+PROFILE_TRIP_NUMERIC = f"""WITH {TRIP_LINE_STEPS},
+long AS (
+  UNPIVOT (SELECT CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, pickup_longitude,
+                  pickup_latitude, dropoff_longitude, dropoff_latitude, fare_amount, extra, mta_tax,
+                  tip_amount, tolls_amount, improvement_surcharge, total_amount FROM clean)
+  ON COLUMNS(*) INTO NAME column_name VALUE v
+)
+SELECT c.column_name, count(v) AS n, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev, min(v) AS min, max(v) AS max
+FROM (SELECT unnest(['passenger_count', 'trip_distance', 'pickup_longitude', 'pickup_latitude',
+        'dropoff_longitude', 'dropoff_latitude', 'fare_amount', 'extra', 'mta_tax', 'tip_amount',
+        'tolls_amount', 'improvement_surcharge', 'total_amount']) AS column_name) c
+LEFT JOIN long USING (column_name) GROUP BY c.column_name"""
+
+PROFILE_TRIP_DOMAINS = f"""WITH {TRIP_LINE_STEPS}
+SELECT 'vendor_name' AS column_name, vendor_name AS value, count(*) AS n_rows FROM clean GROUP BY 2
+UNION ALL SELECT 'rate_code', rate_code, count(*) FROM clean GROUP BY 2
+UNION ALL SELECT 'store_and_fwd_flag', store_and_fwd_flag, count(*) FROM clean GROUP BY 2
+UNION ALL SELECT 'payment_type', payment_type, count(*) FROM clean GROUP BY 2"""
+
+REPAIR_FARE_SIGNS = f"""WITH {TRIP_LINE_STEPS},
+cents AS (
+  SELECT *,
+    coalesce(CAST(fare_amount AS DECIMAL(20,2)), 0) AS c1, coalesce(CAST(extra AS DECIMAL(20,2)), 0) AS c2,
+    coalesce(CAST(mta_tax AS DECIMAL(20,2)), 0) AS c3, coalesce(CAST(tip_amount AS DECIMAL(20,2)), 0) AS c4,
+    coalesce(CAST(tolls_amount AS DECIMAL(20,2)), 0) AS c5,
+    coalesce(CAST(improvement_surcharge AS DECIMAL(20,2)), 0) AS c6
+  FROM clean
+),
+flag AS (
+  SELECT *, coalesce(total_amount < 0 AND c1 <= 0 AND c2 <= 0 AND c3 <= 0 AND c4 <= 0 AND c5 <= 0 AND c6 <= 0
+                     AND c1 + c2 + c3 + c4 + c5 + c6 = CAST(total_amount AS DECIMAL(20,2)), false) AS sign_repaired
+  FROM cents
+)
+SELECT vendor_name, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+  pickup_longitude, pickup_latitude, rate_code, store_and_fwd_flag, dropoff_longitude,
+  dropoff_latitude, payment_type,
+  CASE WHEN sign_repaired THEN -fare_amount ELSE fare_amount END AS fare_amount,
+  CASE WHEN sign_repaired THEN -extra ELSE extra END AS extra,
+  CASE WHEN sign_repaired THEN -mta_tax ELSE mta_tax END AS mta_tax,
+  CASE WHEN sign_repaired THEN -tip_amount ELSE tip_amount END AS tip_amount,
+  CASE WHEN sign_repaired THEN -tolls_amount ELSE tolls_amount END AS tolls_amount,
+  CASE WHEN sign_repaired THEN -improvement_surcharge ELSE improvement_surcharge END AS improvement_surcharge,
+  CASE WHEN sign_repaired THEN -total_amount ELSE total_amount END AS total_amount,
+  pickup_location_id, dropoff_location_id, year, month, sign_repaired
+FROM flag"""
+
+NEAREST_GRID_ZONE = f"""WITH {TRIP_LINE_STEPS},
+pu AS (SELECT DISTINCT pickup_longitude AS lon, pickup_latitude AS lat FROM harmonized
+       WHERE layout <= 1 AND pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL AND pickup_longitude <> 0),
+best AS (
+  SELECT p.lon, p.lat,
+         arg_min({{'ordinal': g.ordinal, 'zone_id': g.zone_id,
+                  'dist2': (p.lon - g.lon) * (p.lon - g.lon) + (p.lat - g.lat) * (p.lat - g.lat)}},
+                 {{'d': (p.lon - g.lon) * (p.lon - g.lon) + (p.lat - g.lat) * (p.lat - g.lat), 'o': g.ordinal}}) AS b
+  FROM pu p CROSS JOIN zone_grid g GROUP BY p.lon, p.lat
+)
+SELECT lon AS pickup_longitude, lat AS pickup_latitude, b.ordinal AS ordinal, b.zone_id AS zone_id,
+       b.dist2 AS dist2 FROM best"""
+
+NEAREST_GRID_POINT_COMPLAINTS = f"""WITH {COMPLAINT_STEPS}
+SELECT lon AS longitude, lat AS latitude, best.ordinal AS ordinal, best.zone_id AS zone_id,
+       best.dist2 AS dist2 FROM cnearest"""
+
+OFFENSE_LEVEL_PAIRS = f"""WITH {COMPLAINT_STEPS}
+SELECT offense_level, offense_description, count(*) AS n_complaints FROM complaints GROUP BY 1, 2"""
+
+# --- complaint tables ----------------------------------------------------------------------
+
+COMPLAINTS_PER_STATION = f"""WITH {COMPLAINT_STEPS}
+SELECT station, count(*) AS n_complaints FROM located_complaints GROUP BY 1"""
+
+COMPLAINT_SHARES = f"""WITH {COMPLAINT_STEPS},
+c AS (SELECT zone_id, station, offense_level, count(*) AS n_complaints FROM located_complaints GROUP BY ALL)
+SELECT zone_id, station, offense_level, n_complaints,
+       n_complaints / (SELECT count(*) FROM located_complaints) AS share FROM c"""
+
+RANK_ZONES_BY_COMPLAINTS = f"""WITH {COMPLAINT_STEPS},
+c AS (SELECT zone_id, count(*) AS n_complaints FROM located_complaints GROUP BY 1)
+SELECT zone_id, n_complaints,
+       CAST(row_number() OVER (ORDER BY n_complaints DESC, zone_id) AS INTEGER) AS rank FROM c"""
+
+COMPLAINTS_PER_YEAR = f"""WITH {COMPLAINT_STEPS}
+SELECT CAST(year(start_datetime) AS INTEGER) AS year, count(*) AS n_complaints
+FROM located_complaints WHERE year(start_datetime) BETWEEN 2009 AND 2016 GROUP BY 1"""
+
+COMPLAINTS_PER_YEAR_SEVERITY = f"""WITH {COMPLAINT_STEPS}
+SELECT CAST(year(start_datetime) AS INTEGER) AS year, offense_level, count(*) AS n_complaints
+FROM located_complaints WHERE year(start_datetime) BETWEEN 2009 AND 2016 GROUP BY 1, 2"""
+
+_QUINTILE = """
+  SELECT {keys}, v, k,
+    sum(k) OVER (PARTITION BY {keys} ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+    sum(k) OVER (PARTITION BY {keys}) AS n
+  FROM (SELECT {keys}, {value} AS v, count(*) AS k FROM {source} WHERE {value} IS NOT NULL GROUP BY ALL)
+"""
+
+
+def _classes(source: str, keys: str, value: str) -> str:
+    """Statement of the tie-safe quintile class of ``value`` within groups of ``keys``."""
+    return f"""(
+  SELECT {keys}, v, CAST(1 + coalesce(sum(is_cut) OVER (PARTITION BY {keys} ORDER BY v
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS cls
+  FROM (SELECT *, CASE WHEN floor((c - k) * 5 / n) + 1 <= least(floor(c * 5 / n), 4) THEN 1 ELSE 0 END AS is_cut
+        FROM ({_QUINTILE.format(keys=keys, value=value, source=source)})))"""
+
+
+COMPLAINT_QUINTILES = f"""WITH {COMPLAINT_STEPS},
+czy AS (SELECT CAST(year(start_datetime) AS INTEGER) AS year, zone_id, count(*) AS n_complaints
+        FROM located_complaints WHERE year(start_datetime) BETWEEN 2009 AND 2016 GROUP BY 1, 2),
+cls AS {_classes('czy', 'year', 'n_complaints')}
+SELECT czy.year, zone_id, n_complaints, cls AS complaint_class
+FROM czy JOIN cls ON cls.year = czy.year AND cls.v = czy.n_complaints"""
+
+ZONE_DIMENSION = """
+SELECT zone_id, min(zone) AS zone, min(borough) AS borough,
+       bool_or(coalesce(contains(zone, 'Airport') OR borough = 'EWR' OR borough IS NULL, true)) AS excluded
+FROM zone_lookup WHERE zone_id IS NOT NULL GROUP BY zone_id"""
+
+COMPLETE_ZONE_CLASSES = f"""WITH {COMPLAINT_STEPS},
+czy AS (SELECT CAST(year(start_datetime) AS INTEGER) AS year, zone_id, count(*) AS n_complaints
+        FROM located_complaints WHERE year(start_datetime) BETWEEN 2009 AND 2016 GROUP BY 1, 2),
+cls AS {_classes('czy', 'year', 'n_complaints')},
+q AS (SELECT czy.year, zone_id, cls FROM czy JOIN cls ON cls.year = czy.year AND cls.v = czy.n_complaints),
+zones AS ({ZONE_DIMENSION})
+SELECT CAST(y AS INTEGER) AS year, z.zone_id, coalesce(q.cls, 1) AS complaint_class
+FROM zones z CROSS JOIN range(2009, 2017) r(y) LEFT JOIN q ON q.year = y AND q.zone_id = z.zone_id"""
+
+_PANEL_STEPS = f"""
+pzy AS (SELECT year, pickup_location_id AS zone_id, count(*) AS n_pickups FROM located_trips
+        WHERE year BETWEEN 2009 AND 2016 GROUP BY 1, 2),
+czy AS (SELECT CAST(year(start_datetime) AS INTEGER) AS year, zone_id, count(*) AS n_complaints
+        FROM located_complaints WHERE year(start_datetime) BETWEEN 2009 AND 2016 GROUP BY 1, 2),
+zones AS ({ZONE_DIMENSION}),
+panel AS (SELECT p.year, p.zone_id, z.zone, z.borough, p.n_pickups, c.n_complaints
+          FROM pzy p LEFT JOIN czy c USING (year, zone_id) LEFT JOIN zones z USING (zone_id))
+"""
+
+ZONE_YEAR_PANEL = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_PANEL_STEPS}
+SELECT year, zone_id, zone, borough, n_pickups, n_complaints FROM panel"""
+
+PICKUPS_PER_COMPLAINT = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_PANEL_STEPS}
+SELECT year, zone_id, n_pickups, n_complaints,
+       ((2 * n_pickups + n_complaints) // (2 * n_complaints)) / 100.0 AS ratio FROM panel"""
+
+BOROUGH_QUINTILES = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_PANEL_STEPS},
+rows_ AS (SELECT * FROM panel WHERE borough IS NOT NULL),
+pc AS {_classes('rows_', 'year, borough', 'n_pickups')},
+cc AS {_classes('rows_', 'year, borough', 'n_complaints')}
+SELECT r.year, r.borough, r.zone_id, r.n_pickups, pc.cls AS pickup_class, r.n_complaints,
+       cc.cls AS complaint_class
+FROM rows_ r
+JOIN pc ON pc.year = r.year AND pc.borough = r.borough AND pc.v = r.n_pickups
+LEFT JOIN cc ON cc.year = r.year AND cc.borough = r.borough AND cc.v = r.n_complaints"""
+
+PICKUPS_BY_COMPLAINT_LEVEL = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_PANEL_STEPS},
+r AS (SELECT *, avg(n_complaints) OVER (PARTITION BY year) AS mean_c FROM panel
+      WHERE n_complaints IS NOT NULL)
+SELECT year, CASE WHEN n_complaints > mean_c THEN 'high' ELSE 'low' END AS level,
+       count(*) AS n_zones, avg(n_pickups) AS mean_pickups FROM r GROUP BY 1, 2"""
+
+# --- zone tables of 2014 -------------------------------------------------------------------
+
+_ZONE_COUNTS = """
+zc AS (SELECT zone_id, count(*) AS n_complaints FROM located_complaints GROUP BY 1),
+zshare AS (SELECT zone_id, n_complaints, n_complaints / (SELECT count(*) FROM located_complaints) AS share FROM zc)
+"""
+
+TRIP_LENGTH_MIX = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_ZONE_COUNTS},
+m AS (SELECT pickup_location_id AS zone_id, count(*) AS n_pickups,
+             count(*) FILTER (WHERE trip_distance < 2.0) AS n_short,
+             count(*) FILTER (WHERE trip_distance > 2.0) AS n_long
+      FROM located_trips WHERE year = 2014 GROUP BY 1)
+SELECT zone_id, n_pickups, n_short, n_long, n_complaints, 100.0 * n_short / n_pickups AS pct_short,
+       100.0 * n_long / n_pickups AS pct_long, 100.0 * share AS pct_complaints
+FROM m JOIN zshare USING (zone_id) WHERE n_short > 0 AND n_long > 0"""
+
+SEVERITY_MIX = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS},
+lv AS (SELECT zone_id, offense_level, count(*) AS n_level FROM located_complaints GROUP BY 1, 2),
+tot AS (SELECT zone_id, count(*) AS n_complaints FROM located_complaints GROUP BY 1),
+p AS (SELECT pickup_location_id AS zone_id, count(*) AS n_pickups FROM located_trips WHERE year = 2014 GROUP BY 1)
+SELECT zone_id, offense_level, n_pickups, n_level, n_complaints, 100.0 * n_level / n_complaints AS pct_level
+FROM lv JOIN tot USING (zone_id) JOIN p USING (zone_id)"""
+
+HOLIDAY_TRIP_MIX = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_ZONE_COUNTS},
+h AS (SELECT *, CAST(pickup_datetime AS DATE) IN ('2014-01-01', '2014-01-02', '2014-07-04', '2014-11-11',
+        '2014-11-22', '2014-11-23', '2014-11-24', '2014-11-25', '2014-12-25', '2014-12-31') AS hol
+      FROM located_trips WHERE year = 2014),
+m AS (SELECT pickup_location_id AS zone_id, count(*) AS n_pickups,
+             count(*) FILTER (WHERE hol AND trip_distance < 2.0) AS n_holiday_short,
+             count(*) FILTER (WHERE hol AND trip_distance > 2.0) AS n_holiday_long
+      FROM h GROUP BY 1)
+SELECT zone_id, n_pickups, n_holiday_short, n_holiday_long,
+       100.0 * n_holiday_short / n_pickups AS pct_holiday_short,
+       100.0 * n_holiday_long / n_pickups AS pct_holiday_long, n_complaints, share AS complaint_share
+FROM m JOIN zshare USING (zone_id) WHERE n_holiday_short > 0 AND n_holiday_long > 0"""
+
+# --- weather links -------------------------------------------------------------------------
+
+HOURLY_TRIP_FACTS = f"""WITH {TRIP_LINE_STEPS}, {WEATHER_STEPS}
+SELECT t.year, t.month, date_trunc('hour', t.pickup_datetime) AS hour, t.pickup_location_id,
+       t.station, t.payment_type, avg(t.total_amount) AS total_amount_hour,
+       avg(t.passenger_count) AS passenger_count_hour, avg(t.trip_distance) AS trip_distance_hour,
+       avg(w.liquid_precipitation_mm_one_hour) AS rain_hour, count(*) AS n_pickups_hour
+FROM screened t LEFT JOIN (SELECT * FROM weather WHERE time >= TIMESTAMP '2009-01-01') w
+  ON w.station = t.station AND w.time = date_trunc('hour', t.pickup_datetime)
+WHERE t.year < 2017 GROUP BY ALL"""
+
+TRIPS_WITH_WEATHER = f"""WITH {TRIP_LINE_STEPS}, {WEATHER_STEPS}
+SELECT t.pickup_datetime, t.dropoff_datetime, t.trip_distance, t.total_amount, t.pickup_location_id,
+       t.dropoff_location_id, t.station, w.liquid_precipitation_mm_one_hour
+FROM located_trips t JOIN weather w ON w.station = t.station AND w.time = date_trunc('hour', t.pickup_datetime)
+WHERE t.year = 2014"""
+
+ATTACH_PRIOR_WEATHER = f"""WITH {TRIP_LINE_STEPS}, {WEATHER_STEPS},
+j AS (SELECT t.pickup_datetime, t.pickup_location_id, t.station, t.total_amount, w.time,
+             w.air_temp_celsius, w.liquid_precipitation_mm_one_hour
+      FROM located_trips t ASOF LEFT JOIN weather w
+        ON w.station = t.station AND w.time <= t.pickup_datetime),
+ok AS (SELECT *, pickup_datetime - time <= INTERVAL 1 HOUR AS fresh FROM j)
+SELECT pickup_datetime, pickup_location_id, station, total_amount,
+       CASE WHEN fresh THEN time END AS reading_time,
+       CASE WHEN fresh THEN air_temp_celsius END AS air_temp_celsius,
+       CASE WHEN fresh THEN liquid_precipitation_mm_one_hour END AS liquid_precipitation_mm_one_hour
+FROM ok"""
+
+COMPLAINTS_WITH_WEATHER = f"""WITH {COMPLAINT_STEPS}, {WEATHER_STEPS}
+SELECT c.complaint_id, c.start_datetime, c.zone_id, c.station, c.offense_level, w.air_temp_celsius,
+       w.liquid_precipitation_mm_one_hour
+FROM located_complaints c LEFT JOIN weather w ON w.station = c.station
+  AND w.time = date_trunc('hour', c.start_datetime)"""
+
+ZONE_HOUR_PANEL = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {WEATHER_STEPS},
+p AS (SELECT pickup_location_id AS zone_id, date_trunc('hour', pickup_datetime) AS hour, count(*) AS n
+      FROM located_trips WHERE pickup_location_id IS NOT NULL
+        AND year(pickup_datetime) BETWEEN 2009 AND 2016 GROUP BY 1, 2),
+c AS (SELECT zone_id, date_trunc('hour', start_datetime) AS hour, count(*) AS n
+      FROM located_complaints WHERE zone_id IS NOT NULL AND year(start_datetime) BETWEEN 2009 AND 2016 GROUP BY 1, 2),
+panel AS (SELECT coalesce(p.zone_id, c.zone_id) AS zone_id, coalesce(p.hour, c.hour) AS hour,
+                 coalesce(p.n, 0) AS n_pickups, coalesce(c.n, 0) AS n_complaints
+          FROM p FULL JOIN c ON p.zone_id = c.zone_id AND p.hour = c.hour),
+st AS (SELECT zone_id, min(station) AS station FROM zone_station_map GROUP BY 1)
+SELECT panel.zone_id, panel.hour, n_pickups, n_complaints, st.station, w.air_temp_celsius,
+       w.liquid_precipitation_mm_one_hour
+FROM panel LEFT JOIN st USING (zone_id) LEFT JOIN weather w ON w.station = st.station AND w.time = panel.hour"""
+
+PICKUPS_BY_RAINY_DAY = f"""WITH {TRIP_LINE_STEPS}, {WEATHER_STEPS},
+d AS (SELECT station, CAST(pickup_datetime AS DATE) AS date, count(*) AS n FROM located_trips
+      WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT station, CAST(time AS DATE) AS date,
+             sum(CAST(liquid_precipitation_mm_one_hour AS DECIMAL(20,1))) AS rain_mm
+      FROM weather GROUP BY 1, 2)
+SELECT d.station, r.rain_mm > 1.0 AS is_rainy, count(*) AS n_days, avg(d.n) AS mean_daily_pickups
+FROM d LEFT JOIN r USING (station, date) GROUP BY 1, 2"""
+
+STATION_COVERAGE = f"""WITH {WEATHER_STEPS}
+SELECT station, CAST(year(time) AS INTEGER) AS year, count(*) AS n_hours FROM weather GROUP BY 1, 2"""
+
+NORMALIZE_STATION_CATALOG = """
+SELECT usaf, wban, replace(lower(station_name), ' ', '_') AS station_name, ctry AS country,
+       st AS state, icao,
+       CASE WHEN lat <> '' THEN TRY_CAST(lat AS DOUBLE) END AS lat,
+       CASE WHEN lon <> '' THEN TRY_CAST(lon AS DOUBLE) END AS lon,
+       CASE WHEN elev_m <> '' THEN TRY_CAST(elev_m AS DOUBLE) END AS elevation_meters,
+       CASE WHEN regexp_full_match(begin_date, '[0-9]{8}') THEN CAST(try_strptime(begin_date, '%Y%m%d') AS DATE) END AS begin_date,
+       CASE WHEN regexp_full_match(end_date, '[0-9]{8}') THEN CAST(try_strptime(end_date, '%Y%m%d') AS DATE) END AS end_date
+FROM station_catalog"""
+
+STATION_ACTIVE_YEARS = f"""
+WITH n AS ({NORMALIZE_STATION_CATALOG})
+SELECT usaf, wban, station_name, CAST(y AS INTEGER) AS year
+FROM n, range(year(begin_date), year(end_date) + 1) r(y)
+WHERE usaf IN ('725053', '725033', '725030', '744860') AND begin_date IS NOT NULL
+  AND end_date IS NOT NULL AND end_date >= begin_date"""
+
+# --- the complaint model -------------------------------------------------------------------
+
+_MOMENTS = f"""
+p AS (SELECT pickup_location_id AS zone_id, count(*) AS n_pickups FROM located_trips WHERE year = 2014 GROUP BY 1),
+c AS (SELECT zone_id, count(*) AS n_complaints FROM located_complaints GROUP BY 1),
+a AS (SELECT zone_id, CAST(n_pickups AS DOUBLE) AS x, CAST(n_complaints AS DOUBLE) AS y FROM p JOIN c USING (zone_id)),
+m AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my, covar_pop(x, y) AS cxy, var_pop(x) AS vx,
+             stddev_pop(y) AS sy FROM a)
+"""
+
+
+def _line(lam: str) -> str:
+    slope = f"CASE WHEN vx <> 0 AND sy <> 0 THEN cxy / (vx * (1 + {lam} / sy)) END"
+    return f"{slope} AS slope, my - ({slope}) * mx AS intercept"
+
+
+FIT_COMPLAINT_GLM = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_MOMENTS}
+SELECT intercept, slope, n AS n_rows FROM (SELECT *, {_line('0.3')} FROM m)"""
+
+GLM_REGULARIZATION_PATH = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_MOMENTS}
+SELECT round(k / 10.0, 1) AS reg_param, intercept, slope
+FROM (SELECT *, {_line('(k / 10.0)')} FROM m, range(1, 100) r(k))"""
+
+GLM_RESIDUALS = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_MOMENTS},
+f AS (SELECT *, {_line('0.3')} FROM m)
+SELECT zone_id, y AS label, intercept + slope * x AS prediction, y - (intercept + slope * x) AS residual
+FROM a, f"""
+
+GLM_DIAGNOSTICS = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_MOMENTS},
+f AS (SELECT *, {_line('0.3')} FROM m),
+s AS (SELECT count(*) AS n, sum((y - (intercept + slope * x)) ^ 2) AS rss, sum((y - my) ^ 2) AS nd FROM a, f)
+SELECT n AS n_rows, rss / (n - 2) AS dispersion, nd AS null_deviance, rss AS residual_deviance,
+       n - 1 AS df_null, n - 2 AS df_residual, n * (ln(2 * pi() * rss / n) + 1) + 6 AS aic FROM s"""

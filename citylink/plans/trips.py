@@ -96,9 +96,9 @@ def split_fields(tagged: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     for i, lay in enumerate(layouts):
         cond = period.between(lay.first, lay.last)
         layout = F.when(cond, F.lit(i)) if layout is None else layout.when(cond, F.lit(i))
-    return (compute_once(tagged, fields=F.split(F.col("line"), ",", -1))
-            .withColumn("status", line_status(layouts))
-            .withColumn("layout", layout))
+    split = compute_once(tagged, fields=F.split(F.col("line"), ",", -1), layout=layout,
+                         __pos=canonical_positions(layouts, layout))
+    return compute_once(split, status=line_status(layouts))
 
 
 FIELD_NAMES = ["vendor", "pickup", "dropoff", "passengers", "distance", "pickup_lon",
@@ -107,14 +107,15 @@ FIELD_NAMES = ["vendor", "pickup", "dropoff", "passengers", "distance", "pickup_
                "dropoff_zone"]
 
 
-def canonical_positions(layouts=DEFAULT_LAYOUTS) -> Column:
+def canonical_positions(layouts=DEFAULT_LAYOUTS, layout: Column | None = None) -> Column:
     """Positions of the :data:`FIELD_NAMES` in the row's layout (-1 where the layout lacks a
     field). A small literal lookup, so reading a field stays a cheap expression wherever the
     optimizer moves it."""
+    layout = F.col("layout") if layout is None else layout
     expr = None
     for i, lay in enumerate(layouts):
         arr = F.array(*[F.lit(lay.pos.get(n, -1)) for n in FIELD_NAMES])
-        cond = F.col("layout") == i
+        cond = layout == i
         expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
     return expr
 
@@ -138,7 +139,7 @@ def harmonize(split: DataFrame, layouts=DEFAULT_LAYOUTS, keep: tuple = ()) -> Da
 
     surcharge = F.coalesce(lenient_double(f("surcharge")),
                            F.when(f("surcharge").isNull(), F.lit(0.0)))
-    return split.withColumn("__pos", canonical_positions(layouts)).select(
+    return split.select(
         decode_vendor(f("vendor")).alias("vendor_name"),
         parse_datetime(f("pickup")).alias("pickup_datetime"),
         parse_datetime(f("dropoff")).alias("dropoff_datetime"),
@@ -296,8 +297,7 @@ def rejected_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFram
 
 def trip_code_decoding(lines: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     """How every raw vendor, rate, store-flag and payment text of kept lines decodes, with counts."""
-    split = (split_fields(tag_yellow_period(lines), layouts).where(F.col("status").isNull())
-             .withColumn("__pos", canonical_positions(layouts)))
+    split = split_fields(tag_yellow_period(lines), layouts).where(F.col("status").isNull())
 
     def f(name):
         return _field(name)

@@ -120,11 +120,14 @@ def pickups_by_rainy_day(trips: DataFrame, weather: DataFrame, threshold: float
     days = (trips.where(F.col("pickup_datetime").isNotNull())
             .groupBy("station", F.to_date("pickup_datetime").alias("date"))
             .agg(F.count(F.lit(1)).alias("n_pickups")))
+    # Rain is in tenths of a millimetre: summing it as decimals keeps the threshold test exact
+    # whatever the order of the additions.
     rain = (weather.groupBy(F.col("station").alias("__ws"), F.to_date("time").alias("__wd"))
-            .agg(F.sum("liquid_precipitation_mm_one_hour").alias("rain_mm")))
+            .agg(F.sum(F.col("liquid_precipitation_mm_one_hour").cast("decimal(20,1)"))
+                 .alias("rain_mm")))
     joined = days.join(checked_broadcast(rain),
                        (F.col("station") == F.col("__ws")) & (F.col("date") == F.col("__wd")), "left")
-    return (joined.withColumn("is_rainy", F.col("rain_mm") > threshold)
+    return (joined.withColumn("is_rainy", F.col("rain_mm") > F.lit(threshold).cast("decimal(20,1)"))
             .groupBy("station", "is_rainy")
             .agg(F.count(F.lit(1)).alias("n_days"), F.avg("n_pickups").alias("mean_daily_pickups")))
 

@@ -178,8 +178,9 @@ def zone_year_panel(trips: DataFrame, complaints: DataFrame, zones: DataFrame) -
 
 def pickups_per_complaint(panel: DataFrame) -> DataFrame:
     """Pickups per hundred complaints of the same zone and year, rounded half up to 2 places."""
-    ratio = F.round(F.try_divide(F.col("n_pickups").cast("double"),
-                                 (100 * F.col("n_complaints")).cast("double")), 2)
+    # Exact half-up rounding of p / (100 c) to two places: floor((2p + c) / 2c) hundredths.
+    p, c = F.col("n_pickups"), F.col("n_complaints")
+    ratio = F.when(c > 0, F.floor((2 * p + c) / (2 * c)) / 100.0)
     return panel.select("year", "zone_id", "n_pickups", "n_complaints", ratio.alias("ratio"))
 
 
