@@ -32,7 +32,12 @@ def solve_normal_equations(xtx: pd.Series, xty: pd.Series) -> pd.Series:
         if not np.all(np.isfinite(m)) or not np.all(np.isfinite(v)):
             out.append(None)
             continue
-        out.append(np.linalg.pinv(m, rcond=1e-12, hermitian=True).dot(v).tolist())
+        # Equilibrate (unit diagonal) so features of very different scales keep their precision.
+        d = np.sqrt(np.abs(np.diag(m)))
+        d[d == 0] = 1.0
+        scaled = m / np.outer(d, d)
+        beta = np.linalg.pinv(scaled, rcond=1e-12, hermitian=True).dot(v / d) / d
+        out.append(beta.tolist())
     return pd.Series(out)
 
 
