@@ -25,14 +25,16 @@ def zone_grid_index(grid: DataFrame) -> NearestSiteIndex:
     return idx
 
 
-def locatable(lon: Column, lat: Column) -> Column:
-    """A position can be located when both coordinates are present, not NaN, and lon is not 0."""
-    return (lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat)
-            & (lon != F.lit(0.0)))
+def locatable(lon: Column, lat: Column, zero_is_missing: bool = True) -> Column:
+    """A position can be located when both coordinates are present and not NaN; in the event
+    tables a longitude of exactly 0 also marks a missing position."""
+    ok = lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat)
+    return ok & (lon != F.lit(0.0)) if zero_is_missing else ok
 
 
 def locate_zone(events: DataFrame, grid: DataFrame, lon: str, lat: str, out: str,
-                when: Column | None = None, with_detail: bool = False) -> DataFrame:
+                when: Column | None = None, with_detail: bool = False,
+                zero_is_missing: bool = True) -> DataFrame:
     """Add column ``out``: zone id of the grid point nearest to ``(lon, lat)``.
 
     Least ``(dlon)^2 + (dlat)^2`` in degrees, lowest grid ordinal on ties, no distance limit.
@@ -40,7 +42,7 @@ def locate_zone(events: DataFrame, grid: DataFrame, lon: str, lat: str, out: str
     ``{out}_ordinal`` and ``{out}_dist2``.
     """
     idx = zone_grid_index(grid)
-    valid = locatable(F.col(lon), F.col(lat))
+    valid = locatable(F.col(lon), F.col(lat), zero_is_missing)
     if when is not None:
         valid = valid & when
     tmp = f"__{out}"

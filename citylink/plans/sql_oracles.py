@@ -660,3 +660,124 @@ f AS (SELECT *, {_line('0.3')} FROM m),
 s AS (SELECT count(*) AS n, sum((y - (intercept + slope * x)) ^ 2) AS rss, sum((y - my) ^ 2) AS nd FROM a, f)
 SELECT n AS n_rows, rss / (n - 2) AS dispersion, nd AS null_deviance, rss AS residual_deviance,
        n - 1 AS df_null, n - 2 AS df_residual, n * (ln(2 * pi() * rss / n) + 1) + 6 AS aic FROM s"""
+
+# --- follow-up questions and profiles ------------------------------------------------------
+
+_RAW_NAMES = ["CMPLNT_NUM", "CMPLNT_FR_DT", "CMPLNT_FR_TM", "CMPLNT_TO_DT", "CMPLNT_TO_TM", "RPT_DT",
+              "KY_CD", "OFNS_DESC", "PD_CD", "PD_DESC", "CRM_ATPT_CPTD_CD", "LAW_CAT_CD",
+              "JURIS_DESC", "BORO_NM", "ADDR_PCT_CD", "LOC_OF_OCCUR_DESC", "PREM_TYP_DESC",
+              "PARKS_NM", "HADEVELOPT", "X_COORD_CD", "Y_COORD_CD", "Latitude", "Longitude"]
+
+PROFILE_COMPLAINT_FIELDS = f"""WITH {COMPLAINT_STEPS},
+kept AS (SELECT f FROM cstatus WHERE f[1] <> 'CMPLNT_NUM' AND len(f) >= 23),
+names AS (SELECT unnest({_RAW_NAMES!r}) AS field, unnest(range(1, 24)) AS i),
+long AS (
+  SELECT n.field, k.f[n.i] AS value,
+    CASE WHEN n.field IN ('CMPLNT_FR_DT', 'CMPLNT_TO_DT', 'RPT_DT') THEN 'date'
+         WHEN n.field IN ('CMPLNT_FR_TM', 'CMPLNT_TO_TM') THEN 'time'
+         WHEN n.field IN ('KY_CD', 'PD_CD', 'ADDR_PCT_CD', 'X_COORD_CD', 'Y_COORD_CD', 'Latitude', 'Longitude')
+              THEN 'number' ELSE 'text' END AS kind
+  FROM kept k, names n
+),
+typed AS (
+  SELECT *,
+    CASE WHEN kind = 'number' THEN {_DBL.format(x='value')} END AS num,
+    CASE WHEN kind = 'date' THEN {_DATE.format(x='value')} END AS d,
+    CASE WHEN kind = 'time' AND regexp_full_match(value, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+          AND ((CAST(substr(value, 1, 2) AS INTEGER) <= 23 AND CAST(substr(value, 4, 2) AS INTEGER) <= 59
+                AND CAST(substr(value, 7, 2) AS INTEGER) <= 59) OR value = '24:00:00')
+         THEN CAST(substr(value, 1, 2) AS INTEGER) * 3600 + CAST(substr(value, 4, 2) AS INTEGER) * 60
+              + CAST(substr(value, 7, 2) AS INTEGER) END AS secs
+  FROM long
+)
+SELECT field, kind, count(*) FILTER (WHERE value = '') AS n_empty,
+  count(DISTINCT value) FILTER (WHERE value <> '') AS n_distinct,
+  min(num) AS min_number, max(num) AS max_number, min(d) AS min_date, max(d) AS max_date,
+  CAST(min(secs) AS INTEGER) AS min_seconds, CAST(max(secs) AS INTEGER) AS max_seconds,
+  CASE WHEN kind = 'text' AND count(DISTINCT value) FILTER (WHERE value <> '') <= 10
+       THEN list_sort(list(DISTINCT value) FILTER (WHERE value <> '')) END AS value_set
+FROM typed GROUP BY field, kind"""
+
+DROPOFFS_AROUND_INCIDENTS = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS},
+inc AS (SELECT DISTINCT complaint_id, zone_id, date_trunc('hour', start_datetime) AS start_hour
+        FROM located_complaints WHERE offense_level = 'FELONY' AND start_datetime IS NOT NULL
+          AND year(start_datetime) BETWEEN 2009 AND 2016),
+drops AS (SELECT dropoff_location_id AS zone_id, dropoff_datetime AS t FROM located_trips
+          WHERE dropoff_datetime IS NOT NULL AND dropoff_location_id IS NOT NULL),
+w AS (SELECT i.complaint_id, i.zone_id, i.start_hour, count(d.t) AS n_dropoffs
+      FROM inc i LEFT JOIN drops d ON d.zone_id = i.zone_id AND d.t >= i.start_hour
+        AND d.t < i.start_hour + INTERVAL 3 HOUR
+      GROUP BY ALL),
+y AS (SELECT zone_id, year(t) AS yr, count(*) AS n_year FROM drops GROUP BY ALL),
+b AS (SELECT w.*, coalesce(y.n_year, 0) / (24.0 * (CAST(make_date(year(w.start_hour) + 1, 1, 1) AS DATE)
+                                           - CAST(make_date(year(w.start_hour), 1, 1) AS DATE))) AS baseline_per_hour
+      FROM w LEFT JOIN y ON y.zone_id = w.zone_id AND y.yr = year(w.start_hour))
+SELECT complaint_id, zone_id, start_hour, n_dropoffs, baseline_per_hour,
+       CASE WHEN baseline_per_hour > 0 THEN n_dropoffs / (3 * baseline_per_hour) END AS ratio FROM b"""
+
+_LEVELS = ["FELONY", "MISDEMEANOR", "VIOLATION"]
+
+
+def _lagged_selects() -> str:
+    parts = []
+    for lv in _LEVELS:
+        for lag in range(4):
+            x = f"d_{lv}_{lag}"
+            parts.append(
+                f"SELECT '{lv}' AS offense_level, {lag} AS lag, "
+                f"count(*) FILTER (WHERE {x} IS NOT NULL AND dp IS NOT NULL) AS n_pairs, "
+                f"corr({x}, dp) FILTER (WHERE {x} IS NOT NULL AND dp IS NOT NULL) AS correlation FROM lagged")
+    return " UNION ALL ".join(parts)
+
+
+LAGGED_CHANGE_CORRELATION = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS},
+p AS (SELECT pickup_location_id AS zone_id, date_trunc('month', pickup_datetime) AS m, count(*) AS pickups
+      FROM located_trips WHERE year(pickup_datetime) BETWEEN 2009 AND 2016 AND pickup_location_id IS NOT NULL
+      GROUP BY ALL),
+c AS (SELECT zone_id, date_trunc('month', start_datetime) AS m,
+             {", ".join(f"count(*) FILTER (WHERE offense_level = '{lv}') AS {lv}" for lv in _LEVELS)}
+      FROM located_complaints WHERE year(start_datetime) BETWEEN 2009 AND 2016 AND zone_id IS NOT NULL
+      GROUP BY ALL),
+zones AS (SELECT zone_id FROM p UNION SELECT zone_id FROM c),
+months AS (SELECT range AS m FROM range(TIMESTAMP '2009-01-01', TIMESTAMP '2017-01-01', INTERVAL 1 MONTH)),
+panel AS (SELECT z.zone_id, mo.m, coalesce(p.pickups, 0) AS pk,
+                 {", ".join(f"coalesce(c.{lv}, 0) AS {lv}" for lv in _LEVELS)}
+          FROM zones z CROSS JOIN months mo LEFT JOIN p ON p.zone_id = z.zone_id AND p.m = mo.m
+          LEFT JOIN c ON c.zone_id = z.zone_id AND c.m = mo.m),
+diffs AS (SELECT *, pk - lag(pk) OVER w AS dp,
+                 {", ".join(f"{lv} - lag({lv}) OVER w AS d_{lv}" for lv in _LEVELS)}
+          FROM panel WINDOW w AS (PARTITION BY zone_id ORDER BY m)),
+lagged AS (SELECT *, {", ".join(f"lag(d_{lv}, {k}) OVER w AS d_{lv}_{k}" if k else f"d_{lv} AS d_{lv}_0"
+                                for lv in _LEVELS for k in range(4))}
+           FROM diffs WINDOW w AS (PARTITION BY zone_id ORDER BY m)),
+r AS ({_lagged_selects()})
+SELECT offense_level, CAST(lag AS INTEGER) AS lag, n_pairs,
+       CASE WHEN isnan(correlation) THEN NULL ELSE correlation END AS correlation FROM r"""
+
+TRANSIT_PROXIMITY = """
+WITH ent AS (
+  SELECT e.entrance_id,
+         arg_min(g.zone_id, {'d': (e.lon - g.lon) * (e.lon - g.lon) + (e.lat - g.lat) * (e.lat - g.lat),
+                             'o': g.ordinal}) AS zone_id
+  FROM transit_entrances e CROSS JOIN zone_grid g
+  WHERE e.lon IS NOT NULL AND e.lat IS NOT NULL AND NOT isnan(e.lon) AND NOT isnan(e.lat)
+  GROUP BY e.entrance_id
+),
+cnt AS (SELECT zone_id, count(*) AS n FROM ent GROUP BY 1),
+v AS (SELECT DISTINCT zone_id, p.x AS x, p.y AS y
+      FROM (SELECT zone_id, unnest(flatten(rings)) AS p FROM zone_shapes)),
+nb AS (SELECT DISTINCT a.zone_id, b.zone_id AS nid FROM v a JOIN v b
+       ON a.x = b.x AND a.y = b.y AND a.zone_id <> b.zone_id),
+served AS (SELECT DISTINCT nb.zone_id FROM nb JOIN cnt ON cnt.zone_id = nb.nid WHERE cnt.n > 0),
+zones AS (SELECT DISTINCT zone_id FROM zone_shapes)
+SELECT z.zone_id, coalesce(cnt.n, 0) AS n_entrances,
+       CASE WHEN coalesce(cnt.n, 0) > 0 THEN 0 WHEN s.zone_id IS NOT NULL THEN 1 ELSE 2 END AS transit_class
+FROM zones z LEFT JOIN cnt USING (zone_id) LEFT JOIN served s USING (zone_id)"""
+
+PICKUPS_BY_TRANSIT_CLASS = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS}, {_PANEL_STEPS},
+tp AS ({TRANSIT_PROXIMITY}),
+r AS (SELECT *, avg(n_complaints) OVER (PARTITION BY year) AS mean_c FROM panel
+      WHERE n_complaints IS NOT NULL)
+SELECT year, tp.transit_class, CASE WHEN n_complaints > mean_c THEN 'high' ELSE 'low' END AS level,
+       count(*) AS n_zones, avg(n_pickups) AS mean_pickups
+FROM r JOIN tp USING (zone_id) GROUP BY 1, 2, 3"""

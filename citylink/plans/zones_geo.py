@@ -71,7 +71,7 @@ def transit_proximity(zone_shapes: DataFrame, entrances: DataFrame, grid: DataFr
     else 2. Entrances are placed in the zone of their nearest grid point."""
     zones = zone_shapes.select("zone_id").distinct()
     placed = locate_zone(entrances.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()),
-                         grid, "lon", "lat", "entrance_zone")
+                         grid, "lon", "lat", "entrance_zone", zero_is_missing=False)
     counts = placed.groupBy(F.col("entrance_zone").alias("zone_id")).agg(
         F.count(F.lit(1)).alias("n_entrances"))
     with_counts = zones.join(counts, "zone_id", "left").withColumn(
