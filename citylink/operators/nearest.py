@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylink.operators.lookup import compute_once
+
 # Largest site table accepted as a broadcast candidate list for points outside the tiles.
 MAX_SITES = 1_000_000
 # Largest candidate table (total candidate entries) sent to every task by broadcast.
@@ -222,8 +224,7 @@ class NearestSiteIndex:
             "cands", f"__{prefix}_cands")
         joined = events.withColumn(key, keyed).join(cands, key, "left")
         nearest = nearest_from_candidates(F.col(f"__{prefix}_cands"), F.col(x), F.col(y))
-        return (joined.withColumn(f"{prefix}_nearest", nearest)
-                .drop(key, f"__{prefix}_cands"))
+        return compute_once(joined, **{f"{prefix}_nearest": nearest}).drop(key, f"__{prefix}_cands")
 
 
 def all_sites_list(sites: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
@@ -247,6 +248,10 @@ def nearest_by_full_pairing(points: DataFrame, sites: DataFrame, x: str, y: str,
         raise ValueError(f"site table has {n} rows, above the supported {MAX_SITES}")
     everything = F.broadcast(all_sites_list(sites, site_x, site_y)
                              .withColumnRenamed("tile", "__all").withColumnRenamed("cands", "__cands"))
-    paired = points.withColumn("__all", F.lit(OUTSIDE).cast("long")).join(everything, "__all")
-    return (paired.withColumn("nearest", nearest_from_candidates(F.col("__cands"), F.col(x), F.col(y)))
-            .drop("__all", "__cands"))
+    # Each point costs a pass over every site, so spread the points over all task slots first
+    # (adaptive execution would otherwise pack a small point table into a few tasks).
+    slots = points.sparkSession.sparkContext.defaultParallelism
+    paired = (points.repartition(slots).withColumn("__all", F.lit(OUTSIDE).cast("long"))
+              .join(everything, "__all"))
+    nearest = nearest_from_candidates(F.col("__cands"), F.col(x), F.col(y))
+    return compute_once(paired, nearest=nearest).drop("__all", "__cands")

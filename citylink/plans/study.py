@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citylink.plans import complaints as complaints_plan
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather as weather_plan
-from citylink.sources.tables import read_table
+from citylink.sources.tables import read_table, spread_small_input
 
 
 class Study:
@@ -30,15 +30,15 @@ class Study:
 
     @cached_property
     def trip_lines(self) -> DataFrame:
-        return self.table("trip_lines")
+        return spread_small_input(self.table("trip_lines"))
 
     @cached_property
     def complaint_lines(self) -> DataFrame:
-        return self.table("complaint_lines")
+        return spread_small_input(self.table("complaint_lines"))
 
     @cached_property
     def weather_lines(self) -> DataFrame:
-        return self.table("weather_lines")
+        return spread_small_input(self.table("weather_lines"))
 
     @cached_property
     def grid(self) -> DataFrame:

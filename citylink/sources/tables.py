@@ -51,3 +51,16 @@ def scan_lookup(spark: SparkSession, path: str, schema: str, sep: str = ",",
 
 def _quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    Large inputs already arrive in many file splits and pass through untouched. A small table
+    stored as a single row group would otherwise push all per-line parsing and locating through
+    one task; a round-robin repartition spreads it over every core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
