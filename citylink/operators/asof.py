@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylink.functions.timekeys import floor_hour
+from citylink.operators.lookup import checked_broadcast
 
 
 def asof_join(events: DataFrame, readings: DataFrame, key: str, event_time: str,
@@ -35,7 +36,7 @@ def asof_join(events: DataFrame, readings: DataFrame, key: str, event_time: str,
                          F.expr("INTERVAL 1 HOUR"))
     spans = spans.withColumn("__bucket", F.explode(buckets))
     if readings_small:
-        spans = F.broadcast(spans)
+        spans = checked_broadcast(spans)
     ev = events.withColumn("__bucket", floor_hour(F.col(event_time)))
     cond = ((ev["__bucket"] == spans["__bucket"]) & (ev[key] == spans[key])
             & (spans[reading_time] <= ev[event_time])

@@ -5,8 +5,8 @@ Chain (each step a function of DataFrames, composed with ``DataFrame.transform``
     trip lines -> tag_yellow_period -> split_fields -> harmonize -> locate_trip_zones  (clean)
                -> screen (absolute amounts, dated surcharge, box, ranges, station)     (screen)
 
-Every line keeps its identity through the chain, so the rejected lines and the reason each was
-dropped come from the same pass as the kept rows (:func:`annotate_trip_lines`).
+Every line keeps its identity through the chain, so the rejected lines and the first reason each
+was dropped come from the same rules as the kept rows (:func:`rejected_trip_lines`).
 """
 
 from __future__ import annotations
@@ -263,18 +263,6 @@ def screen(clean: DataFrame, station_map: DataFrame) -> DataFrame:
         .drop("__map_zone", "__map_station")
 
 
-def annotate_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> DataFrame:
-    """Every yellow line with its screened trip columns and ``reason`` (null when kept)."""
-    split = split_fields(tag_yellow_period(lines))
-    parsed = harmonize(split, keep=("source_file", "line", "status"))
-    located = locate_trip_zones(parsed.where(F.col("status").isNull()), grid)
-    screened = screen(located, station_map).withColumn("reason", F.col("reject"))
-    bad = parsed.where(F.col("status").isNotNull()).withColumn("reason", F.col("status"))
-    bad = bad.withColumn("station", F.lit(None).cast("string"))
-    cols = SCREENED_COLUMNS + ["source_file", "line", "reason"]
-    return screened.select(*cols).unionByName(bad.select(*cols))
-
-
 def screen_trips(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> DataFrame:
     """Cleaned trips that pass screening, with their weather station."""
     located = clean_trips(lines, grid)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from citylink.operators.asof import asof_join
 from citylink.operators.lookup import checked_broadcast, first_per_key
 from citylink.plans.zone_tables import STUDY_YEARS, complaints_per_zone_year
 
-WEATHER_FROM = dt.datetime(2009, 1, 1)
+WEATHER_FROM = "2009-01-01 00:00:00"  # wall clock; weather before this is not used
 RAIN_MM = 1.0  # an hour or day is rainy above this much rain
 
 

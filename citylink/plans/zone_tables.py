@@ -68,8 +68,9 @@ def rank_zones_by_complaints(complaints: DataFrame) -> DataFrame:
 
 def _study_years(ts: str, years=STUDY_YEARS):
     lo, hi = years
-    return (F.col(ts) >= F.lit(dt.datetime(lo, 1, 1)).cast("timestamp_ntz")) & \
-        (F.col(ts) < F.lit(dt.datetime(hi + 1, 1, 1)).cast("timestamp_ntz"))
+    # Wall-clock bounds written as text, so no time zone enters the comparison.
+    return (F.col(ts) >= F.lit(f"{lo:04d}-01-01 00:00:00").cast("timestamp_ntz")) & \
+        (F.col(ts) < F.lit(f"{hi + 1:04d}-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def complaints_per_year(complaints: DataFrame, years=STUDY_YEARS) -> DataFrame:
