@@ -216,15 +216,14 @@ class NearestSiteIndex:
 
         Rows with a null coordinate, or where ``valid`` is false, get a null struct.
         """
-        key = f"__{prefix}_tile"
         keyed = self.lattice.tile_key(F.col(x), F.col(y))
         if valid is not None:
             keyed = F.when(valid, keyed)
-        cands = self.candidates.withColumnRenamed("tile", key).withColumnRenamed(
-            "cands", f"__{prefix}_cands")
-        joined = events.withColumn(key, keyed).join(cands, key, "left")
-        nearest = nearest_from_candidates(F.col(f"__{prefix}_cands"), F.col(x), F.col(y))
-        return compute_once(joined, **{f"{prefix}_nearest": nearest}).drop(key, f"__{prefix}_cands")
+        # Joining on the candidate table's own column names keeps its broadcast identical for
+        # every lookup in a plan, so Spark ships it once and reuses it.
+        joined = events.withColumn("tile", keyed).join(self.candidates, "tile", "left")
+        nearest = nearest_from_candidates(F.col("cands"), F.col(x), F.col(y))
+        return compute_once(joined, **{f"{prefix}_nearest": nearest}).drop("tile", "cands")
 
 
 def all_sites_list(sites: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
