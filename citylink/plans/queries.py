@@ -88,49 +88,60 @@ def zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, 2014 short (< 2 mi) and long (> 2 mi) pickups as percentages of its pickups, beside its complaint share in percent."""
     s = Study(spark, data_dir)
     return zt.trip_length_mix(s.located_trips, s.located_complaints)
 
 
 def severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and offence level: the zone's 2014 pickups, the level's complaints and their percentage of the zone's complaints."""
     s = Study(spark, data_dir)
     return zt.severity_mix(s.located_trips, s.located_complaints)
 
 
 def holiday_trip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, short and long pickups on 2014 holidays as percentages of the zone's whole-year pickups, beside its complaints."""
     s = Study(spark, data_dir)
     return zt.holiday_trip_mix(s.located_trips, s.located_complaints)
 
 
 def complaints_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located complaints per weather station."""
     return zt.complaints_per_station(Study(spark, data_dir).located_complaints)
 
 
 def complaints_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located complaints per zone with each zone's share of all of them."""
     return zt.complaints_per_zone(Study(spark, data_dir).located_complaints)
 
 
 def complaint_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located complaints by zone, station and offence level, each with its share of all of them."""
     return zt.complaint_shares(Study(spark, data_dir).located_complaints)
 
 
 def rank_zones_by_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked by located complaints, most first, ties by zone id."""
     return zt.rank_zones_by_complaints(Study(spark, data_dir).located_complaints)
 
 
 def complaints_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located complaints per year of the study period 2009-2016."""
     return zt.complaints_per_year(Study(spark, data_dir).located_complaints)
 
 
 def complaints_per_year_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located complaints per year and offence level, 2009-2016."""
     return zt.complaints_per_year_severity(Study(spark, data_dir).located_complaints)
 
 
 def complaints_per_zone_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located complaints per zone and year, 2009-2016."""
     return zt.complaints_per_zone_year(Study(spark, data_dir).located_complaints)
 
 
 def pickups_per_zone_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located pickups per pickup zone and file year, 2009-2016."""
     return zt.pickups_per_zone_year(Study(spark, data_dir).located_trips)
 
 
@@ -139,22 +150,27 @@ def _panel(s: Study) -> DataFrame:
 
 
 def zone_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly pickups per zone beside that year's complaints, with zone name and borough."""
     return _panel(Study(spark, data_dir))
 
 
 def pickups_per_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and year, pickups per hundred complaints, rounded half up to two places."""
     return zt.pickups_per_complaint(_panel(Study(spark, data_dir)))
 
 
 def complaint_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City-wide quintile class of every zone-year by its complaint count (ties share a class)."""
     return zt.complaint_quintiles(Study(spark, data_dir).located_complaints)
 
 
 def borough_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile classes of zones within each year and borough, for pickups and complaints."""
     return zt.borough_quintiles(_panel(Study(spark, data_dir)))
 
 
 def complete_zone_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone and study year with its complaint class; the lowest class where it has none."""
     s = Study(spark, data_dir)
     return zt.complete_zone_classes(zt.complaint_quintiles(s.located_complaints),
                                     zt.zone_dimension(s.zone_lookup))
@@ -163,40 +179,48 @@ def complete_zone_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- weather links -----------------------------------------------------------------------------
 
 def hourly_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly fact table by year, month, hour, zone, station and payment type: means and pickup count."""
     s = Study(spark, data_dir)
     return wt.hourly_trip_facts(s.screened_trips, s.weather)
 
 
 def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located 2014 trips with the reading of their station and pickup hour (trips without one dropped)."""
     s = Study(spark, data_dir)
     return wt.trips_with_weather(s.located_trips, s.weather)
 
 
 def attach_prior_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located trip with its station's latest reading at or before pickup, at most an hour old."""
     s = Study(spark, data_dir)
     return wt.attach_prior_weather(s.located_trips, s.weather)
 
 
 def complaints_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located complaint with its station's reading at the start hour."""
     s = Study(spark, data_dir)
     return wt.complaints_with_weather(s.located_complaints, s.weather)
 
 
 def zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and complaints per zone and hour, 2009-2016, with the zone's station weather."""
     s = Study(spark, data_dir)
     return wt.zone_hour_panel(s.located_trips, s.located_complaints, s.weather, s.station_map)
 
 
 def daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain per calendar day over all stations from 2009, with the number of readings."""
     return wt.daily_rainfall(Study(spark, data_dir).weather)
 
 
 def pickups_by_rainy_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily pickups per station on wet days (over 1 mm), dry days and days without readings."""
     s = Study(spark, data_dir)
     return wt.pickups_by_rainy_day(s.located_trips, s.weather)
 
 
 def rain_split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly pickups per zone in rainy and dry hours beside the zone-year's complaints, study zones only."""
     s = Study(spark, data_dir)
     facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
     return wt.rain_split_panel(facts, s.located_complaints, zt.zone_dimension(s.zone_lookup))
@@ -205,27 +229,33 @@ def rain_split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- zone geometry -----------------------------------------------------------------------------
 
 def reproject_zone_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex of every zone ring in longitude/latitude degrees."""
     return zg.reproject_zone_shapes(Study(spark, data_dir).zone_shapes)
 
 
 def rasterize_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled 200 x 200 zone raster built from the reprojected polygons."""
     return zg.rasterize_zones(Study(spark, data_dir).zone_shapes)
 
 
 def locate_complaints_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact containing zone of every distinct complaint position, beside its grid zone."""
     s = Study(spark, data_dir)
     return zg.locate_complaints_in_zones(s.clean_complaints, s.zone_shapes)
 
 
 def zone_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area centroid of each zone feature in degrees."""
     return zg.zone_centroids(Study(spark, data_dir).zone_shapes)
 
 
 def zone_station_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather station nearest to each zone feature's centroid."""
     return zg.zone_station_assignment(Study(spark, data_dir).zone_shapes)
 
 
 def transit_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit access class per zone: entrance inside, in a neighbouring zone, or neither."""
     s = Study(spark, data_dir)
     return zg.transit_proximity(s.zone_shapes, s.table("transit_entrances"), s.grid)
 
@@ -233,39 +263,48 @@ def transit_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles, audits and samples --------------------------------------------------------------
 
 def profile_trip_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of every numeric column of the cleaned trips."""
     return pf.profile_numeric(Study(spark, data_dir).clean_trips)
 
 
 def profile_trip_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded value (null included) of the cleaned trips' text columns, with counts."""
     return pf.profile_domains(Study(spark, data_dir).clean_trips)
 
 
 def profile_complaint_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile report of the 23 raw complaint fields: kind, empties, distinct values, ranges, small value sets."""
     fields = complaints_plan.parsed_complaint_fields(Study(spark, data_dir).complaint_lines)
     return pf.profile_report(fields)
 
 
 def offense_level_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (offence level, description) pairs of all clean complaints, with counts."""
     return pf.category_pairs(Study(spark, data_dir).clean_complaints)
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations and the years they have hourly readings for, with hour counts."""
     return pf.station_coverage(Study(spark, data_dir).weather)
 
 
 def normalize_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather station catalogue with tidy names, typed positions and active dates."""
     return pf.normalize_station_catalog(Study(spark, data_dir).table("station_catalog"))
 
 
 def station_active_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study station entry and every calendar year it was active."""
     return pf.station_active_years(Study(spark, data_dir).table("station_catalog"))
 
 
 def repair_fare_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips with all-negative but consistent amounts flipped to positive, flagged."""
     return trips_plan.repair_consistent_signs(Study(spark, data_dir).clean_trips)
 
 
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable 0.1% Bernoulli sample of the screened trips."""
     return trips_plan.sample_rows(Study(spark, data_dir).screened_trips)
 
 
@@ -304,39 +343,47 @@ def _activity(s: Study) -> DataFrame:
 
 
 def fit_complaint_glm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and slope of the ridge-penalised (0.3) model of zone complaints on pickups."""
     return md.fit_complaint_glm(_activity(Study(spark, data_dir)))
 
 
 def glm_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaint model refitted for penalties 0.1 to 9.9."""
     return md.glm_regularization_path(_activity(Study(spark, data_dir)))
 
 
 def glm_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispersion, deviances, degrees of freedom and AIC of the complaint model."""
     return md.glm_diagnostics(_activity(Study(spark, data_dir)))
 
 
 def glm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: label, fitted value and residual of the complaint model."""
     return md.glm_residuals(_activity(Study(spark, data_dir)))
 
 
 def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups fitted on hour of day, zone, hourly means and rain; the stored model scores every row."""
     s = Study(spark, data_dir)
     facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
     return md.fit_demand_model(facts, scratch_path(spark, "demand-model"))
 
 
 def linear_fit_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-intercept least squares of hourly pickups on three hourly means, stored, reloaded and scored."""
     s = Study(spark, data_dir)
     facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
     return md.linear_fit_mse(facts, scratch_path(spark, "linear-model"))
 
 
 def borough_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough, the cubic least-squares trend of yearly zone complaints on log10 pickups."""
     s = Study(spark, data_dir)
     return md.borough_trend(_panel(s), zt.zone_dimension(s.zone_lookup))
 
 
 def rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and rain flag, a natural-spline trend of yearly complaints on log10 pickups."""
     s = Study(spark, data_dir)
     facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
     panel = wt.rain_split_panel(facts, s.located_complaints, zt.zone_dimension(s.zone_lookup))
@@ -344,6 +391,7 @@ def rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of predicting zone complaints from demographic, trip or both feature sets."""
     s = Study(spark, data_dir)
     return md.compare_feature_sets(md.feature_rows(_panel(s), s.table("zone_demographics")))
 
@@ -351,21 +399,25 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- follow-up questions -----------------------------------------------------------------------
 
 def pickups_by_complaint_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pickups of zones above and below the year's mean complaint count."""
     return qs.pickups_by_complaint_level(_panel(Study(spark, data_dir)))
 
 
 def pickups_by_transit_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high/low complaint comparison split by the zone's transit access class."""
     s = Study(spark, data_dir)
     transit = zg.transit_proximity(s.zone_shapes, s.table("transit_entrances"), s.grid)
     return qs.pickups_by_transit_class(_panel(s), transit)
 
 
 def dropoffs_around_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs in the three hours after each felony in its zone, against the zone's usual hourly rate."""
     s = Study(spark, data_dir)
     return qs.dropoffs_around_incidents(s.located_trips, s.located_complaints)
 
 
 def lagged_change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of monthly changes in complaints (lagged 0-3 months) with changes in pickups, by level."""
     s = Study(spark, data_dir)
     return qs.lagged_change_correlation(s.located_trips, s.located_complaints)
 
