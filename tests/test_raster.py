@@ -44,3 +44,26 @@ def test_raster_matches_direct_containment(spark, small_dir):
     assert {k: v[2] for k, v in got.items()} == want
     some = next(iter(got))
     assert np.isclose(got[some][0], px[some - 1]) and np.isclose(got[some][1], py[some - 1])
+
+
+def test_complaint_positions_match_direct_containment(spark, small_dir):
+    from citylink.plans import queries as q
+    shapes = spark.read.parquet(f"{small_dir}/zone_shapes.parquet")
+    feats = zg.reprojected_features(shapes).collect()
+    got = q.locate_complaints_in_zones(spark, small_dir).collect()
+    px = np.array([r.longitude for r in got])
+    py = np.array([r.latitude for r in got])
+    best_fid = np.full(px.shape, -1)
+    zone = np.full(px.shape, -1)
+    for f in feats:
+        count = np.zeros(px.shape, dtype=int)
+        for ring in f.rings:
+            arr = np.array([(p.x, p.y) for p in ring])
+            if len(arr) >= 4:
+                count += even_odd(px, py, arr)
+        hit = (count % 2 == 1) & (f.feature_id > best_fid)
+        best_fid[hit] = f.feature_id
+        zone[hit] = f.zone_id
+    assert [r.zone_id if r.zone_id is not None else -1 for r in got] == zone.tolist()
+    inside = sum(1 for r in got if r.zone_id is not None and r.zone_id == r.grid_zone_id)
+    assert inside >= 0.5 * sum(1 for r in got if r.zone_id is not None)
