@@ -781,3 +781,61 @@ r AS (SELECT *, avg(n_complaints) OVER (PARTITION BY year) AS mean_c FROM panel
 SELECT year, tp.transit_class, CASE WHEN n_complaints > mean_c THEN 'high' ELSE 'low' END AS level,
        count(*) AS n_zones, avg(n_pickups) AS mean_pickups
 FROM r JOIN tp USING (zone_id) GROUP BY 1, 2, 3"""
+
+# --- zone geometry -------------------------------------------------------------------------
+
+
+def _lcc_inverse_steps() -> str:
+    """Inverse Lambert conformal conic of every zone vertex as a chain of expressions."""
+    from citylink.operators.geometry import LCC_NY_LONG_ISLAND, _lcc_constants
+    k = {key: f"CAST({value!r} AS DOUBLE)" for key, value in _lcc_constants(LCC_NY_LONG_ISLAND).items()}
+    e = k["e"]
+    half_e = f"({e} / 2)"
+    steps = [f"""
+verts AS (
+  SELECT feature_id, zone_id, ri - 1 AS ring_index, vi - 1 AS vertex_index, ring[vi].x AS x, ring[vi].y AS y
+  FROM (SELECT feature_id, zone_id, ring, ri, generate_subscripts(ring, 1) AS vi
+        FROM (SELECT feature_id, zone_id, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ri
+              FROM zone_shapes))
+),
+proj0 AS (
+  SELECT *, x * {k['unit']} - {k['fe']} AS dx, {k['rho0']} - (y * {k['unit']} - {k['fn']}) AS dy FROM verts
+),
+proj1 AS (
+  SELECT *, atan2(dx, dy) AS theta, pow(sqrt(dx * dx + dy * dy) / ({k['a']} * {k['F']}), 1 / {k['n']}) AS t
+  FROM proj0
+),
+phi0 AS (SELECT *, pi() / 2 - 2 * atan(t) AS phi FROM proj1)"""]
+    for i in range(8):
+        steps.append(f"""phi{i + 1} AS (SELECT * REPLACE (pi() / 2 - 2 * atan(t * pow((1 - {e} * sin(phi)) / (1 + {e} * sin(phi)), {half_e})) AS phi) FROM phi{i})""")
+    steps.append(f"""lonlat AS (SELECT feature_id, zone_id, ring_index, vertex_index,
+  degrees(theta / {k['n']} + {k['lon0']}) AS lon, degrees(phi) AS lat FROM phi8)""")
+    return ",\n".join(steps)
+
+
+GEOMETRY_STEPS = _lcc_inverse_steps()
+
+REPROJECT_ZONE_SHAPES = f"""WITH {GEOMETRY_STEPS}
+SELECT feature_id, zone_id, CAST(ring_index AS INTEGER) AS ring_index,
+       CAST(vertex_index AS INTEGER) AS vertex_index, lon, lat FROM lonlat"""
+
+ZONE_CENTROIDS = f"""WITH {GEOMETRY_STEPS},
+edges AS (
+  SELECT feature_id, zone_id, lon AS x0, lat AS y0,
+         lead(lon) OVER w AS x1, lead(lat) OVER w AS y1
+  FROM lonlat WINDOW w AS (PARTITION BY feature_id, ring_index ORDER BY vertex_index)
+),
+sums AS (
+  SELECT feature_id, zone_id, sum(x0 * y1 - x1 * y0) AS s,
+         sum((x0 + x1) * (x0 * y1 - x1 * y0)) AS mx, sum((y0 + y1) * (x0 * y1 - x1 * y0)) AS my
+  FROM edges WHERE x1 IS NOT NULL GROUP BY 1, 2
+)
+SELECT feature_id, zone_id, mx / (3 * s) AS lon, my / (3 * s) AS lat FROM sums"""
+
+ZONE_STATION_ASSIGNMENT = f"""WITH c AS ({ZONE_CENTROIDS})
+SELECT feature_id, zone_id,
+  (SELECT name FROM (VALUES ('Central Park', -73.965816, 40.782483, 0),
+                            ('La Guardia', -73.874009, 40.776212, 1),
+                            ('JFK', -73.779180, 40.640773, 2)) s(name, x, y, o)
+   ORDER BY (x - c.lon) * (x - c.lon) + (y - c.lat) * (y - c.lat), o LIMIT 1) AS station
+FROM c"""
