@@ -839,3 +839,28 @@ SELECT feature_id, zone_id,
                             ('JFK', -73.779180, 40.640773, 2)) s(name, x, y, o)
    ORDER BY (x - c.lon) * (x - c.lon) + (y - c.lat) * (y - c.lat), o LIMIT 1) AS station
 FROM c"""
+
+# --- hourly least squares without intercept (3 x 3 normal equations, Cramer's rule) --------
+
+_FACTS = f"""
+facts AS (
+  SELECT t.year, t.month, date_trunc('hour', t.pickup_datetime) AS hour, t.pickup_location_id,
+         t.station, t.payment_type, avg(t.total_amount) AS a, avg(t.passenger_count) AS b,
+         avg(t.trip_distance) AS c, count(*) AS y
+  FROM screened t WHERE t.year < 2017 GROUP BY ALL
+),
+rows_ AS (SELECT * FROM facts WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL),
+s AS (SELECT count(*) AS n, sum(a*a) AS aa, sum(a*b) AS ab, sum(a*c) AS ac, sum(b*b) AS bb,
+             sum(b*c) AS bc, sum(c*c) AS cc, sum(a*y) AS ay, sum(b*y) AS by_, sum(c*y) AS cy FROM rows_),
+det AS (SELECT *,
+  aa*(bb*cc - bc*bc) - ab*(ab*cc - bc*ac) + ac*(ab*bc - bb*ac) AS d,
+  ay*(bb*cc - bc*bc) - ab*(by_*cc - bc*cy) + ac*(by_*bc - bb*cy) AS d1,
+  aa*(by_*cc - cy*bc) - ay*(ab*cc - bc*ac) + ac*(ab*cy - by_*ac) AS d2,
+  aa*(bb*cy - bc*by_) - ab*(ab*cy - by_*ac) + ay*(ab*bc - bb*ac) AS d3 FROM s),
+coef AS (SELECT n, d1 / d AS k1, d2 / d AS k2, d3 / d AS k3 FROM det)
+"""
+
+LINEAR_FIT_MSE = f"""WITH {TRIP_LINE_STEPS}, {_FACTS}
+SELECT k1 AS coef_total_amount, k2 AS coef_passenger_count, k3 AS coef_trip_distance,
+       avg((y - (k1 * a + k2 * b + k3 * c)) ^ 2) AS mse, any_value(n) AS n_rows
+FROM rows_, coef GROUP BY k1, k2, k3"""
