@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylink.operators.lookup import compute_once
+from citylink.sources.tables import task_slots
 
 # Largest site table accepted as a broadcast candidate list for points outside the tiles.
 MAX_SITES = 1_000_000
@@ -249,7 +250,7 @@ def nearest_by_full_pairing(points: DataFrame, sites: DataFrame, x: str, y: str,
                              .withColumnRenamed("tile", "__all").withColumnRenamed("cands", "__cands"))
     # Each point costs a pass over every site, so spread the points over all task slots first
     # (adaptive execution would otherwise pack a small point table into a few tasks).
-    slots = points.sparkSession.sparkContext.defaultParallelism
+    slots = task_slots(points.sparkSession)
     paired = (points.repartition(slots).withColumn("__all", F.lit(OUTSIDE).cast("long"))
               .join(everything, "__all"))
     nearest = nearest_from_candidates(F.col("__cands"), F.col(x), F.col(y))

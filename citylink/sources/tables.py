@@ -53,6 +53,14 @@ def _quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Number of tasks the cluster runs at once (a default of 8 where it cannot be asked)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has task slots.
 
@@ -60,7 +68,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     stored as a single row group would otherwise push all per-line parsing and locating through
     one task; a round-robin repartition spreads it over every core.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    slots = task_slots(df.sparkSession)
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if parts < slots else df
