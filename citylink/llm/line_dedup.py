@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylink.session import scratch_path
+from citylink.llm.common import stored
 
 MIN_WORDS = 50
 
@@ -76,14 +76,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     Only documents with such lines are listed. A run that overlaps its own first occurrence (the
     same line over and over) goes from where that one ends.
     """
-    path = scratch_path(docs.sparkSession, "passages")
-    passages(docs, min_words, id_col, text_col).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    shared = (found.groupBy("fingerprint").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-              .where("low < high").select("fingerprint"))
-    met = found.join(shared, "fingerprint", "left_semi").select("passage", "doc_id", "first", "last")
-    origin = (met.groupBy("passage").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("n"))
-              .where("n > 1").select("passage", "origin"))
+    found = stored(passages(docs, min_words, id_col, text_col), "passages")
+    shared = stored(found.groupBy("fingerprint").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+                    .where("low < high").select("fingerprint"), "shared-fingerprints")
+    met = stored(found.join(shared, "fingerprint", "left_semi").select("passage", "doc_id", "first", "last"), "matches")
+    origin = stored(met.groupBy("passage").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("n"))
+                    .where("n > 1").select("passage", "origin"), "origins")
     later = (met.join(origin, "passage").where("doc_id != origin.doc_id or first != origin.first")
              .select("doc_id", F.when(F.col("doc_id") == F.col("origin.doc_id"), F.greatest("first", F.col("origin.last") + 1))
                      .otherwise(F.col("first")).alias("first"), "last").where("first <= last").distinct())

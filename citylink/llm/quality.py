@@ -11,13 +11,15 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylink.llm.common import stored
 from citylink.operators.lookup import compute_once
-from citylink.session import scratch_path
 
 #: Training reads about this many labelled documents at most.
 SAMPLE_ROWS = 16_000
@@ -94,18 +96,26 @@ def fit(labelled: DataFrame, label_col: str = "quality", text_col: str = "text")
     With examples of one kind only, or none, there are no rules and every text gets the same
     score: near 1, near 0, or one half.
     """
-    path = scratch_path(labelled.sparkSession, "quality-sample")
-    (labelled.select(text_statistics(F.col(text_col)).alias("s"), F.col(label_col).cast("double").alias("label"))
-     .where("label in (0, 1)").write.parquet(path))
-    sample = (labelled.sparkSession.read.schema("s array<double>, label double").parquet(path).coalesce(4)
+    measured = labelled.select(text_statistics(F.col(text_col)).alias("s"), F.col(label_col).cast("double").alias("label"))
+    sample = (stored(measured.where("label in (0, 1)"), "quality-sample").coalesce(4)
               .withColumn("features", array_to_vector("s")).cache())
     kinds = dict(sample.groupBy("label").count().collect())
     if len(kinds) < 2:
         return RuleEnsemble({0.0: -3.0, 1.0: 3.0}.get(next(iter(kinds), None), 0.0), {})
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, maxBins=64, seed=7, featureSubsetStrategy="onethird").fit(sample)
     rules = sorted(set().union(*(rules_of(tree.toDebugString) for tree in forest.trees)))
-    applied = sample.select("label", array_to_vector(F.array(*[holds(r, F.col("s")).cast("double") for r in rules]))
-                            .alias("features")).cache()
+
+    def apply(batches):
+        for batch in batches:
+            table = np.array(batch.column(0).to_pylist()).reshape(batch.num_rows, len(STATISTICS))
+            found = np.ones((batch.num_rows, len(rules)))
+            for k, rule in enumerate(rules):
+                for at, side, bound in rule:
+                    found[:, k] *= table[:, at] <= bound if side == "<=" else table[:, at] > bound
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float64())), batch.column(1)], names=["r", "label"])
+
+    applied = (sample.select("s", "label").mapInArrow(apply, "r array<double>, label double")
+               .select("label", array_to_vector("r").alias("features")).cache())
     model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60).fit(applied)
     applied.unpersist()
     sample.unpersist()

@@ -17,8 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylink.llm.common import map_texts
-from citylink.session import scratch_path
+from citylink.llm.common import map_texts, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -84,26 +83,20 @@ def components(links: DataFrame) -> DataFrame:
     Rounds are few, as chains shorten by a constant factor, and each is written to the shared
     folder, which cuts the lineage.
     """
-    edges, before = links, None
+    edges, before = stored(links.select("a", "b"), "links"), None
     while True:
-        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         edges = both.where("b > a").join(lowest, "a").select(F.col("low").alias("a"), "b").distinct()
         lowest = edges.groupBy("b").agg(F.min("a").alias("low"))
-        edges = _store(edges.join(lowest, "b").where("a > low").select(F.col("low").alias("a"), F.col("a").alias("b"))
-                       .union(lowest.select(F.col("low").alias("a"), "b")).distinct())
+        edges = stored(edges.join(lowest, "b").where("a > low").select(F.col("low").alias("a"), F.col("a").alias("b"))
+                       .union(lowest.select(F.col("low").alias("a"), "b")).distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
         before = state
 
 
-def _store(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "links")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of near-duplicate documents: ``(doc_id, fp, component_id)``, one row per input row.
@@ -111,10 +104,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     ``component_id`` is the smallest ``doc_id`` that can be reached over fingerprints at most
     ``max_bits`` apart; a document without near duplicates has its own.
     """
-    prints = _store(fingerprint_documents(docs, shingle_words, id_col, text_col))
+    prints = stored(fingerprint_documents(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     linked = components(near_pairs(distinct.select("fp"), max_bits))
     nodes = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    nodes = _store(nodes)
+    nodes = stored(nodes, "groups")
     roots = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return prints.join(nodes.join(roots, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")

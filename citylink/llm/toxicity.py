@@ -12,7 +12,6 @@ Terms, weights and exceptions are learned from labelled documents.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -22,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylink.llm.common import map_texts
-from citylink.session import scratch_path
+from citylink.llm.common import map_texts, stored
 
 #: Training reads about this many labelled documents at most.
 SAMPLE_ROWS = 8_000
@@ -131,19 +129,20 @@ def learn_lexicon(labelled: DataFrame, label_col: str = "toxic", text_col: str =
     that tell most, and of terms that contain one another only the best. Without examples of
     both kinds the lexicon is empty and every text scores low.
     """
-    path = scratch_path(labelled.sparkSession, "toxicity-sample")
-    (labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
-     .where("label in (0, 1)").dropDuplicates().write.parquet(path))
-    sample = labelled.sparkSession.read.schema("text string, label int").parquet(path)
+    sample = stored(labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"))
+                    .where("label in (0, 1)").dropDuplicates(), "toxicity-sample")
     kinds = dict(sample.groupBy("label").count().collect())
     toxic, clean = kinds.get(1, 0), kinds.get(0, 0)
     if not toxic or not clean:
         return Lexicon({}, threshold=10.0)
 
-    weight = F.log((F.col("toxic") + 0.5) * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1)))
-    ranked = (_count(sample, lambda: _terms).where(F.col("toxic") >= max(3, toxic // 100)).withColumn("weight", weight)
-              .where("weight > 2").orderBy(F.desc(F.col("toxic") * F.col("weight")), F.desc(F.length("term")), "term")
-              .limit(20 * MAX_TERMS).select("term", "weight").collect())
+    # A term must occur in one toxic text of a hundred, so a text's length bounds their number.
+    common = dict(_count(sample.where("label = 1"), lambda: _terms).where(F.col("toxic") >= max(3, toxic // 100))
+                  .select("term", "toxic").collect())
+    harmless = dict(_count(sample.where("label = 0"), lambda: lambda folded: _terms(folded) & common.keys())
+                    .select("term", "clean").collect())
+    weigh = lambda t: math.log((common[t] + 0.5) * (clean + 1) / ((harmless.get(t, 0) + 0.5) * (toxic + 1)))
+    ranked = sorted(((t, w) for t in common if (w := weigh(t)) > 2), key=lambda x: (-common[x[0]] * x[1], -len(x[0]), x[0]))
     weights: dict[str, float] = {}
     for term, value in ranked:
         stem = term.strip()
@@ -152,21 +151,22 @@ def learn_lexicon(labelled: DataFrame, label_col: str = "toxic", text_col: str =
     lexicon = Lexicon(weights)
 
     if weights:
-        term = re.compile("|".join(f"(?:(?<= ){re.escape(t[1:])})" for t in weights))
-
         def phrases():
+            terms = ahocorasick.Automaton()
+            for term in weights:
+                terms.add_word(term, len(term))
+            terms.make_automaton()
+
             def find(folded: str) -> set[str]:
-                words = " ".join(folded.split())
+                """Each word that a term matches, with the word before it and with the one after."""
+                line = f" {' '.join(folded.split())} "
                 found = set()
-                for m in term.finditer(f" {words} "):
-                    whole = f" {words} "
-                    end = whole.find(" ", m.end() - 1 if m.group().endswith(" ") else m.end())
-                    after = whole.find(" ", end + 1)
-                    before = whole.rfind(" ", 0, m.start() - 1)
-                    if after > 0:
-                        found.add(whole[m.start() - 1:after + 1])
-                    if before >= 0:
-                        found.add(whole[before:end + 1])
+                for last, length in terms.iter(line):
+                    start = last - length + 1
+                    end = line.find(" ", start + 1)
+                    before, after = line.rfind(" ", 0, start), line.find(" ", end + 1)
+                    found |= {line[before:end + 1]} if before >= 0 else set()
+                    found |= {line[start:after + 1]} if after >= 0 else set()
                 return found
             return find
 
