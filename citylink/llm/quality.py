@@ -116,7 +116,7 @@ def fit(labelled: DataFrame, label_col: str = "quality", text_col: str = "text")
 
     applied = (sample.select("s", "label").mapInArrow(apply, "r array<double>, label double")
                .select("label", array_to_vector("r").alias("features")).cache())
-    model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60).fit(applied)
+    model = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=25, tol=1e-4).fit(applied)
     applied.unpersist()
     sample.unpersist()
     return RuleEnsemble(float(model.intercept), {r: float(w) for r, w in zip(rules, model.coefficients) if abs(w) > 1e-6})
