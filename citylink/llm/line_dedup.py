@@ -51,7 +51,7 @@ def passages(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> Dat
     Lines are compared without leading and trailing blanks; blank lines don't count.
     """
     words = "length(line) - length(replace(line, ' ', '')) + 1"
-    lines = (docs.select(F.col(id_col).alias("doc_id"), F.transform(_lines(F.col(text_col)), F.trim).alias("all"))
+    lines = (docs.select(F.col(id_col).alias("doc_id"), F.transform(_lines(F.col(text_col)), lambda line: F.trim(line)).alias("all"))
              .select("doc_id", F.expr(f"filter(transform(all, (line, at) -> named_struct('hash', xxhash64(line), 'words', "
                                       f"if(line = '', 0, {words}), 'at', at)), l -> l.words > 0)").alias("lines"))
              .where("size(lines) > 0"))

@@ -70,7 +70,7 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     masks = F.array(*[F.lit(m).cast("long") for m in ball(max_bits // 2)])
     # Fingerprints alone are small and would share a few tasks; their variants are many.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (fingerprints.repartition(tasks, "fp").select("fp", F.explode(masks).alias("mask"))
+    return (fingerprints.repartition(tasks).select("fp", F.explode(masks).alias("mask"))
             .groupBy(F.col("fp").bitwiseXOR(F.col("mask")).alias("variant"))
             .agg(F.collect_set("fp").alias("fps")).where(F.size("fps") > 1)
             .select(F.array_min("fps").alias("a"), F.explode("fps").alias("b")).where("a < b").distinct()
