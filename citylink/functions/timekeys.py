@@ -9,22 +9,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def floor_hour(ts: Column) -> Column:
     """Round a ``timestamp_ntz`` down to the hour, keeping the NTZ type.
 
-    Whole hours since the epoch are counted on the wall clock, so the result never depends on the
-    session time zone (no daylight-saving gaps) and ``ts`` is evaluated once.
+    The hour is put together from the date and the hour of the wall clock. Differences between
+    times would pass through the session time zone, where some hours don't exist.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    hours = F.floor(F.timestamp_diff("SECOND", epoch, ts) / 3600)
-    return F.timestamp_add("HOUR", hours, epoch)
+    return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock time."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, ts)
+    return (F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
 
 
 def epoch_seconds_text(ts: Column) -> Column:

@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 # A lookup larger than this is joined by shuffle instead of being broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_sizes: dict = {}
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables are left to a shuffle join."""
-    key = (id(df.sparkSession), df.semanticHash())
-    n = _sizes.get(key)
-    if n is None:
-        n = df.count()
-        _sizes[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    """Mark ``df`` for broadcast only after counting it; larger tables are left to a shuffle join.
+
+    The count is taken on every call, as tables may have grown since the last.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def first_per_key(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -205,6 +205,7 @@ class NearestSiteIndex:
                  sites_per_tile: float = 1.0, margin_fraction: float = 0.25):
         self.lattice = plan_lattice(sites, x, y, sites_per_tile, margin_fraction)
         cands = build_tile_candidates(sites, self.lattice, x, y).cache()
+        self.release = cands.unpersist
         total = cands.agg(F.sum(F.size("cands"))).first()[0] or 0
         self.n_candidates = int(total)
         # Broadcast only a candidate table of checked size; otherwise let the join shuffle on

@@ -16,13 +16,21 @@ def grid_sites(grid: DataFrame) -> DataFrame:
 
 
 def zone_grid_index(grid: DataFrame) -> NearestSiteIndex:
-    """Nearest-zone index over a zone grid ``(ordinal, lon, lat, zone_id)``, memoised per session."""
-    key = (id(grid.sparkSession), grid.semanticHash())
-    idx = _indexes.get(key)
-    if idx is None:
-        idx = NearestSiteIndex(grid_sites(grid))
-        _indexes[key] = idx
-    return idx
+    """Nearest-zone index over a zone grid ``(ordinal, lon, lat, zone_id)``.
+
+    The last index of a session is kept and used again as long as the grid holds the same points,
+    which a checksum over its rows tells on every call.
+    """
+    points = F.struct("ordinal", "lon", "lat", "zone_id")
+    content = tuple(grid.agg(F.count(F.lit(1)), F.sum(F.xxhash64(points).cast("decimal(38,0)"))).first())
+    session = id(grid.sparkSession)
+    known, index = _indexes.get(session, (None, None))
+    if known != content:
+        if index is not None:
+            index.release()
+        index = NearestSiteIndex(grid_sites(grid))
+        _indexes[session] = (content, index)
+    return index
 
 
 def locatable(lon: Column, lat: Column, zero_is_missing: bool = True) -> Column:

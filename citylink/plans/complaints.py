@@ -17,8 +17,9 @@ from citylink.operators.lookup import compute_once
 from citylink.operators.stations import nearest_station
 from citylink.operators.zones import locate_zone
 
-# A comma separates fields only when an even number of quotes follows it.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma separates fields only when an even number of quotes follows it. Read backwards, that is a
+# comma outside of quotes, so fields are taken from the reversed line, in one pass without look-ahead.
+_REVERSED_FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^"]*+)?+)'
 N_FIELDS = 23
 HEADER_FIRST_FIELD = "CMPLNT_NUM"
 
@@ -43,8 +44,8 @@ DATE_FIELDS = (1, 3, 5)
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (quote-aware split, quotes removed) and ``status`` ('header', 'width' or
     null)."""
-    fields = F.split(F.col("line"), _FIELD_SEPARATOR, -1)
-    fields = F.transform(fields, _strip_quotes)
+    backwards = F.regexp_extract_all(F.concat(F.lit(","), F.reverse("line")), F.lit(_REVERSED_FIELD), F.lit(1))
+    fields = F.transform(F.reverse(backwards), lambda field: _strip_quotes(F.reverse(field)))
     status = (F.when(F.get(F.col("fields"), 0) == HEADER_FIRST_FIELD, F.lit("header"))
               .when(F.size("fields") < N_FIELDS, F.lit("width")))
     return compute_once(lines, fields=fields).withColumn("status", status)

@@ -13,6 +13,7 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,33 @@ def glm_diagnostics(activity: DataFrame, penalty: float = GLM_PENALTY) -> DataFr
         (n * (F.log(2 * math.pi * rss / n) + 1) + 6).alias("aic"))
 
 
+def complaint_model_coefficients(activity: DataFrame) -> DataFrame:
+    """Estimate, standard error, t and p value of the intercept and slope without a penalty.
+
+    The table has one row per zone. With fewer than three zones there is nothing to judge errors
+    by, and with equal pickups everywhere no line; the values concerned are null.
+    """
+    data = activity.select(F.col("n_complaints").cast("double").alias("label"),
+                           array_to_vector(F.array(F.col("n_pickups").cast("double"))).alias("features"), "n_pickups").cache()
+    schema = "term string, estimate double, std_error double, t_value double, p_value double"
+    terms = ("intercept", "n_pickups")
+    n, low, high = data.agg(F.count(F.lit(1)), F.min("n_pickups"), F.max("n_pickups")).first()
+    if n < 2 or low == high:
+        return activity.sparkSession.createDataFrame([(t, None, None, None, None) for t in terms], schema)
+    if n == 2:
+        line = ridge_line(ridge_moments(activity), 0.0).select("intercept", "slope").first()
+        return activity.sparkSession.createDataFrame([(t, v, None, None, None) for t, v in zip(terms, line)], schema)
+    model = GeneralizedLinearRegression(family="gaussian", link="identity").fit(data)
+    found = model.summary
+    # Spark lists the slope first and the intercept last.
+    estimates = (model.intercept, model.coefficients[0])
+    rows = []
+    for term, estimate, error, t, p in zip(terms, estimates, *(tuple(reversed(x)) for x in (
+            found.coefficientStandardErrors, found.tValues, found.pValues))):
+        rows.append((term, float(estimate), float(error), float(t) if error else None, round(float(p), 6) if error else None))
+    return activity.sparkSession.createDataFrame(rows, schema)
+
+
 def fit_glm_model(activity: DataFrame, path: str, penalty: float = GLM_PENALTY) -> PipelineModel:
     """Fit the complaint model with Spark ML's GLM, save it to ``path`` and reload it."""
     assembler = VectorAssembler(inputCols=["n_pickups"], outputCol="features")

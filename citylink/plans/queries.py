@@ -87,6 +87,12 @@ def zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return zt.zone_activity(s.located_trips, s.located_complaints)
 
 
+def zone_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, complaints and complaint share per zone, for every study year."""
+    s = Study(spark, data_dir)
+    return zt.zone_activity_by_year(s.located_trips, s.located_complaints)
+
+
 def trip_length_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, 2014 short (< 2 mi) and long (> 2 mi) pickups as percentages of its pickups, beside its complaint share in percent."""
     s = Study(spark, data_dir)
@@ -254,6 +260,12 @@ def zone_station_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return zg.zone_station_assignment(Study(spark, data_dir).zone_shapes)
 
 
+def transit_entrances_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transit entrances of each zone, with the routes and entrance types found there."""
+    s = Study(spark, data_dir)
+    return zg.transit_entrances_per_zone(s.table("transit_entrances"), s.grid)
+
+
 def transit_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit access class per zone: entrance inside, in a neighbouring zone, or neither."""
     s = Study(spark, data_dir)
@@ -304,8 +316,12 @@ def repair_fare_signs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable 0.1% Bernoulli sample of the screened trips."""
-    return trips_plan.sample_rows(Study(spark, data_dir).screened_trips)
+    """Repeatable 0.1% random sample of the screened trips.
+
+    Screening treats every line by itself, so the lines are drawn first and only those are parsed.
+    """
+    s = Study(spark, data_dir)
+    return trips_plan.screen_trips(trips_plan.sample_stored_rows(s.table("trip_lines")), s.grid, s.station_map)
 
 
 # --- nearest-zone lookups ----------------------------------------------------------------------
@@ -357,6 +373,11 @@ def glm_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.glm_diagnostics(_activity(Study(spark, data_dir)))
 
 
+def complaint_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard errors, t and p values of the unpenalised complaint model."""
+    return md.complaint_model_coefficients(zone_activity(spark, data_dir))
+
+
 def glm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone: label, fitted value and residual of the complaint model."""
     return md.glm_residuals(_activity(Study(spark, data_dir)))

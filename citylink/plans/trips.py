@@ -334,9 +334,11 @@ def repair_consistent_signs(trips: DataFrame, parts=REPAIR_PARTS,
 
     In exact cents (null parts count 0): the total is negative, no part is positive and the parts
     add up to the total. Such rows get every non-null amount negated; ``sign_repaired`` marks them.
+    A row with an amount too large for cents is left as it is.
     """
     def cents(c):
-        return F.coalesce(F.col(c).cast("decimal(20,2)"), F.lit(0).cast("decimal(20,2)"))
+        exact = F.col(c).try_cast("decimal(20,2)")
+        return F.when(F.col(c).isNull(), F.lit(0).cast("decimal(20,2)")).otherwise(exact)
 
     parts_sum = cents(parts[0])
     for c in parts[1:]:
@@ -345,7 +347,7 @@ def repair_consistent_signs(trips: DataFrame, parts=REPAIR_PARTS,
     for c in parts:
         no_positive = no_positive & (cents(c) <= 0)
     repaired = F.coalesce((F.col(total) < 0) & no_positive
-                          & (parts_sum == F.col(total).cast("decimal(20,2)")), F.lit(False))
+                          & (parts_sum == F.col(total).try_cast("decimal(20,2)")), F.lit(False))
     out = trips.withColumn("sign_repaired", repaired)
     return out.withColumns({c: F.when(F.col("sign_repaired"), -F.col(c)).otherwise(F.col(c))
                             for c in parts + [total]})
@@ -354,6 +356,12 @@ def repair_consistent_signs(trips: DataFrame, parts=REPAIR_PARTS,
 SAMPLE_FRACTION, SAMPLE_SEED = 0.001, 20170601
 
 
-def sample_rows(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; a fixed seed repeats the draw."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_stored_rows(table: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Keep each row of a stored table independently with probability ``fraction``.
+
+    The draw is a seeded hash of the row's file name and its place in the file, so it is the same
+    on any cluster, and repeated rows are drawn one by one.
+    """
+    scale = 1 << 40
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return table.where(F.pmod(place, F.lit(scale)) < int(fraction * scale))

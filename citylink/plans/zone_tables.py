@@ -120,6 +120,20 @@ def zone_activity(trips: DataFrame, complaints: DataFrame, year: int = FLAGSHIP_
             .select("zone_id", "n_pickups", "n_complaints", "complaint_share"))
 
 
+def zone_activity_by_year(trips: DataFrame, complaints: DataFrame, years=STUDY_YEARS) -> DataFrame:
+    """Per year and zone: pickups and complaints of that year, and the zone's share of the year's complaints.
+
+    A year's total counts its complaints in all zones, before the join; zones missing on either
+    side of a year drop out of it.
+    """
+    counts = complaints_per_zone_year(complaints, years)
+    totals = counts.groupBy("year").agg(F.sum("n_complaints").alias("__total"))  # one row per year
+    shares = counts.join(F.broadcast(totals), "year").withColumn(
+        "complaint_share", share(F.col("n_complaints"), F.col("__total")))
+    return (pickups_per_zone_year(trips, years).join(shares, ["year", "zone_id"])
+            .select("year", "zone_id", "n_pickups", "n_complaints", "complaint_share"))
+
+
 def trip_length_mix(trips: DataFrame, complaints: DataFrame, year: int = FLAGSHIP_YEAR,
                     cut: float = SHORT_TRIP_MILES) -> DataFrame:
     """Short (< cut) and long (> cut) pickups as percentages of the zone's pickups, beside the

@@ -66,6 +66,19 @@ def zone_neighbours(zone_shapes: DataFrame) -> DataFrame:
             .select("zone_id", "neighbour_id").distinct())
 
 
+def transit_entrances_per_zone(entrances: DataFrame, grid: DataFrame) -> DataFrame:
+    """Number of entrances in each zone, with their distinct route names and entrance types in order.
+
+    Entrances are placed in the zone of their nearest grid point; those without a position are left out.
+    """
+    placed = locate_zone(entrances, grid, "lon", "lat", "zone_id", zero_is_missing=False)
+    routes = F.filter(F.split(F.coalesce("routes", F.lit("")), " "), lambda name: name != "")
+    return (placed.where(F.col("zone_id").isNotNull()).groupBy("zone_id")
+            .agg(F.count(F.lit(1)).alias("n_entrances"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set(routes)))).alias("routes"),
+                 F.array_sort(F.collect_set("entrance_type")).alias("entrance_types")))
+
+
 def transit_proximity(zone_shapes: DataFrame, entrances: DataFrame, grid: DataFrame) -> DataFrame:
     """Transit class per zone: 0 with an entrance inside, 1 with one in a neighbouring zone,
     else 2. Entrances are placed in the zone of their nearest grid point."""

@@ -41,13 +41,16 @@ def build_session(master: str = "local[*]", app_name: str = "citylink",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is unset (local runs
-    and tests) a fresh folder under the local temporary directory is taken and registered.
+    Uses ``spark.checkpoint.dir`` when the cluster names one. When it is unset, a local session
+    gets a fresh folder under the temporary directory; on several machines that would scatter the
+    files, so there it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="citylink-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
