@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -138,25 +138,84 @@ def demand_rows(facts: DataFrame) -> DataFrame:
             .withColumn("label", F.col("n_pickups_hour").cast("double")))
 
 
-def fit_demand_model(facts: DataFrame, path: str) -> DataFrame:
-    """Unpenalised least squares of hourly pickups on hour of day and zone (indicators), the
-    four hourly means and an intercept; the model is saved, reloaded and scores every row."""
-    rows = demand_rows(facts)
-    stages = [
+def demand_estimator() -> Pipeline:
+    """Linear model of hourly pickups on hour of day and zone (indicators) and the hourly means.
+
+    Rows of an hour or zone that the fitting rows lack are left out of scoring.
+    """
+    return Pipeline(stages=[
         StringIndexer(inputCols=["hour_of_day", "zone_level"], outputCols=["hod_idx", "zone_idx"],
-                      stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["hod_idx", "zone_idx"], outputCols=["hod_vec", "zone_vec"],
-                      dropLast=True),
+                      stringOrderType="alphabetAsc", handleInvalid="skip"),
+        OneHotEncoder(inputCols=["hod_idx", "zone_idx"], outputCols=["hod_vec", "zone_vec"]),
         VectorAssembler(inputCols=["hod_vec", "zone_vec"] + DEMAND_NUMERIC, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.0,
-                         solver="normal", fitIntercept=True, standardization=False),
-    ]
-    Pipeline(stages=stages).fit(rows).write().overwrite().save(path)
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal", fitIntercept=True),
+    ])
+
+
+def demand_setting(estimator: Pipeline, penalty: float) -> dict:
+    """Parameters of :func:`demand_estimator` for a ridge penalty.
+
+    Without a penalty, one indicator of each category is left out, as the intercept stands for
+    it; with one, every indicator has a weight, so that no level is treated apart.
+    """
+    stages = estimator.getStages()
+    encoder, linear = stages[1], stages[-1]
+    return {encoder.dropLast: penalty == 0, linear.regParam: float(penalty), linear.standardization: penalty != 0}
+
+
+def fit_demand_model(facts: DataFrame, path: str, penalty: float = 0.0) -> DataFrame:
+    """Least squares of hourly pickups on hour of day and zone (indicators), the four hourly means
+    and an intercept; the model is saved, reloaded and scores every row.
+
+    ``facts`` is read several times; hand in a stored table.
+    """
+    rows = demand_rows(facts)
+    estimator = demand_estimator()
+    estimator.fit(rows, demand_setting(estimator, penalty)).write().overwrite().save(path)
     model = PipelineModel.load(path)
     return model.transform(rows).select("year", "month", "hour", "pickup_location_id", "station",
                                         "payment_type", "n_pickups_hour", "prediction")
 
 
+def cross_validate(rows: DataFrame, estimator: Estimator, settings: list[dict], fold_col: str = "fold",
+                   label_col: str = "label") -> list[tuple[int, float | None]]:
+    """Rows scored and mean squared error of each setting of any regression estimator.
+
+    Each fold is predicted by a model fitted on all others. Folds without other rows to fit on
+    are not scored; a setting that scores no row has no error.
+    """
+    folds = [r[0] for r in rows.select(fold_col).distinct().orderBy(fold_col).collect()]
+    error = (F.col(label_col) - F.col("prediction")) ** 2
+    found = []
+    for setting in settings:
+        scored, total = 0, 0.0
+        for fold in folds if len(folds) > 1 else []:
+            model = estimator.fit(rows.where(F.col(fold_col) != fold), setting)
+            n, squares = model.transform(rows.where(F.col(fold_col) == fold)).agg(F.count(error), F.sum(error)).first()
+            scored, total = scored + n, total + (squares or 0.0)
+        found.append((scored, total / scored if scored else None))
+    return found
+
+
+DEMAND_PENALTIES = (0.0, 100.0)
+
+
+def tune_demand_penalty(facts: DataFrame, penalties=DEMAND_PENALTIES, folds: int = 5) -> DataFrame:
+    """Cross-validated error of the demand model for each penalty; the best is marked ``chosen``.
+
+    Days of the month are dealt into folds. Equal errors go to the smaller penalty. ``facts`` is
+    read several times; hand in a stored table.
+    """
+    rows = demand_rows(facts).withColumn("fold", F.dayofmonth("hour") % folds)
+    estimator = demand_estimator()
+    penalties = sorted(penalties)
+    found = cross_validate(rows, estimator, [demand_setting(estimator, p) for p in penalties])
+    best = min(range(len(found)), key=lambda i: (found[i][1] is None, found[i][1] or 0.0, i))
+    return facts.sparkSession.createDataFrame(
+        [(float(p), n, mse, i == best) for i, (p, (n, mse)) in enumerate(zip(penalties, found))],
+        "reg_param double, n_scored bigint, mse double, chosen boolean")
+
+
 LINEAR_FEATURES = ["total_amount_hour", "passenger_count_hour", "trip_distance_hour"]
 
 

@@ -17,7 +17,8 @@ from citylink.plans import complaints as complaints_plan
 from citylink.plans import models as md
 from citylink.plans import profiles as pf
 from citylink.plans import questions as qs
-from citylink.session import scratch_path
+from citylink.plans import fleets, forecast, store
+from citylink.session import scratch_path, stored
 from citylink.streaming import ingest
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather_tables as wt
@@ -74,6 +75,16 @@ def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).weather
 
 
+def build_study_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean trips, complaints and weather for later analyses, and account for every raw line."""
+    return store.build_study_tables(Study(spark, data_dir), scratch_path(spark, "study-tables"))
+
+
+def check_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trip files with codes, times or passenger counts that the cleaning rules don't know."""
+    return trips_plan.check_trip_files(Study(spark, data_dir).trip_lines)
+
+
 # --- zone tables -------------------------------------------------------------------------------
 
 def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +162,13 @@ def pickups_per_zone_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return zt.pickups_per_zone_year(Study(spark, data_dir).located_trips)
 
 
+def fleet_pickups_per_zone_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow, green and for-hire pickups side by side per zone and year."""
+    s = Study(spark, data_dir)
+    return fleets.fleet_pickups_per_zone_year(zt.pickups_per_zone_year(s.located_trips),
+                                              fleets.other_fleet_pickups(s.trip_lines, s.grid))
+
+
 def _panel(s: Study) -> DataFrame:
     return zt.zone_year_panel(s.located_trips, s.located_complaints, zt.zone_dimension(s.zone_lookup))
 
@@ -383,18 +401,31 @@ def glm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.glm_residuals(_activity(Study(spark, data_dir)))
 
 
+def _stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly facts, stored so that models can read them again without the raw trips."""
+    return stored(hourly_trip_facts(spark, data_dir), "hourly-facts")
+
+
 def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups fitted on hour of day, zone, hourly means and rain; the stored model scores every row."""
-    s = Study(spark, data_dir)
-    facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
-    return md.fit_demand_model(facts, scratch_path(spark, "demand-model"))
+    return md.fit_demand_model(_stored_facts(spark, data_dir), scratch_path(spark, "demand-model"))
+
+
+def tune_demand_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of the hourly demand model with and without the study's penalty."""
+    return md.tune_demand_penalty(_stored_facts(spark, data_dir))
 
 
 def linear_fit_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-intercept least squares of hourly pickups on three hourly means, stored, reloaded and scored."""
+    return md.linear_fit_mse(_stored_facts(spark, data_dir), scratch_path(spark, "linear-model"))
+
+
+def forecast_zone_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per zone and month of 2016, forecast from earlier complaints and taxi use."""
     s = Study(spark, data_dir)
-    facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
-    return md.linear_fit_mse(facts, scratch_path(spark, "linear-model"))
+    history = forecast.monthly_history(s.located_trips, s.located_complaints, s.grid)
+    return forecast.forecast_zone_complaints(stored(history, "monthly-history"))
 
 
 def borough_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,6 +462,12 @@ def pickups_by_transit_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return qs.pickups_by_transit_class(_panel(s), transit)
 
 
+def taxi_linked_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints of each zone and year beside those of the zones its taxi riders come from."""
+    s = Study(spark, data_dir)
+    return qs.taxi_linked_complaints(s.located_trips, zt.complaints_per_zone_year(s.located_complaints))
+
+
 def dropoffs_around_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-offs in the three hours after each felony in its zone, against the zone's usual hourly rate."""
     s = Study(spark, data_dir)

@@ -864,3 +864,49 @@ LINEAR_FIT_MSE = f"""WITH {TRIP_LINE_STEPS}, {_FACTS}
 SELECT k1 AS coef_total_amount, k2 AS coef_passenger_count, k3 AS coef_trip_distance,
        avg((y - (k1 * a + k2 * b + k3 * c)) ^ 2) AS mse, any_value(n) AS n_rows
 FROM rows_, coef GROUP BY k1, k2, k3"""
+
+
+_KNOWN = f"""
+decoded AS ({TRIP_CODE_DECODING}),
+known AS (SELECT field, coalesce(raw, '') AS raw FROM decoded WHERE decoded IS NOT NULL)"""
+_KNOWN_VALUE = "coalesce({x}, '') IN (SELECT raw FROM known WHERE field = '{f}')"
+CHECK_TRIP_FILES = f"""WITH {TRIP_LINE_STEPS}, {_KNOWN},
+judged AS (SELECT source_file, status,
+  NOT {_KNOWN_VALUE.format(x=_P('vendor'), f='vendor')} AS vendor,
+  NOT {_KNOWN_VALUE.format(x=_P('flag'), f='store_flag')} AND {_P('flag')} NOT IN ('', ' ', '*', '2') AS flag,
+  NOT {_KNOWN_VALUE.format(x=_P('payment'), f='payment')} AS payment,
+  {_TS.format(x=_P('pickup'))} IS NULL OR {_TS.format(x=_P('dropoff'))} IS NULL AS time,
+  NOT regexp_full_match(trim({_P('passengers')}), '[+-]?[0-9]+') AS passengers FROM statused),
+counted AS (SELECT source_file, count(*) FILTER (status IS NULL) AS n_lines, count(*) FILTER (status = 'width') AS n_wrong_width,
+  count(*) FILTER (status IS NULL AND vendor) AS bad_vendor, count(*) FILTER (status IS NULL AND flag) AS bad_store_flag,
+  count(*) FILTER (status IS NULL AND payment) AS bad_payment, count(*) FILTER (status IS NULL AND time) AS bad_time,
+  count(*) FILTER (status IS NULL AND passengers) AS bad_passengers FROM judged GROUP BY source_file)
+SELECT *, bad_vendor + bad_store_flag + bad_payment + bad_time + bad_passengers = 0 AS passes FROM counted"""
+
+FLEET_PICKUPS_PER_ZONE_YEAR = f"""WITH yellow AS ({PICKUPS_PER_ZONE_YEAR}),
+lines AS (SELECT regexp_extract(source_file, '(green|fhv)_tripdata_', 1) AS fleet,
+    CAST(regexp_extract(source_file, '_tripdata_([0-9]{{4}})', 1) AS INTEGER) AS year,
+    CAST(regexp_extract(source_file, '_tripdata_[0-9]{{4}}-([0-9]{{2}})', 1) AS INTEGER) AS month,
+    string_split(line, ',') AS f
+  FROM trip_lines WHERE regexp_matches(source_file, '(green|fhv)_tripdata_[0-9]{{4}}-[0-9]{{2}}')),
+places AS (SELECT fleet, year, fleet = 'green' AND year * 100 + month < 201607 AS located,
+    TRY_CAST(trim(f[6]) AS DOUBLE) AS lon, TRY_CAST(trim(f[7]) AS DOUBLE) AS lat,
+    CASE fleet WHEN 'fhv' THEN trim(f[3]) ELSE trim(f[6]) END AS given FROM lines WHERE year BETWEEN 2009 AND 2016),
+positions AS (SELECT DISTINCT lon, lat FROM places WHERE located AND lon > -74.3 AND lon < -73.0 AND lat > 40 AND lat < 41),
+nearest AS (SELECT lon, lat, arg_min(zone_id, ((x - lon) * (x - lon) + (y - lat) * (y - lat), ordinal)) AS zone_id
+  FROM positions CROSS JOIN (SELECT lon AS x, lat AS y, zone_id, ordinal FROM zone_grid) GROUP BY ALL),
+other AS (SELECT fleet, year, n.zone_id FROM places p JOIN nearest n ON p.lon = n.lon AND p.lat = n.lat WHERE located
+  UNION ALL SELECT fleet, year, {_INT.format(x='given')} FROM places
+  WHERE NOT located AND {_INT.format(x='given')} IN (SELECT zone_id FROM zone_grid)),
+parts AS (SELECT year, zone_id, n_pickups AS y, 0 AS g, 0 AS h FROM yellow
+  UNION ALL SELECT year, zone_id, 0, CAST(fleet = 'green' AS INTEGER), CAST(fleet = 'fhv' AS INTEGER) FROM other)
+SELECT year, zone_id, sum(y) AS n_yellow, sum(g) AS n_green, sum(h) AS n_fhv, sum(y) / sum(y + g + h) AS yellow_share
+FROM parts GROUP BY ALL"""
+
+TAXI_LINKED_COMPLAINTS = f"""WITH {TRIP_LINE_STEPS}, {COMPLAINT_STEPS},
+c AS (SELECT year(start_datetime) AS year, zone_id, count(*) AS n FROM located_complaints GROUP BY ALL)
+SELECT t.year, t.dropoff_location_id AS zone_id, count(*) AS n_arrivals, count(DISTINCT t.pickup_location_id) AS n_origins,
+  coalesce(any_value(own.n), 0) AS n_complaints, sum(coalesce(far.n, 0)) / count(*) AS linked_complaints
+FROM located_trips t LEFT JOIN c own ON own.year = t.year AND own.zone_id = t.dropoff_location_id
+LEFT JOIN c far ON far.year = t.year AND far.zone_id = t.pickup_location_id
+WHERE t.year BETWEEN 2009 AND 2016 AND t.pickup_location_id <> t.dropoff_location_id GROUP BY ALL"""

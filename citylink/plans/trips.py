@@ -269,16 +269,20 @@ def screen_trips(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> D
     return screen(located, station_map).where(F.col("reject").isNull()).select(*SCREENED_COLUMNS)
 
 
+def judge_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> DataFrame:
+    """Every yellow line once, with the trip read from it and the first ``reason`` to drop it.
+
+    Lines without a reason are the screened trips. Kept and dropped lines come from one pass.
+    """
+    read = harmonize(split_fields(tag_yellow_period(lines)), keep=("source_file", "line", "status"))
+    judged = screen(locate_trip_zones(read, grid), station_map)
+    return judged.select(*SCREENED_COLUMNS, "source_file", "line", F.coalesce("status", "reject").alias("reason"))
+
+
 def rejected_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> DataFrame:
     """Every yellow line that yields no screened trip, with the first reason that applies."""
-    split = split_fields(tag_yellow_period(lines))
-    bad_text = split.where(F.col("status").isNotNull()).select(
-        "source_file", "line", F.col("status").alias("reason"))
-    parsed = harmonize(split.where(F.col("status").isNull()), keep=("source_file", "line"))
-    screened = screen(locate_trip_zones(parsed, grid), station_map)
-    bad_rows = screened.where(F.col("reject").isNotNull()).select(
-        "source_file", "line", F.col("reject").alias("reason"))
-    return bad_text.unionByName(bad_rows)
+    return (judge_trip_lines(lines, grid, station_map).where(F.col("reason").isNotNull())
+            .select("source_file", "line", "reason"))
 
 
 # --- audits ----------------------------------------------------------------------------------
@@ -304,7 +308,36 @@ def trip_code_decoding(lines: DataFrame, layouts=DEFAULT_LAYOUTS) -> DataFrame:
     return counted.select("field", "raw", decoded.alias("decoded"), "n_lines")
 
 
-_FLEET_PERIOD = r"([^/]*)_tripdata_(\d{4}-\d{2})"
+#: Store flags that stand for "not recorded"; they decode to null but are no fault.
+ABSENT_STORE_FLAGS = ("", " ", "*", "2")
+FAULTS = ("bad_vendor", "bad_store_flag", "bad_payment", "bad_time", "bad_passengers")
+
+
+def check_trip_files(lines: DataFrame) -> DataFrame:
+    """Per yellow file: lines kept, lines of a wrong width, and kept lines with values that the
+    cleaning rules don't know. A file passes when it has no such value."""
+    split = split_fields(tag_yellow_period(lines))
+    kept = F.col("status").isNull()
+    flag = _field("flag")
+    faults = {
+        "bad_vendor": decode_vendor(_field("vendor")).isNull(),
+        "bad_store_flag": decode_store_flag(flag).isNull() & ~F.coalesce(flag.isin(*ABSENT_STORE_FLAGS), F.lit(False)),
+        "bad_payment": decode_payment(_field("payment")).isNull(),
+        "bad_time": parse_datetime(_field("pickup")).isNull() | parse_datetime(_field("dropoff")).isNull(),
+        "bad_passengers": ~F.coalesce(F.trim(_field("passengers")).rlike(r"\A[+-]?[0-9]+\z"), F.lit(False)),
+    }
+    counts = split.groupBy("source_file").agg(
+        F.count_if(kept).alias("n_lines"), F.count_if(F.col("status") == "width").alias("n_wrong_width"),
+        *[F.count_if(kept & faults[name]).alias(name) for name in FAULTS])
+    return counts.withColumn("passes", sum((F.col(name) for name in FAULTS), F.lit(0)) == 0)
+
+
+def require_known_values(lines: DataFrame, name_at_most: int = 20) -> None:
+    """Raise ``ValueError`` if a yellow file fails :func:`check_trip_files`; names some of them."""
+    failing = check_trip_files(lines).where(~F.col("passes")).orderBy("source_file").limit(name_at_most).collect()
+    if failing:
+        found = "; ".join(f"{r.source_file} ({', '.join(f'{name} {r[name]}' for name in FAULTS if r[name])})" for r in failing)
+        raise ValueError(f"trip files with unknown values: {found}")
 
 
 def header_drift(lines: DataFrame) -> DataFrame:

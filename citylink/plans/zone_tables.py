@@ -156,9 +156,9 @@ def severity_mix(trips: DataFrame, complaints: DataFrame, year: int = FLAGSHIP_Y
     """Per zone and offence level: the zone's pickups, the level's count and its percentage of
     the zone's complaints."""
     levels = complaints.groupBy("zone_id", "offense_level").agg(F.count(F.lit(1)).alias("n_level"))
-    totals = complaints.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n_complaints"))
-    return (levels.join(totals, "zone_id")
-            .join(pickups_per_zone(trips, year), "zone_id")
+    # A window over a zone's few levels gives its total without a second pass over the complaints.
+    totals = levels.withColumn("n_complaints", F.sum("n_level").over(Window.partitionBy("zone_id")))
+    return (totals.join(pickups_per_zone(trips, year), "zone_id")
             .select("zone_id", "offense_level", "n_pickups", "n_level", "n_complaints",
                     (100.0 * F.col("n_level") / F.col("n_complaints")).alias("pct_level")))
 

@@ -28,12 +28,12 @@ def scan_text_lines(spark: SparkSession, paths: str | list[str], root: str | Non
     ``source_file`` is the file path, made relative to ``root`` when given; the period and
     fleet of a trip file are taken from it downstream, never from the rows.
     """
-    df = spark.read.text(paths).select(F.col("_metadata.file_path").alias("source_file"),
+    df = spark.read.text(paths, lineSep="\n").select(F.col("_metadata.file_path").alias("source_file"),
                                        F.col("value").alias("line"))
     if root:
-        prefix = root.rstrip("/") + "/"
-        df = df.withColumn("source_file",
-                           F.regexp_replace("source_file", r"^(file:)?" + _quote(prefix), ""))
+        # Spark gives paths as URIs, with a scheme that the root may lack.
+        prefix = "/" + root.split("://")[-1].strip("/") + "/"
+        df = df.withColumn("source_file", F.regexp_replace("source_file", "^.*?" + _quote(prefix), ""))
     return df
 
 
