@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylink.session import scratch_path
+from citylink.session import stored
+
+__all__ = ["GROUP_CHARS", "fold_of", "hashed_share", "map_texts", "read", "stored"]
 
 #: Texts of one Arrow batch are worked on in groups of about this many characters.
 GROUP_CHARS = 1 << 20
@@ -19,17 +21,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back: computed once, with its lineage cut.
-
-    Joins with the stored table also read plain shuffles on both sides, which lets Spark split the
-    partition of a frequent key.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold_of(key: Column, folds: int) -> Column:
     """Fold of a row: CRC-32 of its key written as text, modulo ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % F.lit(folds)

@@ -10,9 +10,13 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citylink.llm.common import stored
+
 #: Common words of English, German, French and Spanish that mark a spot.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it as was with be by on are this from or an at which",
@@ -51,6 +55,53 @@ def likeness(a: Column, b: Column) -> Column:
             .otherwise(shared / (F.size(a) + F.size(b) - shared)))
 
 
+def classes_of_equal_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Members ``(doc_id, class_id)`` and classes ``(class_id, found)`` of documents with equal fingerprints.
+
+    The smallest id of a class names it. Texts without signatures form one class.
+    """
+    found = signatures(F.col(text_col))
+    marked = stored(docs.select(F.col(id_col).alias("doc_id"), found.alias("found"))
+                    .withColumn("key", F.sha2(as_text(F.col("found")), 256)), "fingerprints")
+    classes = stored(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.first("found").alias("found")), "fingerprint-classes")
+    members = marked.select("doc_id", "key").join(classes.select("key", "class_id"), "key").select("doc_id", "class_id").distinct()
+    return members, classes.select("class_id", "found")
+
+
+def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of classes whose fingerprints are alike: ``(class_a, class_b, likeness)``, ``class_a < class_b``.
+
+    Fingerprints are dealt into partitions by length, so that alike ones lie in the same or in
+    neighbouring partitions. There, they meet on their rarest signatures: sets that overlap enough
+    share at least one of the first few. Pairs whose lengths, or whose signatures after the first
+    shared one, can't reach the threshold are dropped before their sets are compared. Empty
+    fingerprints take no part. No pair is lost, and the work grows with the pairs that exist.
+    """
+    steps = lambda n: F.floor(F.log(n.cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
+    needed = lambda n: F.ceil(n * threshold - 1e-9).cast("int")
+    sets = classes.where(F.size("found") > 0).select("class_id", "found", F.size("found").alias("n"))
+    each = sets.select("class_id", "n", F.xxhash64("found").alias("text"), F.explode("found").alias("signature"))
+    frequency = each.groupBy("signature").agg(F.count(F.lit(1)).alias("documents"))
+    rarest = (each.join(frequency, "signature").groupBy("class_id", "text", "n")
+              .agg(F.array_sort(F.collect_list(F.struct("documents", "signature"))).alias("order"))
+              .select("class_id", "n", F.posexplode(F.slice("order", F.lit(1), F.col("n") - needed(F.col("n")) + 1)).alias("place", "s"))
+              .select("class_id", "n", (F.col("n") - F.col("place")).alias("rest"), "s.signature"))
+    rarest = stored(rarest, "rare-signatures")
+    shorter = rarest.select(F.col("class_id").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"), "signature",
+                            F.explode(F.array(steps(F.col("n")), steps(F.col("n")) + 1)).alias("part"))
+    longer = rarest.select(F.col("class_id").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"), "signature",
+                           steps(F.col("n")).alias("part"))
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
+    candidates = (shorter.join(longer, ["part", "signature"])
+                  .where((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+                  .where((F.col("n_a") >= needed(F.col("n_b"))) & (F.least("rest_a", "rest_b") >= overlap))
+                  .select(F.least("a", "b").alias("class_a"), F.greatest("a", "b").alias("class_b")).distinct())
+    side = lambda name: classes.select(F.col("class_id").alias(f"class_{name}"), F.col("found").alias(f"found_{name}"))
+    return (candidates.where("class_a < class_b").join(side("a"), "class_a").join(side("b"), "class_b")
+            .select("class_a", "class_b", likeness(F.col("found_a"), F.col("found_b")).alias("likeness"))
+            .where(F.col("likeness") >= threshold))
+
+
 def beside_next(docs: DataFrame, id_col: str, columns: list[str], buckets: int) -> DataFrame:
     """Every row with the ``columns`` of the row that has the next higher id, named ``next_...``.
 
