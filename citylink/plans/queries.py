@@ -488,9 +488,8 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir)
     run = scratch_path(spark, "trip-ingest")
     lines = ingest.trip_line_stream(spark, data_dir, "trip_lines.parquet")
-    for query in ingest.start_trip_ingest(lines, s.grid, s.station_map,
-                                          os.path.join(run, "out"), os.path.join(run, "state")):
-        query.awaitTermination()
+    ingest.start_trip_ingest(lines, s.grid, s.station_map, os.path.join(run, "out"),
+                             os.path.join(run, "state")).awaitTermination()
     return ingest.read_table(spark, os.path.join(run, "out", "screened")) \
         .select(*trips_plan.SCREENED_COLUMNS)
 

@@ -269,14 +269,26 @@ def screen_trips(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> D
     return screen(located, station_map).where(F.col("reject").isNull()).select(*SCREENED_COLUMNS)
 
 
-def judge_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> DataFrame:
-    """Every yellow line once, with the trip read from it and the first ``reason`` to drop it.
+def read_trip_lines(lines: DataFrame, grid: DataFrame) -> DataFrame:
+    """Every yellow line once: the located trip read from it, the line itself and its ``status``.
 
-    Lines without a reason are the screened trips. Kept and dropped lines come from one pass.
+    Lines without a status are the clean trips.
     """
     read = harmonize(split_fields(tag_yellow_period(lines)), keep=("source_file", "line", "status"))
-    judged = screen(locate_trip_zones(read, grid), station_map)
-    return judged.select(*SCREENED_COLUMNS, "source_file", "line", F.coalesce("status", "reject").alias("reason"))
+    return locate_trip_zones(read, grid)
+
+
+def judge(read: DataFrame, station_map: DataFrame) -> DataFrame:
+    """Lines of :func:`read_trip_lines` screened, each with the first ``reason`` to drop it.
+
+    Lines without a reason are the screened trips.
+    """
+    return screen(read, station_map).select(*SCREENED_COLUMNS, "source_file", "line", F.coalesce("status", "reject").alias("reason"))
+
+
+def judge_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> DataFrame:
+    """Every yellow line with its trip and the first reason to drop it, in one pass."""
+    return judge(read_trip_lines(lines, grid), station_map)
 
 
 def rejected_trip_lines(lines: DataFrame, grid: DataFrame, station_map: DataFrame) -> DataFrame:

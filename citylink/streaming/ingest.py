@@ -3,8 +3,8 @@
 Raw trip files land over time as line tables ``(source_file, line)``. The same plans as the
 batch jobs run on each micro-batch: cleaning and screening are row-wise (plus broadcast joins to
 the fixed zone index and station map), so a file's lines may arrive in any number of batches and
-any order. Outputs go through the file sink, whose commit log makes every batch land exactly once
-across stops and restarts; partitions come from the file name, so late rows stay in their file's
+any order. Every batch writes folders of its own, replaced when it runs again, so it lands exactly
+once across stops and restarts; partitions come from the file name, so late rows stay in their file's
 month. Pickup counts keep their state in the checkpoint and emit only the keys a batch touched.
 """
 
@@ -31,38 +31,29 @@ def trip_line_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*"
     return reader.parquet(landing_dir)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str, trigger: dict,
-               partition_by=("year", "month")) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint).queryName(name).outputMode("append"))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.trigger(**trigger).start()
-
-
 def start_trip_ingest(lines: DataFrame, grid: DataFrame, station_map: DataFrame, out_dir: str,
                       checkpoint_dir: str, trigger: dict | None = None,
-                      name: str = "trip_ingest") -> list[StreamingQuery]:
-    """Start the streaming cleaning job; returns its three running queries.
+                      name: str = "trip_ingest") -> StreamingQuery:
+    """Start the streaming cleaning job.
 
     Writes ``clean`` (located trips), ``screened`` (trips with station) and ``rejected`` (lines
-    with the first reason they were dropped) under ``out_dir``; each keeps its progress in its own
-    folder under ``checkpoint_dir`` so a restarted job resumes without losing or repeating rows.
+    with the first reason they were dropped) under ``out_dir``. Every line is parsed once. Each
+    micro-batch has its own folder ``batch=<id>`` in each table, which is replaced if the batch runs
+    again after a restart, so no row is lost or repeated.
     """
-    trigger = trigger or {"availableNow": True}
-    clean = trips_plan.clean_trips(lines, grid)
-    screened = trips_plan.screen(clean, station_map).where(F.col("reject").isNull()) \
-        .select(*trips_plan.SCREENED_COLUMNS)
-    rejected = trips_plan.rejected_trip_lines(lines, grid, station_map)
-    return [
-        _file_sink(clean, os.path.join(out_dir, "clean"), os.path.join(checkpoint_dir, "clean"),
-                   f"{name}_clean", trigger),
-        _file_sink(screened, os.path.join(out_dir, "screened"),
-                   os.path.join(checkpoint_dir, "screened"), f"{name}_screened", trigger),
-        _file_sink(rejected, os.path.join(out_dir, "rejected"),
-                   os.path.join(checkpoint_dir, "rejected"), f"{name}_rejected", trigger,
-                   partition_by=None),
-    ]
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        read = trips_plan.read_trip_lines(batch, grid).persist()
+        judged = trips_plan.judge(read, station_map)
+        kept = F.col("reason").isNull()
+        for table, rows, by in (
+                ("clean", read.where(F.col("status").isNull()).select(*trips_plan.TRIP_COLUMNS), ["year", "month"]),
+                ("screened", judged.where(kept).select(*trips_plan.SCREENED_COLUMNS), ["year", "month"]),
+                ("rejected", judged.where(~kept).select("source_file", "line", "reason"), [])):
+            rows.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(out_dir, table, f"batch={batch_id}"))
+        read.unpersist()
+
+    return (lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+            .queryName(name).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def zone_hour_counts(screened: DataFrame) -> DataFrame:
@@ -103,5 +94,5 @@ def read_zone_hour_pickups(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file-sink table (only committed batches are visible)."""
-    return spark.read.parquet(path)
+    """Read a table of :func:`start_trip_ingest`, all batches together."""
+    return spark.read.parquet(path).drop("batch")

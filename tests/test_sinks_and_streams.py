@@ -51,17 +51,17 @@ def test_stream_ingest_with_restart_equals_batch(spark, small_dir):
     out, state = os.path.join(work, "out"), os.path.join(work, "state")
     stream = ingest.trip_line_stream(spark, flat, "*.parquet", max_files_per_trigger=1)
     first = ingest.start_trip_ingest(stream, grid, smap, out, state, trigger={"processingTime": "1 second"})
-    first[0].processAllAvailable()
-    for query in first:
-        query.stop()
+    first.processAllAvailable()
+    first.stop()
     again = ingest.trip_line_stream(spark, flat, "*.parquet", max_files_per_trigger=2)
-    for query in ingest.start_trip_ingest(again, grid, smap, out, state):
-        query.awaitTermination()
+    ingest.start_trip_ingest(again, grid, smap, out, state).awaitTermination()
     batch = trips.screen_trips(lines, grid, smap)
     streamed = spark.read.parquet(os.path.join(out, "screened")).select(*trips.SCREENED_COLUMNS)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     assert rejected.count() == trips.rejected_trip_lines(lines, grid, smap).count()
+    clean = ingest.read_table(spark, os.path.join(out, "clean"))
+    assert set(clean.columns) == set(trips.TRIP_COLUMNS) and clean.count() == trips.clean_trips(lines, grid).count()
 
 
 def test_zone_hour_counts_stream_equals_batch(spark, small_dir):
