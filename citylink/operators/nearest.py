@@ -10,8 +10,8 @@ events (trips, complaints) are huge and have no key. The lookup therefore works
    ``c``. So the sites within ``m + 2r`` of ``c`` (a few dozen) contain the nearest site of every
    point of the tile, ties included. ``m`` comes from a pyramid of one representative site per
    tile and level, so the build is a handful of equi-joins over the sites, never a cross product.
-   Points outside the tiled area (rare garbage coordinates) get the whole site list as candidates:
-   the site table is bounded (a raster has at most ``nx * ny`` cells) and its size is checked.
+   Points outside the tiled area (rare garbage coordinates) get the sites that can be nearest from
+   their side of it: the outline of the sites, about the square root of their number.
 2. Each event computes its tile key, picks up its candidate array through a broadcast equi-join
    (no shuffle of the events) and takes ``array_min`` of ``struct(dist2, ordinal, payload)``:
    least squared distance first, lowest ordinal on ties.
@@ -24,18 +24,23 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylink.operators.lookup import compute_once
-from citylink.sources.tables import task_slots
 
-# Largest site table accepted as a broadcast candidate list for points outside the tiles.
-MAX_SITES = 1_000_000
 # Largest candidate table (total candidate entries) sent to every task by broadcast.
 MAX_BROADCAST_CANDIDATES = 5_000_000
-OUTSIDE = -1
+# Tile keys of the four sides outside the tiles.
+WEST, EAST, SOUTH, NORTH = -1, -2, -3, -4
+# How many tiles around a site are searched for neighbours that shield it from the outside.
+SHIELD_TILES = 4
+# Brute force: sites per block, and distances held at a time.
+PAIRING_SITES, PAIRING_CELLS = 1 << 16, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,7 @@ class TileLattice:
     margin: int
     levels: int
     n_sites: int
+    first_ordinal: int
 
     @property
     def width(self) -> int:
@@ -64,7 +70,8 @@ class TileLattice:
         return self.ny + 2 * self.margin
 
     def tile_key(self, x: Column, y: Column) -> Column:
-        """Tile key of a point: its tile number, ``-1`` outside the tiles, null for no point."""
+        """Tile key of a point: its tile number, a negative number for each side outside the
+        tiles, null for no point."""
         lo_x = self.x0 - self.margin * self.size
         lo_y = self.y0 - self.margin * self.size
         hi_x = lo_x + self.width * self.size
@@ -76,18 +83,18 @@ class TileLattice:
         row = F.least(F.greatest(row, F.lit(0)), F.lit(self.height - 1))
         key = row * F.lit(self.width) + col
         return (F.when(x.isNull() | y.isNull(), F.lit(None).cast("long"))
-                .when(inside, key).otherwise(F.lit(OUTSIDE).cast("long")))
+                .when(inside, key)
+                .otherwise(F.when(x < F.lit(lo_x), WEST).when(x >= F.lit(hi_x), EAST)
+                           .when(y < F.lit(lo_y), SOUTH).otherwise(NORTH).cast("long")))
 
 
 def plan_lattice(sites: DataFrame, x: str = "lon", y: str = "lat", sites_per_tile: float = 1.0,
                  margin_fraction: float = 0.25) -> TileLattice:
     """Choose tiles holding about ``sites_per_tile`` sites each, from one aggregate of the sites."""
-    row = sites.agg(F.min(x), F.max(x), F.min(y), F.max(y), F.count(F.lit(1))).first()
-    x0, x1, y0, y1, n = row
+    row = sites.agg(F.min(x), F.max(x), F.min(y), F.max(y), F.count(F.lit(1)), F.min("ordinal")).first()
+    x0, x1, y0, y1, n, first = row
     if not n:
         raise ValueError("the site table is empty")
-    if n > MAX_SITES:
-        raise ValueError(f"site table has {n} rows, above the supported {MAX_SITES}")
     w, h = float(x1 - x0), float(y1 - y0)
     if w > 0 and h > 0:
         size = math.sqrt(w * h * sites_per_tile / n)
@@ -97,7 +104,7 @@ def plan_lattice(sites: DataFrame, x: str = "lon", y: str = "lat", sites_per_til
     ny = int(math.floor(h / size)) + 1
     margin = int(math.ceil(max(nx, ny) * margin_fraction))
     levels = max(1, int(math.ceil(math.log2(max(nx, ny) + margin + 1))) + 1)
-    return TileLattice(float(x0), float(y0), size, nx, ny, margin, levels, int(n))
+    return TileLattice(float(x0), float(y0), size, nx, ny, margin, levels, int(n), int(first))
 
 
 def _site_tiles(sites: DataFrame, lat: TileLattice, x: str, y: str) -> DataFrame:
@@ -114,8 +121,7 @@ def build_tile_candidates(sites: DataFrame, lattice: TileLattice, x: str = "lon"
     """Candidate sites per tile: ``(tile long, cands array<struct<x, y, ordinal, payload>>)``.
 
     ``sites`` must have columns ``x``, ``y``, ``ordinal`` (unique, the tie-break) and
-    ``payload`` (returned with the nearest site). Includes one row with ``tile = -1`` whose
-    candidates are all sites, for points outside the tiles.
+    ``payload`` (returned with the nearest site). Includes a row for each side outside the tiles.
     """
     spark = sites.sparkSession
     lat = lattice
@@ -184,7 +190,40 @@ def build_tile_candidates(sites: DataFrame, lattice: TileLattice, x: str = "lon"
                     lambda c: F.struct(c["x"].alias("x"), c["y"].alias("y"),
                                        c["ordinal"].alias("ordinal"),
                                        c["payload"].alias("payload"))).alias("cands"))
-    return inner.unionByName(all_sites_list(sites, x, y))
+    return inner.unionByName(outline_candidates(st, lat))
+
+
+def outline_candidates(st: DataFrame, lat: TileLattice) -> DataFrame:
+    """Candidate sites for points beyond each side of the tiles.
+
+    Let ``t`` be a neighbour of site ``s`` and ``p`` a point, both seen from ``s`` within the same
+    eighth of a turn. If ``|t - s| < sqrt(2) |p - s|``, then ``t`` is nearer to ``p``. So a site
+    with a close neighbour in each of the four eighths towards a side is never nearest to a point
+    beyond it. Points so remote that rounding makes all sites equally far get the lowest ordinal,
+    whose site is always kept.
+    """
+    around = F.sequence(F.lit(-SHIELD_TILES), F.lit(SHIELD_TILES))
+    other = st.select(F.col("sx").alias("ox"), F.col("sy").alias("oy"), F.col("stx").alias("otx"), F.col("sty").alias("oty"))
+    probes = (st.withColumn("i", F.explode(around)).withColumn("j", F.explode(around))
+              .withColumn("otx", F.col("stx") + F.col("i")).withColumn("oty", F.col("sty") + F.col("j")))
+    dx, dy = F.col("ox") - F.col("sx"), F.col("oy") - F.col("sy")
+    apart = dx * dx + dy * dy
+    close = (apart > 0) & (apart < F.lit(1.99 * (lat.margin * lat.size) ** 2))
+    eighths = {(east, north, flat): close & (dx >= 0 if east else dx <= 0) & (dy >= 0 if north else dy <= 0)
+               & (F.abs(dx) >= F.abs(dy) if flat else F.abs(dx) <= F.abs(dy)) for east, north, flat in product((0, 1), repeat=3)}
+    name = lambda eighth: "shield_" + "".join(map(str, eighth))
+    seen = (probes.join(other, ["otx", "oty"]).groupBy("sord")
+            .agg(F.first("sx").alias("x"), F.first("sy").alias("y"), F.first("spay").alias("payload"),
+                 *[F.bool_or(cond).alias(name(eighth)) for eighth, cond in eighths.items()]))
+    exposed = []
+    for side, axis, value in ((WEST, 0, 0), (EAST, 0, 1), (SOUTH, 1, 0), (NORTH, 1, 1)):
+        shielded = F.lit(True)
+        for eighth in eighths:
+            if eighth[axis] == value:
+                shielded = shielded & F.col(name(eighth))
+        exposed.append(F.when(~shielded | (F.col("sord") == lat.first_ordinal), F.lit(side).cast("long")))
+    return (seen.withColumn("tile", F.explode(F.array_compact(F.array(*exposed)))).groupBy("tile")
+            .agg(F.collect_list(F.struct("x", "y", F.col("sord").alias("ordinal"), "payload")).alias("cands")))
 
 
 def nearest_from_candidates(cands: Column, x: Column, y: Column) -> Column:
@@ -228,31 +267,41 @@ class NearestSiteIndex:
         return compute_once(joined, **{f"{prefix}_nearest": nearest}).drop("tile", "cands")
 
 
-def all_sites_list(sites: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
-    """One row ``(tile = -1, cands)`` holding every site: the candidate list of the brute force."""
-    return sites.agg(F.collect_list(F.struct(F.col(x).alias("x"), F.col(y).alias("y"),
-                                             F.col("ordinal").alias("ordinal"),
-                                             F.col("payload").alias("payload"))).alias("cands")) \
-        .select(F.lit(OUTSIDE).cast("long").alias("tile"), "cands")
-
-
 def nearest_by_full_pairing(points: DataFrame, sites: DataFrame, x: str, y: str,
                             site_x: str = "lon", site_y: str = "lat") -> DataFrame:
-    """Brute force: measure every point against every site and keep the least distance.
+    """Brute force: measure every position against every site and keep the least distance.
 
-    The oracle of :class:`NearestSiteIndex`: every point gets the whole site list (one broadcast
-    row, its size bounded like the site table) and takes the arg-min over all of it. Returns the
-    points' columns plus ``nearest struct<dist2, ordinal, payload>``; work is points x sites.
+    The check of :class:`NearestSiteIndex`. One row per distinct position: ``x``, ``y`` and
+    ``nearest struct<dist2, ordinal, payload>``. Positions and sites are dealt into blocks, and each
+    block of positions meets each block of sites in a task; work is positions x sites.
     """
-    n = sites.count()
-    if n > MAX_SITES:
-        raise ValueError(f"site table has {n} rows, above the supported {MAX_SITES}")
-    everything = F.broadcast(all_sites_list(sites, site_x, site_y)
-                             .withColumnRenamed("tile", "__all").withColumnRenamed("cands", "__cands"))
-    # Each point costs a pass over every site, so spread the points over all task slots first
-    # (adaptive execution would otherwise pack a small point table into a few tasks).
-    slots = task_slots(points.sparkSession)
-    paired = (points.repartition(slots).withColumn("__all", F.lit(OUTSIDE).cast("long"))
-              .join(everything, "__all"))
-    nearest = nearest_from_candidates(F.col("__cands"), F.col(x), F.col(y))
-    return compute_once(paired, nearest=nearest).drop("__all", "__cands")
+    spark = points.sparkSession
+    site_blocks = math.ceil(max(1, sites.count()) / PAIRING_SITES)
+    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    deal = lambda n, *columns: F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = (points.select(F.col(x).alias("x"), F.col(y).alias("y")).distinct()
+             .withColumn("block", deal(blocks, "x", "y")).withColumn("site_block", every(site_blocks)))
+    known = (sites.select(F.col(site_x).alias("sx"), F.col(site_y).alias("sy"), "ordinal", "payload")
+             .withColumn("site_block", deal(site_blocks, "ordinal")).withColumn("block", every(blocks)))
+    types = dict(known.dtypes)
+    schema = f"x double, y double, dist2 double, ordinal {types['ordinal']}, payload {types['payload']}"
+
+    def measure(mine: pa.Table, theirs: pa.Table) -> pa.Table:
+        theirs = theirs.sort_by("ordinal")  # of equal distances, the first is taken
+        px, py, sx, sy = (t[c].to_numpy() for t, c in ((mine, "x"), (mine, "y"), (theirs, "sx"), (theirs, "sy")))
+        nearest, least = np.zeros(len(px) if len(sx) else 0, "i8"), np.zeros(len(px) if len(sx) else 0)
+        step = max(1, PAIRING_CELLS // max(1, len(sx)))
+        for at in range(0, len(nearest), step):
+            dx, dy = sx - px[at:at + step, None], sy - py[at:at + step, None]
+            dist2 = dx * dx + dy * dy
+            best = dist2.argmin(axis=1)
+            nearest[at:at + step], least[at:at + step] = best, dist2[np.arange(len(best)), best]
+        found = theirs.select(["ordinal", "payload"]).take(pa.array(nearest))
+        return pa.table({"x": px[:len(nearest)], "y": py[:len(nearest)], "dist2": least,
+                         "ordinal": found["ordinal"], "payload": found["payload"]})
+
+    key = ("block", "site_block")
+    return (asked.groupBy(*key).cogroup(known.groupBy(*key)).applyInArrow(measure, schema)
+            .groupBy("x", "y").agg(F.min(F.struct("dist2", "ordinal", "payload")).alias("nearest"))
+            .select(F.col("x").alias(x), F.col("y").alias(y), "nearest"))

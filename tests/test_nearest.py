@@ -45,3 +45,28 @@ def test_nearest_station_ties_and_nulls(spark):
                                 "lon double, lat double")
     got = [r[0] for r in pts.select(nearest_station(F.col("lon"), F.col("lat"))).collect()]
     assert got[0] == "Central Park" and got[2] is None and got[3] is None
+
+
+def test_points_outside_the_tiles_equal_brute_force(spark):
+    rnd = random.Random(3)
+    # A raster with a hole, a cluster of its own and a lone site: outlines of every kind.
+    spots = {(i * 0.01, j * 0.012) for i in range(40) for j in range(30) if not (10 < i < 25 and 8 < j < 20)}
+    spots |= {(0.9 + rnd.random() / 50, 0.6 + rnd.random() / 50) for _ in range(60)} | {(-0.3, 0.5)}
+    sites = spark.createDataFrame([(a, b, i + 1, i % 7) for i, (a, b) in enumerate(sorted(spots))],
+                                  "lon double, lat double, ordinal long, payload int")
+    spread = [10 ** rnd.uniform(-1, 6) for _ in range(3000)]
+    pts = spark.createDataFrame([(0.3 + r * rnd.uniform(-1, 1), 0.3 + r * rnd.uniform(-1, 1)) for r in spread]
+                                + [(1e300, 0.0), (0.0, -1e18)], "x double, y double")
+    index = NearestSiteIndex(sites)
+    fast = index.locate(pts, "x", "y", "p").select("x", "y", "p_nearest.*")
+    slow = nearest_by_full_pairing(pts, sites, "x", "y").select("x", "y", "nearest.*")
+    assert sorted(fast.collect()) == sorted(slow.collect())
+    outline = index.candidates.where("tile < 0").selectExpr("max(size(cands))").first()[0]
+    assert outline < len(spots) / 2
+
+
+def test_full_pairing_without_points_or_sites(spark):
+    sites = spark.createDataFrame([(1.0, 2.0, 1, 5)], "lon double, lat double, ordinal long, payload int")
+    pts = spark.createDataFrame([(0.0, 0.0)], "x double, y double")
+    assert nearest_by_full_pairing(pts.limit(0), sites, "x", "y").count() == 0
+    assert nearest_by_full_pairing(pts, sites.limit(0), "x", "y").count() == 0
