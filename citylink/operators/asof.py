@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylink.functions.timekeys import floor_hour
-from citylink.operators.lookup import checked_broadcast
+from citylink.operators.lookup import fits_broadcast
 
 
 def asof_join(events: DataFrame, readings: DataFrame, key: str, event_time: str,
@@ -35,8 +35,9 @@ def asof_join(events: DataFrame, readings: DataFrame, key: str, event_time: str,
     buckets = F.sequence(floor_hour(F.col(reading_time)), floor_hour(end),
                          F.expr("INTERVAL 1 HOUR"))
     spans = spans.withColumn("__bucket", F.explode(buckets))
-    if readings_small:
-        spans = checked_broadcast(spans)
+    # The readings are counted, not their spans, which take a window to work out.
+    if readings_small and fits_broadcast(readings, copies=tolerance_seconds // 3600 + 2):
+        spans = F.broadcast(spans)
     ev = events.withColumn("__bucket", floor_hour(F.col(event_time)))
     cond = ((ev["__bucket"] == spans["__bucket"]) & (ev[key] == spans[key])
             & (spans[reading_time] <= ev[event_time])

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 # A lookup larger than this is joined by shuffle instead of being broadcast.
 MAX_BROADCAST_ROWS = 2_000_000
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger tables are left to a shuffle join.
+
+def fits_broadcast(df: DataFrame, copies: int = 1, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df``, each row taken up to ``copies`` times, is small enough to send to every task.
 
     The count is taken on every call, as tables may have grown since the last.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return df.count() * copies <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; larger tables are left to a shuffle join."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows=max_rows) else df
 
 
 def first_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
