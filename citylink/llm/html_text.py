@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from citylink.llm.common import map_texts
 
 #: Tags that never hold shown text, ones that start a new block, and ones without an end tag.
-HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas select textarea button audio video map".split())
-RAW = frozenset("script style textarea title noscript iframe".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rb rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+HIDDEN = frozenset("script style noscript template head title svg iframe object canvas select textarea button audio video map".split())
+RAW = frozenset("script style textarea title noscript iframe annotation annotation-xml".split())
+INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rb rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot
+    mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Regions by tag, and words in class names, ids and roles, that speak for content or against it.
 CONTENT_TAGS = frozenset("article main".split())
@@ -32,10 +34,12 @@ BOILERPLATE_WORDS = frozenset("""ad ads advert advertisement advertising adverto
     comment comments commentlist respond reply replies disqus discussion share sharing social related recommended recommendations
     toolbar copyright legal disclaimer tags skip""".split())
 CONTENT_WORDS = frozenset("article main content body entry post story text page".split())
+#: In a name such as "has-comments" or "page-with-sidebar", what follows these words tells of other parts of the page.
+LAYOUT_WORDS = frozenset("has with no without".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDING = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -50,6 +54,10 @@ class Node:
     #: Above zero for content, below for boilerplate; taken from the nearest element that says either.
     stance: float = 0.0
     article: bool = False
+    #: Condemned only by class names of several words, which may tell of the page's layout instead.
+    doubtful: bool = False
+    #: Says that it is content, below a doubtful element.
+    claims: bool = False
 
 
 @dataclass
@@ -61,23 +69,46 @@ class Block:
     linked: int
 
 
-def _open(tag: str, attributes: str, parent: Node) -> Node:
-    node = Node(tag, parent, parent.depth + 1, parent.hidden or tag in HIDDEN, parent.stance, parent.article)
-    if attributes and not node.hidden and _HIDING.search(attributes):
+def _names(attributes: dict[str, str]) -> list[list[str]]:
+    """Words of each class name, id and role of an element, without those about other parts of the page."""
+    names = []
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+        words = [w.lower() for w in _WORD.findall(name)]
+        names.append(words[:next((i for i, w in enumerate(words) if w in LAYOUT_WORDS), len(words))])
+    return names
+
+
+def _open(tag: str, markup: str, parent: Node) -> Node:
+    node = Node(tag, parent, parent.depth + 1, parent.hidden or tag in HIDDEN, parent.stance, parent.article, parent.doubtful, parent.claims)
+    attributes: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(markup) if markup else ():
+        attributes.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    if "hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true" or _UNSHOWN.search(attributes.get("style", "")):
         node.hidden = True
-    if tag in CONTENT_TAGS:
+    names = _names(attributes) if attributes and tag not in ("html", "body") else []
+    words = {w for name in names for w in name}
+    if tag == "main":
+        node.article, node.stance, node.doubtful, node.claims = True, 4.0, False, False
+        return node
+    if tag == "article":
         # An article among the comments or in a sidebar is no main text.
-        node.article, node.stance = True, parent.stance if parent.stance < 0 else 4.0
+        node.article, node.stance = True, parent.stance if parent.stance < 0 or parent.claims else 4.0
     elif tag in BOILERPLATE_TAGS or (tag == "header" and not parent.article):
-        node.stance = -8.0
-    if attributes and tag not in ("html", "body") and "=" in attributes:
-        words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-        if node.article or "entry" in words:
-            words.discard("header")  # an article's own head holds its title
-        if words & BOILERPLATE_WORDS and not (tag in CONTENT_TAGS or {"article", "main"} & words and parent.stance >= 0):
-            node.stance = -8.0
-        elif words & CONTENT_WORDS and parent.stance >= 0:
-            node.stance = max(node.stance, 3.0)
+        node.stance, node.doubtful, node.claims = -8.0, False, False
+    if node.article or "entry" in words:
+        words.discard("header")  # an article's own head holds its title
+    against = words & BOILERPLATE_WORDS
+    firm = any(name and against.issuperset(name) for name in names)
+    plain = any(len(name) == 1 and name[0] in CONTENT_WORDS for name in names)
+    content = (tag == "article" or bool(words & CONTENT_WORDS)) and not firm and (plain or not against)
+    if against and not (tag == "article" or {"article", "main"} & words and parent.stance >= 0):
+        node.doubtful = not firm and (node.stance >= 0 or node.doubtful)
+        node.stance, node.claims = -8.0, node.doubtful and content
+    elif node.doubtful and content and not node.claims:
+        node.claims = True
+        node.stance = 0.0 if tag == "article" else node.stance
+    elif words & CONTENT_WORDS and parent.stance >= 0 and not node.claims:
+        node.stance = max(node.stance, 3.0)
     return node
 
 
@@ -122,11 +153,11 @@ def blocks_of(page: str) -> list[Block]:
                 above = above.parent
             if above is not None and (name not in INLINE or above is node):
                 node = above.parent
-        elif name in VOID or tag[3].endswith("/") and name not in RAW:
+        elif name in VOID or tag[3].endswith("/") and (name not in RAW or name in INLINE):
             continue
         elif name in RAW:
             over = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = over.end() if over else end
+            at = over.end() if over else at if name in INLINE else end
         elif name in INLINE:
             links += name == "a"
         else:
@@ -137,6 +168,19 @@ def blocks_of(page: str) -> list[Block]:
     return found
 
 
+def settle(blocks: list[Block]) -> None:
+    """Believe parts that claim to be content below a doubtful name, if they are most of the page.
+
+    A page with an article elsewhere has its main text there.
+    """
+    claimed = [b for b in blocks if b.node.claims]
+    others = [b for b in blocks if not b.node.claims and b.node.stance >= 0]
+    if (sum(len(b.text) for b in claimed) > sum(len(b.text) for b in others)
+            and not any(b.node.article and b.node.stance > 0 for b in others)):
+        for block in claimed:
+            block.node.stance = 4.0
+
+
 def leaning(block: Block, elsewhere: bool) -> float:
     """How much a block looks like content (above zero) or boilerplate (below).
 
@@ -227,6 +271,7 @@ def _source_side(room: list[dict[int, float]], source: int, sink: int) -> list[b
 def main_text(page: str) -> str:
     """Text of a page's content blocks, joined by spaces; empty if there are none."""
     blocks = blocks_of(page)
+    settle(blocks)
     return " ".join(b.text for b, keep in zip(blocks, label(blocks)) if keep) if blocks else ""
 
 

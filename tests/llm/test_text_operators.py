@@ -192,6 +192,23 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("<nav>Home") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main><p>{}</p></main><aside>Links</aside></div>',
+    '<div class="layout has-comments"><article><p>{}</p></article></div>',
+    '<div class="site sticky-header"><article><p>{}</p></article><div class="comments"><article><p>Nice!</p></article></div></div>',
+    '<div class="site sticky-header"><div class="post-content"><p>{}</p></div></div><div class="cookie-notice"><div class="content">Cookies</div></div>',
+    '<article><p>{}</p></article><div class="related-posts"><article><p>Another text</p></article></div>',
+    '<p title="the hidden lake">{}</p><p hidden>Unseen</p><p style="display: none">Unseen</p>'])
+def test_names_of_wrappers_and_attribute_values_hide_no_main_text(page):
+    text = "The river rose in the night and the mill stood still."
+    assert html_text.main_text(page.format(text)) == text
+
+
+def test_formulas_are_text():
+    page = "<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be.</p>"
+    assert html_text.main_text(page) == "Let x=2 be."
+
+
 def test_minimum_cut_equals_brute_force():
     draw = random.Random(4)
     for _ in range(100):
