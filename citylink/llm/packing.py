@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylink.llm.bpe import SPLIT, MergeRules
+from citylink.llm.bpe import SPLIT, Encoder, MergeRules
 
 CAPACITY = 2048
 END_OF_TEXT = 1
@@ -46,6 +46,26 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens=rules.special)
 
 
+@lru_cache(maxsize=2)
+def load_patient_encoder(path: str) -> Encoder:
+    """A streaming encoder that remembers the stretches it met, as endless runs repeat the same few."""
+    encoder = Encoder(MergeRules(path))
+    encoder._tokens = lru_cache(maxsize=1 << 12)(encoder._tokens)
+    return encoder
+
+
+def encode(text: str, path: str) -> np.ndarray:
+    """Token ids of a text as little-endian unsigned 32-bit integers.
+
+    The compiled tokenizer refuses texts with a million white-space characters in a row; the
+    streaming encoder, slower but without limits, gives the same ids.
+    """
+    try:
+        return np.array(load_tokenizer(path).encode(text, allowed_special="all"), "<u4")
+    except ValueError:
+        return load_patient_encoder(path).encode(text)
+
+
 def cost(length):
     """Estimated cost of a piece of ``length`` tokens."""
     return TOKEN_COST * length + PAIR_COST * length * length
@@ -96,7 +116,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id
     end = END_OF_TEXT.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer).encode
         sequence = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
 
@@ -116,9 +135,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id
 
         for batch in batches:
             for key, text in zip(batch.column(0), batch.column(1)):
-                found = encode(text.as_py() or "", allowed_special="all")
+                found = encode(text.as_py() or "", tokenizer)
                 ids.append(key.as_py())
-                tokens.append(np.array(found, "<u4").tobytes() + end)
+                tokens.append(found.tobytes() + end)
                 held += len(found) + 1
                 if held >= BLOCK_TOKENS:
                     yield pack()

@@ -75,6 +75,12 @@ def test_packing_keeps_every_token_once(spark, path, reference):
     assert all(n == packing.CAPACITY or n & (n - 1) == 0 for n in sequences.values())
 
 
+def test_packing_takes_endless_white_space(spark, path, reference):
+    text = "start" + " " * 1_500_000 + "end<|endoftext|>\n"
+    rows = packing.pack_documents(frame(spark, [text, "a"]), path, with_tokens=True).where("doc_id = 0").orderBy("start").collect()
+    assert [t for r in rows for t in r.tokens] == reference.encode(text, add_special_tokens=False).ids + [packing.END_OF_TEXT]
+
+
 def test_packing_spreads_attention_cost():
     pieces = packing.assign([1500, 1500, 20, 20, 500, 500, 28, 28])
     share = {}
