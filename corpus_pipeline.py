@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylink.llm import bpe, language, line_dedup, packing, quality, simhash
-from citylink.llm.common import read
+from citylink.llm.common import read, stored
 from citylink.llm.queries import DECISION, labelled_sample
 from citylink.session import scratch_path
 
@@ -36,9 +36,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, any if none has an id.
+
+    Ids may repeat or be missing, so rows are told apart by a number that is stored with them.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(rows, id_col="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    kept = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

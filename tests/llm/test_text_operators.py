@@ -9,6 +9,7 @@ import pytest
 import tokenizers
 import xxhash
 
+import corpus_pipeline
 from citylink.llm import bpe, html_text, language, line_dedup, packing, quality, simhash, spot_signatures, toxicity, vector_search
 
 ODD = [None, "", " ", "\n\n", "a", "word " * 3000, "x" * 5000, "The cat sat on the mat.\nThe dog saw it.", "Ünï 漢字 🙂 ²", "<|endoftext|> 12's  end "]
@@ -145,6 +146,15 @@ def test_simhash_groups(spark, monkeypatch):
     assert {rows[i].component_id for i in range(4)} == {0}  # texts without words
 
 
+def test_one_row_of_near_duplicates_stays(spark):
+    rows = [(7, "one two three"), (7, "one two three"), (5, "ONE two three"), (None, "one two three"),
+            (None, "a text without an id"), (None, "another that stands alone"), (9, "twice the same"), (9, "twice the same")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "a text without an id"), (0, "another that stands alone"), (5, "ONE two three"), (9, "twice the same")]
+
+
 def test_simhash_links_equal_brute_force(spark):
     draw = random.Random(2)
     prints = {draw.getrandbits(64) for _ in range(60)}
