@@ -12,6 +12,7 @@ Terms, weights and exceptions are learned from labelled documents.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -35,17 +36,28 @@ DIGITS = ("01345789@", "oieastbga")
 LOOKALIKES = ("авеіјкмнорѕстухԁӏαβεικνορτυχω", "abeijkmhopsctyxdlabeiknoptuxw")
 
 
-def _folding() -> dict[int, str]:
-    table = {c: chr(c) if chr(c).isalpha() else " " for c in range(0x180)}
-    return table | str.maketrans(*DIGITS) | str.maketrans(*LOOKALIKES)
+class _Folding(dict):
+    """What each character becomes, worked out when it is first met.
+
+    Letters stay, with the marks that some scripts write vowels with. Characters without a width and
+    accents that form no letter of their own vanish, so that they don't split a word.
+    """
+
+    def __missing__(self, code: int) -> str:
+        letter, kind = chr(code), unicodedata.category(chr(code))
+        if kind == "Cf" or 0x300 <= code < 0x370 and kind == "Mn" or 0xFE00 <= code < 0xFE10:
+            self[code] = ""
+        else:
+            self[code] = letter if letter.isalpha() or kind in ("Mn", "Mc") else " "
+        return self[code]
 
 
-FOLDING = _folding()
+FOLDING = _Folding(str.maketrans(*DIGITS) | str.maketrans(*LOOKALIKES))
 
 
 def fold(text: str) -> str:
     """Folded text, framed by spaces."""
-    return f" {text.lower().translate(FOLDING)} "
+    return f" {unicodedata.normalize("NFC", text.lower()).translate(FOLDING)} "
 
 
 @dataclass

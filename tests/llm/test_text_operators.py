@@ -197,6 +197,14 @@ def test_toxicity_learns_terms_and_exceptions(spark):
     assert toxicity.learn_lexicon(labelled.limit(0)).weights == {}
 
 
+# The insult is made up for the test.
+@pytest.mark.parametrize("text", ["\u201czonk\u201d", "you\u2014zonk\u2026", "zo\u200bnk", "zo\u0336nk\u2019"])
+def test_punctuation_beside_a_term_hides_nothing(text):
+    automaton = toxicity.Lexicon({" zonk ": 3.0}).automaton()
+    assert toxicity.strength(automaton, toxicity.fold(text)) > 0
+    assert toxicity.fold("cafe\u0301 \u0939\u093f\u0928\u094d\u0926\u0940") == " caf\u00e9 \u0939\u093f\u0928\u094d\u0926\u0940 "
+
+
 def test_main_text():
     page = """<html><body><div id="cookie-notice">We use cookies all the time, for everything.</div><header><a href=/>Site</a> The best</header>
         <div class="sidebar"><p>Long text in the sidebar that could look like an article, really.</p></div>
