@@ -23,12 +23,27 @@ from pyspark.sql import functions as F
 from citylink.llm.common import stored
 
 MIN_WORDS = 50
+#: White space within a line besides the space character, which most lines have alone.
+RARE_BLANKS = "".join(map(chr, [9, 11, 12, 13, *range(28, 32), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _stripped(line: Column) -> Column:
+    """A line without white space of any kind at its ends."""
+    plain = F.trim(line)
+    odd = F.lit(RARE_BLANKS)
+    ends = (F.instr(odd, F.substring(plain, 1, 1)) > 0) | (F.instr(odd, F.substring(plain, -1, 1)) > 0)
+    return F.when(ends, F.trim(plain, F.lit(RARE_BLANKS + " "))).otherwise(plain)
+
+
+def _evenly_spaced(line: Column) -> Column:
+    """A line with one space for each run of white space."""
+    return F.when(line.rlike(f"  |[{RARE_BLANKS}]"), F.regexp_replace(line, f"[ {RARE_BLANKS}]+", " ")).otherwise(line)
+
+
 def _lines_needed(lines: str, min_words: int) -> str:
     """SQL: for every line, how many from there on hold ``min_words`` words; 0 if all don't.
 
@@ -48,12 +63,13 @@ def passages(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> Dat
 
     ``first`` and ``last`` are line numbers, ``passage`` is a hash of the window's lines,
     ``fingerprint`` its smallest line hash, and ``place`` tells occurrences of that line apart.
-    Lines are compared without leading and trailing blanks; blank lines don't count.
+    Lines are compared without leading and trailing white space; blank lines don't count.
     """
-    words = "length(line) - length(replace(line, ' ', '')) + 1"
-    lines = (docs.select(F.col(id_col).alias("doc_id"), F.transform(_lines(F.col(text_col)), lambda line: F.trim(line)).alias("all"))
-             .select("doc_id", F.expr(f"filter(transform(all, (line, at) -> named_struct('hash', xxhash64(line), 'words', "
-                                      f"if(line = '', 0, {words}), 'at', at)), l -> l.words > 0)").alias("lines"))
+    words = "length(line.spaced) - length(replace(line.spaced, ' ', '')) + 1"
+    lines = (docs.select(F.col(id_col).alias("doc_id"), F.transform(_lines(F.col(text_col)), _stripped).alias("all"))
+             .select("doc_id", F.transform("all", lambda line: F.struct(line.alias("text"), _evenly_spaced(line).alias("spaced"))).alias("all"))
+             .select("doc_id", F.expr(f"filter(transform(all, (line, at) -> named_struct('hash', xxhash64(line.text), 'words', "
+                                      f"if(line.text = '', 0, {words}), 'at', at)), l -> l.words > 0)").alias("lines"))
              .where("size(lines) > 0"))
     windows = (lines.withColumn("back", F.reverse("lines"))
                .withColumn("ahead", F.expr(_lines_needed("lines", min_words)))

@@ -265,6 +265,15 @@ def test_line_runs_are_cut_where_they_repeat(spark):
     assert rows[0].found == "y"
 
 
+def test_line_runs_repeat_whatever_their_white_space(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
+    tabs, wide = ("\t".join(f"t{i}" for i in range(60)), "\xa0".join(f"w{i}" for i in range(60)))
+    few = "   ".join(f"f{i}" for i in range(20))
+    texts = [f"{a}\n{b}", f"x\r\n{a}\r\n\t{b}\xa0\r\ny", tabs, f"x\n{tabs}", wide, f"x\n{wide}", few, f"x\n{few}"]
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_runs(frame(spark, texts)).collect()}
+    assert [rows[i].text for i in range(8)] == [texts[0], "x\r\ny", tabs, "x", wide, "x", few, texts[7]]
+
+
 def test_vector_search_equals_brute_force(spark):
     make = np.random.default_rng(7)
     vectors = make.normal(size=(400, 8)).round(1)
