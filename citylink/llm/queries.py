@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylink.llm import bpe, html_text, language, line_dedup, packing, quality, simhash, spot_signatures, toxicity, vector_search
+from citylink.llm import bpe, exact_dedup, html_text, language, line_dedup, packing, quality, simhash, spot_signatures, toxicity, vector_search
 from citylink.llm.common import fold_of, hashed_share, read
 
 #: Scores from here on count as a prediction of label 1.
@@ -90,3 +90,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and an edited copy, and how alike they are."""
     return spot_signatures.fingerprint_edits(read(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat the text of an earlier one, white space aside."""
+    return exact_dedup.find_duplicates(read(spark, data_dir, "documents"))
