@@ -16,7 +16,6 @@ side of a screening task at most as many, however large a batch or snapshot is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,7 +29,7 @@ from citylink.llm.common import stored
 
 #: A filter, and a screening task, takes about this many digests.
 BUCKET_KEYS = 1 << 16
-BATCHES = 4
+BATCHES = 3
 
 
 def evenly_spaced(text: Column) -> Column:
@@ -86,17 +85,24 @@ def screen(fresh: DataFrame, rows: int, snapshot: Snapshot) -> DataFrame:
             .applyInArrow(probe, "digest string, key long"))
 
 
-def same_bytes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those ``pairs`` of a new and a stored text whose bytes are equal.
+def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those ``pairs`` of a new and a stored text whose bytes are equal: ``(batch, digest)``.
 
-    ``pairs`` holds ``digest``, ``new_id`` and ``old`` (struct with ``id``); ``texts`` holds ``id``, ``digest`` and
-    ``text``. Of rows that share an id and a digest, any one is taken.
+    ``pairs`` holds ``batch``, ``digest``, ``new_id`` and ``old_id``; ``docs`` holds ``id`` and ``text``. Texts are looked
+    up by id, so only those of the pairs are evened out, digested and compared. Rows without an id are looked up
+    by digest.
     """
-    side = lambda name, key: (
-        texts.join(pairs.select("digest", F.expr(key).alias("wanted")), "digest").where(F.col("id").eqNullSafe(F.col("wanted")))
-        .groupBy("digest").agg(F.max("text").alias(name)))
-    equal = side("new_text", "new_id").join(side("old_text", "old.id"), "digest").where("new_text = old_text")
-    return pairs.join(equal.select("digest"), "digest", "left_semi")
+    wanted = (pairs.select("digest", F.explode(F.array(F.struct("batch", F.col("new_id").alias("id")),
+                                                       F.struct(F.lit(-1).alias("batch"), F.col("old_id").alias("id")))).alias("side"))
+              .select("digest", "side.batch", F.col("side.id").alias("wanted"), F.when(F.col("side.id").isNull(), F.col("digest")).alias("unnamed")).distinct())
+    even = evenly_spaced(F.col("text"))
+    rows = docs.withColumn("by_digest", F.when(F.col("id").isNull(), F.sha2(even, 256)))
+    met = (rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted")) & F.col("by_digest").eqNullSafe(F.col("unnamed")))
+           .select("batch", "digest", even.alias("text")).where(F.sha2("text", 256) == F.col("digest")))
+    texts = (met.groupBy("digest", "batch").agg(F.max("text").alias("text"))
+             .groupBy("digest").agg(F.collect_list(F.struct("batch", "text")).alias("texts")))  # one for each batch
+    equal = F.expr("filter(texts, new -> new.batch >= 0 and exists(texts, old -> old.batch < 0 and old.text = new.text))")
+    return texts.select("digest", F.explode(equal).alias("new")).select("new.batch", "digest")
 
 
 def find_duplicates(docs: DataFrame, batches: int = BATCHES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,9 +113,8 @@ def find_duplicates(docs: DataFrame, batches: int = BATCHES, id_col: str = "doc_
     kept. ``text_sha256`` is the digest of the text with its white space evened out. Null and empty
     texts are equal. Other columns play no part.
     """
-    text = docs.select(F.col(id_col).alias("id"), evenly_spaced(F.col(text_col)).alias("text"))
-    digested = text.select("id", F.sha2("text", 256).alias("digest"), "text")
-    rows = stored(digested.select("id", "digest", F.monotonically_increasing_id().alias("row")), "digests")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = stored(texts.select("id", F.sha2(evenly_spaced(F.col("text")), 256).alias("digest"), F.monotonically_increasing_id().alias("row")), "digests")
     edges = rows.agg(F.percentile_approx("id", [i / batches for i in range(1, batches)] or [0.5])).first()[0] or []
     edges = sorted(set(edges)) if batches > 1 else []
     batch = reduce(lambda n, edge: n + F.when(F.col("id") <= edge, 0).otherwise(1), edges, F.lit(0))
@@ -118,21 +123,25 @@ def find_duplicates(docs: DataFrame, batches: int = BATCHES, id_col: str = "doc_
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
     groups = stored(rows.groupBy("batch", "digest").agg(first, F.count(F.lit(1)).alias("n"))
                     .select("batch", "digest", _key(F.col("digest")).alias("key"), "first.id", "first.row", "n"), "groups")
-    snapshots: list[Snapshot] = []
-    known = []
     sizes = dict(groups.groupBy("batch").count().collect())
+    snapshots: list[Snapshot] = []
+    candidates = []
     for at in sorted(sizes):
-        fresh = groups.where(F.col("batch") == at).drop("batch")
+        fresh = groups.where(F.col("batch") == at)
         if snapshots:
-            found = stored(_stored_before(fresh, sizes[at], snapshots, digested), "found-before")
-            known.append(found.select(F.lit(at).alias("batch"), "digest", "old"))
-            fresh = fresh.join(found, "digest", "left_anti")
+            met = reduce(DataFrame.union, (screen(fresh, sizes[at], s).join(s.texts, ["digest", "key"]) for s in snapshots))
+            met = stored(met.select("digest", F.col("id").alias("old_id"), F.col("row").alias("old_row")), "candidates")
+            candidates.append(fresh.join(met, "digest").select("batch", "digest", F.col("id").alias("new_id"), "old_id", "old_row"))
+            fresh = fresh.join(met, "digest", "left_anti")
         if at != max(sizes):
             snapshots.append(take_snapshot(fresh.select("digest", "key", "id", "row")))
 
     own = F.struct("id", "row")
-    if known:
-        groups = groups.join(reduce(DataFrame.union, known), ["batch", "digest"], "left").withColumn("keep", F.coalesce("old", own))
+    if candidates:
+        pairs = stored(reduce(DataFrame.union, candidates), "candidates")
+        equal = stored(same_bytes(pairs, texts), "equal")
+        old = pairs.join(equal, ["batch", "digest"]).select("batch", "digest", F.struct(F.col("old_id").alias("id"), F.col("old_row").alias("row")).alias("old"))
+        groups = groups.join(old, ["batch", "digest"], "left").withColumn("keep", F.coalesce("old", own))
     else:
         groups = groups.withColumn("keep", own)
     groups = stored(groups.select("batch", "digest", "keep", "n"), "kept")
@@ -142,10 +151,3 @@ def find_duplicates(docs: DataFrame, batches: int = BATCHES, id_col: str = "doc_
             .select(F.col("id").alias("doc_id"), F.col("keep.id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("keep.row")).alias("kept"), F.col("digest").alias("text_sha256")))
 
-
-def _stored_before(fresh: DataFrame, rows: int, snapshots: Sequence[Snapshot], texts: DataFrame) -> DataFrame:
-    """Texts of a batch that a snapshot holds: ``(digest, old)`` with the id and row that came first."""
-    met = reduce(DataFrame.union, (
-        screen(fresh, rows, s).join(s.texts.select("digest", F.struct("id", "row").alias("old")), "digest") for s in snapshots))
-    pairs = stored(met.join(fresh.select("digest", F.col("id").alias("new_id")), "digest").select("digest", "new_id", "old"), "candidates")
-    return same_bytes(pairs, texts).select("digest", "old")

@@ -48,10 +48,11 @@ def test_one_row_of_repeated_and_missing_ids_stays(spark):
 
 def test_equal_digests_with_other_bytes_stay_apart(spark):
     """The digest is made up: two texts that share one, as no real pair does."""
-    texts = spark.createDataFrame([(1, "d", "old"), (2, "d", "new"), (3, "e", "same"), (4, "e", "same")], "id long, digest string, text string")
-    pairs = spark.sql("select 'd' digest, 2L new_id, named_struct('id', 1L, 'row', 0L) old "
-                      "union all select 'e', 4L, named_struct('id', 3L, 'row', 2L)")
-    assert [r.digest for r in exact_dedup.same_bytes(pairs, texts).collect()] == ["e"]
+    same = sha256(b"same").hexdigest()
+    docs = spark.createDataFrame([(1, "old"), (2, "new"), (3, "same"), (4, "same"), (None, "same"), (None, "x")], "id long, text string")
+    pairs = spark.createDataFrame([(1, sha256(b"new").hexdigest(), 2, 1), (1, same, 4, 3), (2, same, None, 3)],
+                                  "batch int, digest string, new_id long, old_id long")
+    assert sorted(map(tuple, exact_dedup.same_bytes(pairs, docs).collect())) == [(1, same), (2, same)]
 
 
 def test_no_documents(spark):
