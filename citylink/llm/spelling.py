@@ -5,11 +5,11 @@ three cells around its diagonal can stay within one edit. Rows for the letters t
 the one before it are kept, and once all cells of a row exceed one edit, every word that begins the same
 way is skipped.
 
-To scan in parallel, the vocabulary is dealt into many short lists. An edit changes the front or the
-back half of a word, so two near words share the other half: lists hold words with a common front
-half or, spelled backwards, with a common back half. If a list would get too long, its words are
-listed instead by what remains when any one letter is left out. Near words share such a rest too, and no
-rest belongs to more words than there are letters and places for them.
+To scan in parallel, the vocabulary is dealt into many short lists. An edit changes only one third of a
+word, so two near words share the other two: each list holds words with two thirds in common, spelled
+backwards where it is the last two. If a list would get too long, its words are listed instead by what
+remains when any one letter is left out. Near words share such a rest too, and no rest belongs to more
+words than there are letters and places for them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +37,6 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Texts are read in pieces of about this many characters.
 PIECE = 1 << 20
 _GAP = re.compile(f"[^{LETTERS}]")
-_FAR = 9
 _LAST = chr(0x10FFFF)
 
 
@@ -72,34 +71,45 @@ def vocabulary(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int =
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
+def _next_row(row: tuple[int, int, int], matches: tuple[bool, bool, bool]) -> tuple[int, int, int]:
+    """The next row of the edit matrix around its diagonal, given which letters match there; 2 stands for more edits than one."""
+    before, same, after = row
+    fewer = min(before + (not matches[0]), same + 1, 2)
+    equal = min(same + (not matches[1]), after + 1, fewer + 1, 2)
+    return fewer, equal, min(after + (not matches[2]), equal + 1, 2)
+
+
+ROWS = list(product(range(3), repeat=3))
+#: Number of the next row, by eight times the number of a row plus the matches as three bits.
+STEPS = [ROWS.index(_next_row(row, matches)) for row in ROWS for matches in product((False, True), repeat=3)]
+FIRST, SPENT = ROWS.index((2, 0, 1)), ROWS.index((2, 2, 2))
+
+
 def one_edit_apart(words: Sequence[str]) -> Iterator[tuple[int, int]]:
     """Places of all pairs in a sorted list of distinct words that differ by one edit."""
+    last = len(words)
     for i, word in enumerate(words):
-        size = len(word)
+        size, framed = len(word), f"\0{word}\0\0\0"
         # Row d: edits between d letters of the other word and d - 1, d and d + 1 letters of this one.
-        rows = [(_FAR, 0, 1)]
+        rows = [FIRST]
         j = i + 1
-        while j < len(words):
+        while j < last:
             other = words[j]
+            row = rows[-1]
             for d in range(len(rows), len(other) + 1):
-                before, same, after = rows[-1]
                 letter = other[d - 1]
-                fewer = min(before + (word[d - 2] != letter), same + 1) if 2 <= d <= size + 1 else same + 1 if d == 1 else _FAR
-                equal = min(same + (word[d - 1] != letter), after + 1, fewer + 1) if d <= size else _FAR
-                more = min(after + (word[d] != letter), equal + 1) if d < size else _FAR
-                rows.append((fewer, equal, more))
-                if min(fewer, equal, more) > 1:
+                row = STEPS[row * 8 + (letter == framed[d - 1]) * 4 + (letter == framed[d]) * 2 + (letter == framed[d + 1])]
+                if row == SPENT:
                     j = bisect_left(words, other[:d] + _LAST, j + 1)
                     break
+                rows.append(row)
             else:
-                if abs(size - len(other)) <= 1 and rows[-1][size - len(other) + 1] == 1:
+                if abs(size - len(other)) <= 1 and ROWS[row][size - len(other) + 1] == 1:
                     yield i, j
                 j += 1
-            if j < len(words):
-                kept = 0
-                for a, b in zip(other, words[j]):
-                    if a != b:
-                        break
+            if j < last:
+                following, kept, most = words[j], 0, len(rows) - 1
+                while kept < most and kept < len(following) and other[kept] == following[kept]:
                     kept += 1
                 del rows[kept + 1:]
 
@@ -132,10 +142,11 @@ def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     """
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both words of a pair are listed under the length of the shorter one.
-    halves = F.expr("""flatten(transform(array(length(word), length(word) - 1), size -> array(
-        struct(concat(size, '>', substring(word, 1, size div 2)) as list, word as entry),
-        struct(concat(size, '<', right(word, size - size div 2)) as list, reverse(word) as entry))))""")
-    listed = stored(words.select("word", "n", F.explode(halves).alias("l")).select("l.list", "l.entry", "word", "n"), "word-lists")
+    thirds = F.expr("""flatten(transform(array(length(word), length(word) - 1), size -> array(
+        struct(concat(size, '>', left(word, size * 2 div 3)) as list, word as entry),
+        struct(concat(size, '|', left(word, size div 3), '|', right(word, size - size * 2 div 3)) as list, word as entry),
+        struct(concat(size, '<', right(word, size - size div 3)) as list, reverse(word) as entry))))""")
+    listed = stored(words.select("word", "n", F.explode(thirds).alias("l")).select("l.list", "l.entry", "word", "n"), "word-lists")
     sizes = stored(listed.groupBy("list").agg(F.count(F.lit(1)).alias("words")).where("words > 1"), "list-sizes")
     short = listed.join(sizes.where(F.col("words") <= list_words), "list").drop("words")
     rests = F.expr("array_distinct(concat(array(word), transform(sequence(1, length(word)), "
