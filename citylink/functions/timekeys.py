@@ -18,6 +18,15 @@ def floor_hour(ts: Column) -> Column:
     return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
 
 
+def local_time(utc: Column, zone: str) -> Column:
+    """A UTC ``timestamp_ntz`` on the clock of ``zone`` (``America/New_York``), daylight saving included.
+
+    Clocks that go back show an hour twice, so two times may become one; the hour they skip in
+    spring never comes out.
+    """
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock time."""
     return (F.unix_date(ts.cast("date")).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))

@@ -13,6 +13,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylink.session import stored
+
+#: Cells that list polygon edges are so many times wider than high.
+FLATNESS = 8
+#: More listed edges (about 50 bytes each) are joined by shuffle instead of being broadcast.
+MAX_BROADCAST_EDGES = 2_000_000
+
 # State Plane (Lambert conformal conic, two standard parallels) of the zone shapefile, NAD83 on
 # the GRS80 ellipsoid; coordinates in US survey feet.
 LCC_NY_LONG_ISLAND = dict(
@@ -98,37 +105,56 @@ def feature_boxes(features: DataFrame) -> DataFrame:
             .withColumn("by1", F.array_max(F.transform(pts, lambda p: p["y"]))))
 
 
+def edges_by_cell(features: DataFrame, cell: float) -> DataFrame:
+    """Polygon edges listed by the flat cells ``(cx, cy)`` from which a ray towards +x can meet them.
+
+    Cells are ``cell`` wide and ``cell / FLATNESS`` high. An edge is listed at its own heights only,
+    from its feature's left side to its own right end, so a cell holds few edges and no polygon is
+    repeated. ``n_edges`` counts them; ``found`` holds each feature with its box and edges.
+    """
+    def edge(ring, i):
+        a, b = ring[i], ring[i + 1]
+        return F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by"))
+
+    feature = ["feature_id", "zone_id", "bx0", "bx1", "by0", "by1"]
+    place = lambda value, side: F.floor(value / side)
+    cells = lambda low, high, side: F.explode(F.sequence(place(low, side), place(high, side)))
+    edges = (feature_boxes(features).select(*feature, F.explode(F.filter("rings", lambda r: F.size(r) >= 4)).alias("ring"))
+             .select(*feature, F.explode(F.transform(F.sequence(F.lit(0), F.size("ring") - 2), lambda i: edge(F.col("ring"), i))).alias("e"))
+             .where("e.ay != e.by"))
+    return (edges.withColumn("cy", cells(F.least("e.ay", "e.by"), F.greatest("e.ay", "e.by"), cell / FLATNESS))
+            .withColumn("cx", cells(F.col("bx0"), F.greatest("e.ax", "e.bx"), cell))
+            .groupBy("cx", "cy", *feature).agg(F.collect_list("e").alias("edges"))
+            .groupBy("cx", "cy").agg(F.sum(F.size("edges")).alias("n_edges"), F.collect_list(F.struct(*feature, "edges")).alias("found")))
+
+
 def point_in_features(points: DataFrame, features: DataFrame, x: str, y: str,
                       cell: float) -> DataFrame:
     """Zone of the feature containing each point; the highest ``feature_id`` wins overlaps.
 
-    Features are listed per square cell of side ``cell`` covering their bounding boxes (a small
-    table that depends on the polygons only). Each point picks up its cell's list by a broadcast
-    equi-join and tests those few features exactly, so points are never shuffled. Adds
+    Each point looks up its cell in :func:`edges_by_cell` and tests only the edges at its height, with the
+    same arithmetic and result as :func:`inside_feature`. That table depends on the polygons alone. It is
+    stored once and sent to all tasks if it is small, so that points are not shuffled. Adds
     ``zone_id`` to the points (null when no feature contains the point).
     """
-    boxed = feature_boxes(features)
-    per_cell = (boxed
-                .withColumn("__cx", F.explode(F.sequence(F.floor(F.col("bx0") / cell),
-                                                         F.floor(F.col("bx1") / cell))))
-                .withColumn("__cy", F.explode(F.sequence(F.floor(F.col("by0") / cell),
-                                                         F.floor(F.col("by1") / cell))))
-                .groupBy("__cx", "__cy")
-                .agg(F.collect_list(F.struct("feature_id", "zone_id", "rings", "bx0", "bx1",
-                                             "by0", "by1")).alias("__feats")))
-    keyed = (points.withColumn("__cx", F.floor(F.col(x) / cell))
-             .withColumn("__cy", F.floor(F.col(y) / cell)))
-    cand = keyed.join(F.broadcast(per_cell), ["__cx", "__cy"], "left")
+    index = stored(edges_by_cell(features, cell), "polygon-edges")
+    if (index.agg(F.sum("n_edges")).first()[0] or 0) <= MAX_BROADCAST_EDGES:
+        index = F.broadcast(index)
     px, py = F.col(x), F.col(y)
+    keyed = points.withColumns({"cx": F.floor(px / cell), "cy": F.floor(py / (cell / FLATNESS))})
+    cand = keyed.join(index.drop("n_edges"), ["cx", "cy"], "left")
+
+    def crossed(e):
+        return ((e["ay"] > py) != (e["by"] > py)) & (px < (e["bx"] - e["ax"]) * (py - e["ay"]) / (e["by"] - e["ay"]) + e["ax"])
 
     def contains(f):
         return ((px >= f["bx0"]) & (px <= f["bx1"]) & (py >= f["by0"]) & (py <= f["by1"])
-                & inside_feature(f["rings"], px, py))
+                & (F.size(F.filter(f["edges"], crossed)) % 2 == 1))
 
-    hits = F.filter(F.coalesce(F.col("__feats"), F.array()), contains)
+    hits = F.filter(F.coalesce(F.col("found"), F.array()), contains)
     best = F.array_max(F.transform(hits, lambda f: F.struct(f["feature_id"].alias("fid"),
                                                             f["zone_id"].alias("zid"))))
-    return cand.withColumn("zone_id", best["zid"]).drop("__cx", "__cy", "__feats")
+    return cand.withColumn("zone_id", best["zid"]).drop("cx", "cy", "found")
 
 
 def ring_moments(ring: Column):

@@ -54,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _strip_quotes(x: Column) -> Column:
     """A quoted field loses its surrounding quotes and its doubled quotes become single."""
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(x)
 
 
@@ -79,17 +79,18 @@ def date_screen(required=DATE_FIELDS) -> Column:
     return cond
 
 
-def type_complaints(parsed: DataFrame) -> DataFrame:
+def type_complaints(parsed: DataFrame, midnight_next_day: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed complaint columns from parsed fields (fields after the 23rd are ignored)."""
     texts = [null_if_empty(_field(6 + i)).alias(name) for i, name in enumerate(TEXT_COLUMNS)]
     return parsed.select(
         null_if_empty(_field(0)).alias("complaint_id"),
-        repair_datetime(_field(1), _field(2)).alias("start_datetime"),
-        repair_datetime(_field(3), _field(4)).alias("end_datetime"),
+        repair_datetime(_field(1), _field(2), midnight_next_day=midnight_next_day).alias("start_datetime"),
+        repair_datetime(_field(3), _field(4), midnight_next_day=midnight_next_day).alias("end_datetime"),
         parse_us_date(_field(5)).alias("reported_date"),
         *texts,
         lenient_double(_field(21)).alias("latitude"),
         lenient_double(_field(22)).alias("longitude"),
+        *keep,
     )
 
 
@@ -99,11 +100,15 @@ def locate_complaints(typed: DataFrame, grid: DataFrame) -> DataFrame:
     return located.withColumn("station", nearest_station(F.col("longitude"), F.col("latitude")))
 
 
-def clean_complaints(lines: DataFrame, grid: DataFrame) -> DataFrame:
-    """Parsed, date-screened, typed and located complaints; one row per kept line."""
+def clean_complaints(lines: DataFrame, grid: DataFrame, midnight_next_day: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed, date-screened, typed and located complaints; one row per kept line.
+
+    A time of 24:00:00 starts the same day, or the next one with ``midnight_next_day``. Columns of
+    ``lines`` named in ``keep`` are passed on behind the others.
+    """
     parsed = parse_lines(lines)
     kept = parsed.where(F.col("status").isNull() & ~date_screen())
-    return locate_complaints(type_complaints(kept), grid).select(*COMPLAINT_COLUMNS)
+    return locate_complaints(type_complaints(kept, midnight_next_day, keep), grid).select(*COMPLAINT_COLUMNS, *keep)
 
 
 def rejected_complaint_lines(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citylink.functions.codes import STATION_BY_USAF
 from citylink.functions.parse import parse_us_date
 from citylink.plans.complaints import RAW_FIELDS
+from citylink.session import stored
 
 TRIP_NUMERIC = ["passenger_count", "trip_distance", "pickup_longitude", "pickup_latitude",
                 "dropoff_longitude", "dropoff_latitude", "fare_amount", "extra", "mta_tax",
@@ -55,38 +56,32 @@ def _seconds_of_day(t):
 def profile_report(fields: DataFrame, names=RAW_FIELDS) -> DataFrame:
     """One row per raw field: kind, empties, distinct non-empty texts, ranges and small value sets.
 
-    ``fields`` has one text column per raw field. The table is unpivoted once; distinct values
-    are counted through a grouped (field, value) table, and value sets are gathered only for
-    fields with at most ten distinct values, so no unbounded list is ever built.
+    ``fields`` has one text column per raw field. They are unpivoted and counted by value once, and all
+    figures follow from these counts. Value sets are gathered only for text fields with at most ten
+    distinct values, so no unbounded list is ever built; a text field without any value has an empty set.
     """
     kind = (F.when(F.col("field").isin(*COMPLAINT_DATE_FIELDS), "date")
             .when(F.col("field").isin(*COMPLAINT_TIME_FIELDS), "time")
             .when(F.col("field").isin(*COMPLAINT_NUMBER_FIELDS), "number").otherwise("text"))
     long = fields.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("field"), F.col(n).alias("value")) for n in names])).alias("p")
-    ).select("p.*").withColumn("kind", kind)
+        F.struct(F.lit(n).alias("field"), F.col(n).alias("value")) for n in names])).alias("p")).select("p.*")
+    counts = stored(long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", kind), "field-values")
     num = F.col("value").try_cast("double")
-    num = F.when(~F.isnan(num), num)
-    date = parse_us_date(F.col("value"))
-    secs = _seconds_of_day(F.col("value"))
-    is_num, is_date, is_time = (F.col("kind") == "number"), (F.col("kind") == "date"), (F.col("kind") == "time")
-    stats = long.groupBy("field", "kind").agg(
-        F.count_if(F.col("value") == "").alias("n_empty"),
-        F.min(F.when(is_num, num)).alias("min_number"), F.max(F.when(is_num, num)).alias("max_number"),
-        F.min(F.when(is_date, date)).alias("min_date"), F.max(F.when(is_date, date)).alias("max_date"),
-        F.min(F.when(is_time, secs)).alias("min_seconds"), F.max(F.when(is_time, secs)).alias("max_seconds"))
-    values = (long.where(F.col("value").isNotNull() & (F.col("value") != ""))
-              .groupBy("field", "kind", "value").agg(F.count(F.lit(1)).alias("__n")))
-    distinct = values.groupBy("field").agg(F.count(F.lit(1)).alias("n_distinct"))
-    small = distinct.where(F.col("n_distinct") <= VALUE_SET_LIMIT).select("field")
-    sets = (values.where(F.col("kind") == "text").join(F.broadcast(small), "field", "left_semi")
+    num = F.when((F.col("kind") == "number") & ~F.isnan(num), num)
+    date = F.when(F.col("kind") == "date", parse_us_date(F.col("value")))
+    secs = F.when(F.col("kind") == "time", _seconds_of_day(F.col("value"))).cast("int")
+    stats = counts.groupBy("field", "kind").agg(
+        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("n_empty"),
+        F.count_if(F.col("value") != "").alias("n_distinct"),
+        F.min(num).alias("min_number"), F.max(num).alias("max_number"), F.min(date).alias("min_date"), F.max(date).alias("max_date"),
+        F.min(secs).alias("min_seconds"), F.max(secs).alias("max_seconds"))
+    small = stats.where((F.col("kind") == "text") & (F.col("n_distinct") <= VALUE_SET_LIMIT)).select("field")
+    sets = (counts.where(F.col("value") != "").join(F.broadcast(small), "field", "left_semi")
             .groupBy("field").agg(F.array_sort(F.collect_list("value")).alias("value_set")))
-    return (stats.join(distinct, "field", "left").join(sets, "field", "left")
-            .select("field", "kind", "n_empty",
-                    F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
-                    "min_number", "max_number", "min_date", "max_date",
-                    F.col("min_seconds").cast("int"), F.col("max_seconds").cast("int"),
-                    "value_set"))
+    no_values = F.when((F.col("kind") == "text") & (F.col("n_distinct") == 0), F.array().cast("array<string>"))
+    return (stats.join(sets, "field", "left")
+            .select("field", "kind", "n_empty", "n_distinct", "min_number", "max_number", "min_date", "max_date",
+                    "min_seconds", "max_seconds", F.coalesce("value_set", no_values).alias("value_set")))
 
 
 def category_pairs(complaints: DataFrame) -> DataFrame:

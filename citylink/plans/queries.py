@@ -26,6 +26,8 @@ from citylink.plans import zone_tables as zt
 from citylink.plans import zones_geo as zg
 from citylink.plans.study import Study
 
+CITY_ZONE = "America/New_York"
+
 
 # --- cleaning jobs -----------------------------------------------------------------------------
 
@@ -72,7 +74,7 @@ def rejected_complaint_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scaled reading per station and hour."""
-    return Study(spark, data_dir).weather
+    return Study(spark, data_dir).clean_weather
 
 
 def build_study_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,51 +203,57 @@ def complete_zone_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --- weather links -----------------------------------------------------------------------------
+# Weather keeps its recorded UTC hours unless ``weather_zone`` names the zone of trips and complaints.
+
+def weather_in_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather on New York clock time, so that trips and complaints meet the weather of their own hour."""
+    return Study(spark, data_dir, CITY_ZONE).clean_weather
+
 
-def hourly_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_trip_facts(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Hourly fact table by year, month, hour, zone, station and payment type: means and pickup count."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, weather_zone)
     return wt.hourly_trip_facts(s.screened_trips, s.weather)
 
 
-def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_with_weather(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Located 2014 trips with the reading of their station and pickup hour (trips without one dropped)."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, weather_zone)
     return wt.trips_with_weather(s.located_trips, s.weather)
 
 
-def attach_prior_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_prior_weather(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Each located trip with its station's latest reading at or before pickup, at most an hour old."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, weather_zone)
     return wt.attach_prior_weather(s.located_trips, s.weather)
 
 
-def complaints_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaints_with_weather(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Each located complaint with its station's reading at the start hour."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, weather_zone)
     return wt.complaints_with_weather(s.located_complaints, s.weather)
 
 
-def zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_hour_panel(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Pickups and complaints per zone and hour, 2009-2016, with the zone's station weather."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, weather_zone)
     return wt.zone_hour_panel(s.located_trips, s.located_complaints, s.weather, s.station_map)
 
 
-def daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rainfall(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Rain per calendar day over all stations from 2009, with the number of readings."""
-    return wt.daily_rainfall(Study(spark, data_dir).weather)
+    return wt.daily_rainfall(Study(spark, data_dir, weather_zone).clean_weather)
 
 
-def pickups_by_rainy_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def pickups_by_rainy_day(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Mean daily pickups per station on wet days (over 1 mm), dry days and days without readings."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, weather_zone)
     return wt.pickups_by_rainy_day(s.located_trips, s.weather)
 
 
-def rain_split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_split_panel(spark: SparkSession, data_dir: str, weather_zone: str | None = None) -> DataFrame:
     """Yearly pickups per zone in rainy and dry hours beside the zone-year's complaints, study zones only."""
-    s = Study(spark, data_dir)
+    s = Study(spark, data_dir, weather_zone)
     facts = wt.hourly_trip_facts(s.screened_trips, s.weather)
     return wt.rain_split_panel(facts, s.located_complaints, zt.zone_dimension(s.zone_lookup))
 
@@ -315,7 +323,7 @@ def offense_level_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations and the years they have hourly readings for, with hour counts."""
-    return pf.station_coverage(Study(spark, data_dir).weather)
+    return pf.station_coverage(Study(spark, data_dir).clean_weather)
 
 
 def normalize_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from citylink.plans import complaints as complaints_plan
 from citylink.plans import trips as trips_plan
-from citylink.plans import weather as weather_plan
 from citylink.plans.study import Study
 from citylink.sources.sinks import write_snapshot
 from citylink.sources.tables import scan_text_lines
@@ -131,7 +130,7 @@ def build_study_tables(raw: Study, tables_dir: str) -> DataFrame:
     store_trips(raw.trip_lines, raw.grid, raw.station_map, tables_dir)
     write_snapshot(complaints_plan.clean_complaints(raw.complaint_lines, raw.grid), os.path.join(tables_dir, COMPLAINTS))
     write_snapshot(complaints_plan.rejected_complaint_lines(raw.complaint_lines), os.path.join(tables_dir, "dropped_complaint_lines"))
-    write_snapshot(weather_plan.clean_weather(raw.weather_lines), os.path.join(tables_dir, WEATHER))
+    write_snapshot(raw.clean_weather, os.path.join(tables_dir, WEATHER))
     stored = StoredStudy(raw.spark, raw.data_dir, tables_dir)
 
     count = lambda name: F.count(F.lit(1)).alias(name)

@@ -15,15 +15,21 @@ from pyspark.sql import functions as F
 from citylink.plans import complaints as complaints_plan
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather as weather_plan
+from citylink.session import stored
 from citylink.sources.tables import read_table, spread_small_input
 
 
 class Study:
-    """Raw tables of one data folder and the clean tables derived from them."""
+    """Raw tables of one data folder and the clean tables derived from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With a ``weather_zone`` such as ``America/New_York``, weather is put on the clock time of trips and
+    complaints before it meets them; by default it keeps its recorded UTC hours.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, weather_zone: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.weather_zone = weather_zone
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -80,6 +86,11 @@ class Study:
         """Clean complaints with a weather station (and so a zone)."""
         return self.clean_complaints.where(F.col("station").isNotNull())
 
+    @cached_property
+    def clean_weather(self) -> DataFrame:
+        return weather_plan.clean_weather(self.weather_lines, self.weather_zone)
+
     @cached_property
     def weather(self) -> DataFrame:
-        return weather_plan.clean_weather(self.weather_lines)
+        """Clean weather for joins, stored once: they count it before they send it to all tasks."""
+        return stored(self.clean_weather, "weather")

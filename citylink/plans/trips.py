@@ -404,9 +404,10 @@ SAMPLE_FRACTION, SAMPLE_SEED = 0.001, 20170601
 def sample_stored_rows(table: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """Keep each row of a stored table independently with probability ``fraction``.
 
-    The draw is a seeded hash of the row's file name and its place in the file, so it is the same
-    on any cluster, and repeated rows are drawn one by one.
+    The draw is a seeded hash of the row's file, with its partition folders, and its place in the
+    file. So it is the same on any cluster, and repeated rows are drawn one by one.
     """
     scale = 1 << 40
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    file = F.regexp_extract("_metadata.file_path", r"((?:[^/=]+=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), file, F.col("_metadata.row_index"))
     return table.where(F.pmod(place, F.lit(scale)) < int(fraction * scale))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylink.functions.codes import station_alias
+from citylink.functions.timekeys import local_time
 
 MISSING = -9999
 # (column, offset, width, scale): the eight value fields after the timestamp.
@@ -73,13 +74,22 @@ def one_reading_per_hour(readings: DataFrame) -> DataFrame:
     """Keep one row per (station, time): the preferred station id first, then the smallest line."""
     prio = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in STATION_PRIORITY]),
                                        F.col("usaf")), F.lit(len(STATION_PRIORITY) + 1))
-    values = [c for c in WEATHER_COLUMNS if c not in ("station", "time")]
+    values = [c for c in readings.columns if c not in ("station", "time", "usaf", "line")]
     best = F.min_by(F.struct(*values), F.struct(prio.alias("p"), F.col("line").alias("l")))
     return (readings.where(F.col("time").isNotNull())
             .groupBy("station", "time").agg(best.alias("r"))
             .select("station", "time", *[F.col(f"r.{c}").alias(c) for c in values]))
 
 
-def clean_weather(lines: DataFrame) -> DataFrame:
-    """Hourly weather per study station, one row per station and hour."""
-    return one_reading_per_hour(cut_fields(lines)).select(*WEATHER_COLUMNS)
+def clean_weather(lines: DataFrame, zone: str | None = None) -> DataFrame:
+    """Hourly weather per study station, one row per station and hour.
+
+    Readings are recorded in UTC and keep that time by default. With a ``zone`` such as
+    ``America/New_York``, ``time`` is the hour on the clocks there, as for trips and complaints, and ``utc_time``
+    the recorded one. Of two readings in the hour that autumn repeats, the earlier stays.
+    """
+    readings = cut_fields(lines)
+    if zone is None:
+        return one_reading_per_hour(readings).select(*WEATHER_COLUMNS)
+    local = readings.withColumns({"utc_time": F.col("time"), "time": local_time(F.col("time"), zone)})
+    return one_reading_per_hour(local).select("station", "time", "utc_time", *WEATHER_COLUMNS[2:])
