@@ -13,9 +13,10 @@ STUDY_STATIONS = (
 )
 
 
-def nearest_station(lon: Column, lat: Column, stations=STUDY_STATIONS) -> Column:
+def nearest_station(lon: Column, lat: Column, stations=STUDY_STATIONS, max_distance: float | None = None) -> Column:
     """Name of the station nearest to ``(lon, lat)`` by squared degrees; ties go to the earlier
-    station in ``stations``. Null when a coordinate is null or the longitude is 0."""
+    station in ``stations``. Null when a coordinate is null, the longitude is 0, or the
+    station is more than ``max_distance`` degrees away (no limit by default)."""
     sites = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
                                F.lit(i).alias("ordinal"), F.lit(name).alias("name"))
                       for i, (name, x, y) in enumerate(stations)])
@@ -23,4 +24,6 @@ def nearest_station(lon: Column, lat: Column, stations=STUDY_STATIONS) -> Column
         ((s["x"] - lon) * (s["x"] - lon) + (s["y"] - lat) * (s["y"] - lat)).alias("d2"),
         s["ordinal"].alias("ordinal"), s["name"].alias("name"))))
     valid = lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat) & (lon != F.lit(0.0))
+    if max_distance is not None:
+        valid = valid & (F.sqrt(best["d2"]) <= max_distance)
     return F.when(valid, best["name"])

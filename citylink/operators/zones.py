@@ -23,7 +23,7 @@ def zone_grid_index(grid: DataFrame) -> NearestSiteIndex:
     """
     points = F.struct("ordinal", "lon", "lat", "zone_id")
     content = tuple(grid.agg(F.count(F.lit(1)), F.sum(F.xxhash64(points).cast("decimal(38,0)"))).first())
-    session = id(grid.sparkSession)
+    session = grid.sparkSession.sparkContext.applicationId
     known, index = _indexes.get(session, (None, None))
     if known != content:
         if index is not None:
@@ -42,11 +42,11 @@ def locatable(lon: Column, lat: Column, zero_is_missing: bool = True) -> Column:
 
 def locate_zone(events: DataFrame, grid: DataFrame, lon: str, lat: str, out: str,
                 when: Column | None = None, with_detail: bool = False,
-                zero_is_missing: bool = True) -> DataFrame:
+                zero_is_missing: bool = True, max_distance: float | None = None) -> DataFrame:
     """Add column ``out``: zone id of the grid point nearest to ``(lon, lat)``.
 
-    Least ``(dlon)^2 + (dlat)^2`` in degrees, lowest grid ordinal on ties, no distance limit.
-    Null when the position is not locatable or ``when`` is false. With ``with_detail`` also adds
+    Least ``(dlon)^2 + (dlat)^2`` in degrees, lowest grid ordinal on ties. Null when the position is not
+    locatable, ``when`` is false, or the point is more than ``max_distance`` degrees away (no limit by default). With ``with_detail`` also adds
     ``{out}_ordinal`` and ``{out}_dist2``.
     """
     idx = zone_grid_index(grid)
@@ -56,6 +56,8 @@ def locate_zone(events: DataFrame, grid: DataFrame, lon: str, lat: str, out: str
     tmp = f"__{out}"
     located = idx.locate(events, lon, lat, tmp, valid=valid)
     nearest = F.col(f"{tmp}_nearest")
+    if max_distance is not None:
+        nearest = F.when(F.sqrt(nearest["dist2"]) <= max_distance, nearest)
     located = located.withColumn(out, nearest["payload"])
     if with_detail:
         located = (located.withColumn(f"{out}_ordinal", nearest["ordinal"])

@@ -19,15 +19,24 @@ from citylink.plans import queries as q
 from citylink.plans import trips as trips_plan
 from citylink.plans import zone_tables as zt
 from citylink.plans.study import Study
-from citylink.sources.sinks import export_csv, register_table, write_new_partitions, write_snapshot
+from citylink.sources.sinks import export_csv, finished_partitions, register_table, write_new_partitions, write_snapshot
 
 PARTITIONS = ["year", "month"]
 
 
+def _unfinished(study: Study, path: str) -> Study:
+    """The study without the trip lines of months that ``path`` holds, dropped before they are parsed."""
+    done = finished_partitions(study.spark, path, PARTITIONS)
+    if done is not None:
+        tagged = trips_plan.tag_yellow_period(study.trip_lines)
+        study.trip_lines = tagged.join(F.broadcast(done), PARTITIONS, "left_anti").drop(*PARTITIONS)  # at most one row a month
+    return study
+
+
 def run_clean_trips(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Store cleaned trips under ``out_dir/clean_trips`` by year and month (new months only)."""
     path = os.path.join(out_dir, "clean_trips")
-    write_new_partitions(Study(spark, data_dir).clean_trips, path, PARTITIONS)
+    write_new_partitions(_unfinished(Study(spark, data_dir), path).clean_trips, path, PARTITIONS)
     return spark.read.parquet(path)
 
 
@@ -37,7 +46,7 @@ def run_screen_trips(spark: SparkSession, data_dir: str, out_dir: str,
     them, and register the screened table for SQL users."""
     s = Study(spark, data_dir)
     path = os.path.join(out_dir, "screened_trips")
-    write_new_partitions(s.screened_trips, path, PARTITIONS)
+    write_new_partitions(_unfinished(Study(spark, data_dir), path).screened_trips, path, PARTITIONS)
     rejected = trips_plan.rejected_trip_lines(s.trip_lines, s.grid, s.station_map)
     write_snapshot(rejected, os.path.join(out_dir, "rejected_trip_lines"))
     if table:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -240,6 +241,18 @@ def linear_fit_mse(facts: DataFrame, path: str) -> DataFrame:
         "mse double, n_rows bigint")
 
 
+def fit_labelled_rows(rows: DataFrame, path: str) -> DataFrame:
+    """No-intercept least squares of ``label`` on the array ``features``; the saved model is reloaded and scores every row.
+
+    Rows with a null label or feature, or with more or fewer features than most, can't be used and raise an error
+    in the fit. Hand in a stored table or files, as ``rows`` is read several times.
+    """
+    data = rows.withColumn("vector", array_to_vector("features"))
+    fit = LinearRegression(featuresCol="vector", labelCol="label", fitIntercept=False, regParam=0.0, solver="normal", standardization=False)
+    fit.fit(data).write().overwrite().save(path)
+    return LinearRegressionModel.load(path).transform(data).select("label", "features", "prediction")
+
+
 # --- trend curves -----------------------------------------------------------------------------
 
 def _standardised(df: DataFrame, by: list[str], x: str) -> DataFrame:

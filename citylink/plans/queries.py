@@ -17,14 +17,14 @@ from citylink.plans import complaints as complaints_plan
 from citylink.plans import models as md
 from citylink.plans import profiles as pf
 from citylink.plans import questions as qs
-from citylink.plans import fleets, forecast, store
+from citylink.plans import complaint_versions, fleets, forecast, store
 from citylink.session import scratch_path, stored
 from citylink.streaming import ingest
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather_tables as wt
 from citylink.plans import zone_tables as zt
 from citylink.plans import zones_geo as zg
-from citylink.plans.study import Study
+from citylink.plans.study import Study, store_lookups
 
 CITY_ZONE = "America/New_York"
 
@@ -488,6 +488,38 @@ def lagged_change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return qs.lagged_change_correlation(s.located_trips, s.located_complaints)
 
 
+def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When pickups and complaints peak in each borough, by hour of the week."""
+    s = Study(spark, data_dir)
+    complaints = complaints_plan.clean_complaints(s.complaint_lines, s.grid, midnight_next_day=True).where("station is not null")
+    return qs.weekly_rhythm(s.located_trips, complaints, zt.zone_dimension(s.zone_lookup))
+
+
+def counts_beyond_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pickups and complaints of each zone lie far from any zone."""
+    s = Study(spark, data_dir)
+    with_positions = F.col("year") * 100 + F.col("month") <= trips_plan.COORDINATE_PERIODS_END
+    return qs.counts_beyond_zones(s.located_trips.where(with_positions), s.located_complaints, s.grid)
+
+
+def study_from_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study on a grid and station map made from zone polygons alone, with the complaints that the grid misplaces."""
+    shapes = Study(spark, data_dir).zone_shapes
+    lookups = scratch_path(spark, "lookups")
+    store_lookups(zg.rasterize_zones(shapes), zg.zone_station_assignment(shapes), lookups)
+    s = Study(spark, data_dir, lookups=lookups)
+    return qs.grid_against_shapes(s.located_trips, s.located_complaints, shapes)
+
+
+def merge_complaint_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored complaints brought up to date with the current extract, and what happened to each."""
+    s = Study(spark, data_dir)
+    current = F.col("source_file").startswith("landing/complaints/current/")
+    table = stored(complaint_versions.latest_versions(s.complaint_lines.where(~current), s.grid), "complaint-table")
+    merged = complaint_versions.merge_extract(table, complaint_versions.latest_versions(s.complaint_lines.where(current), s.grid))
+    return stored(merged, "complaint-table").select("complaint_id", "action", "latest.*")
+
+
 # --- streaming jobs ----------------------------------------------------------------------------
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

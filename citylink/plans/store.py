@@ -75,8 +75,8 @@ class LandingStudy(Study):
     ``landing/complaints/<extract>/`` and hourly weather in ``isd_lite/``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, landing_root: str):
-        super().__init__(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, landing_root: str, **options):
+        super().__init__(spark, data_dir, **options)
         self.landing_root = landing_root.rstrip("/")
 
     def _lines(self, pattern: str) -> DataFrame:

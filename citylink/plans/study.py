@@ -16,20 +16,30 @@ from citylink.plans import complaints as complaints_plan
 from citylink.plans import trips as trips_plan
 from citylink.plans import weather as weather_plan
 from citylink.session import stored
-from citylink.sources.tables import read_table, spread_small_input
+from citylink.sources.sinks import export_csv
+from citylink.sources.tables import read_grid_text, read_station_map_text, read_table, spread_small_input, write_grid_text
+
+
+def store_lookups(grid: DataFrame, station_map: DataFrame, folder: str) -> None:
+    """Store a zone grid and a station map as the text files that a :class:`Study` can start from."""
+    write_grid_text(grid, f"{folder}/zone_grid")
+    export_csv(station_map.select(F.col("zone_id").alias("taxi_zone_id"), "station"), f"{folder}/zone_station_map")
 
 
 class Study:
     """Raw tables of one data folder and the clean tables derived from them.
 
     With a ``weather_zone`` such as ``America/New_York``, weather is put on the clock time of trips and
-    complaints before it meets them; by default it keeps its recorded UTC hours.
+    complaints before it meets them; by default it keeps its recorded UTC hours. With a folder
+    ``lookups``, the zone grid and the station map come from the text files ``zone_grid`` and
+    ``zone_station_map`` there (see :func:`store_lookups`) instead of Parquet tables.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, weather_zone: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, weather_zone: str | None = None, lookups: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.weather_zone = weather_zone
+        self.lookups = lookups
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -48,11 +58,11 @@ class Study:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return self.table("zone_grid")
+        return read_grid_text(self.spark, f"{self.lookups}/zone_grid") if self.lookups else self.table("zone_grid")
 
     @cached_property
     def station_map(self) -> DataFrame:
-        return self.table("zone_station_map")
+        return read_station_map_text(self.spark, f"{self.lookups}/zone_station_map") if self.lookups else self.table("zone_station_map")
 
     @cached_property
     def zone_lookup(self) -> DataFrame:

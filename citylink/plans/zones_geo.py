@@ -35,13 +35,16 @@ def rasterize_zones(zone_shapes: DataFrame, nx: int = 200, ny: int = 200) -> Dat
     return rasterize(reprojected_features(zone_shapes), nx, ny)
 
 
+def place_in_shapes(points: DataFrame, zone_shapes: DataFrame) -> DataFrame:
+    """``points`` with the ``zone_id`` whose polygon contains their ``longitude`` and ``latitude``."""
+    return point_in_features(points, reprojected_features(zone_shapes), "longitude", "latitude", CONTAINMENT_CELL_DEG)
+
+
 def locate_complaints_in_zones(complaints: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     """Exact containing zone of every distinct complaint position, beside its grid zone."""
     positions = (complaints.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
                  .groupBy("longitude", "latitude").agg(F.min("zone_id").alias("grid_zone_id")))
-    located = point_in_features(positions, reprojected_features(zone_shapes), "longitude",
-                                "latitude", CONTAINMENT_CELL_DEG)
-    return located.select("longitude", "latitude", "zone_id", "grid_zone_id")
+    return place_in_shapes(positions, zone_shapes).select("longitude", "latitude", "zone_id", "grid_zone_id")
 
 
 def zone_centroids(zone_shapes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_TABLES = ("trip_lines", "complaint_lines", "weather_lines")
@@ -49,6 +49,32 @@ def scan_lookup(spark: SparkSession, path: str, schema: str, sep: str = ",",
     return spark.read.option("header", header).option("sep", sep).schema(schema).csv(path)
 
 
+def write_grid_text(grid: DataFrame, path: str) -> None:
+    """Store zone grid points as text lines ``lon lat zone_id`` without a header."""
+    grid.select(F.concat_ws(" ", "lon", "lat", "zone_id")).write.text(path)
+
+
+def read_grid_text(spark: SparkSession, path: str) -> DataFrame:
+    """A zone grid from text lines ``lon lat zone_id``, numbered from the north-west row by row."""
+    points = scan_lookup(spark, path, "lon double, lat double, zone_id int", sep=" ", header=False)
+    return points.withColumn("ordinal", F.row_number().over(Window.orderBy(F.desc("lat"), "lon", "zone_id")).cast("long"))
+
+
+def read_station_map_text(spark: SparkSession, path: str) -> DataFrame:
+    """A zone-to-station map from CSV files with the header ``taxi_zone_id,station``."""
+    return scan_lookup(spark, path, "taxi_zone_id int, station string").withColumnRenamed("taxi_zone_id", "zone_id")
+
+
+def scan_labelled_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines of numbers as ``(label, features array<double>)``: the first number is the label.
+
+    Commas and white space separate alike. Blank lines are left out; a part that is no number is null.
+    """
+    numbers = F.transform(F.split(F.trim(F.regexp_replace("value", r"[,\s]+", " ")), " "), lambda part: part.try_cast("double"))
+    return (spark.read.text(path).where(r"value rlike '[^,\\s]'").select(numbers.alias("n"))
+            .select(F.get("n", F.lit(0)).alias("label"), F.slice("n", F.lit(2), F.greatest(F.size("n") - 1, F.lit(0))).alias("features")))
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
