@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters and digits turned into the letters they
 stand for, anything else into spaces. Lexicon terms are whole words or word beginnings of such
-folded text. Every match adds its term's weight; exception phrases, in which a term is harmless,
-take it back. The sum is divided by the square root of the number of words, so that long texts
+folded text. Every match adds its term's weight, unless it lies in an exception phrase, in which the term
+is harmless. The sum is divided by the square root of the number of words, so that long texts
 need more than a stray match, and turned into a probability.
 
 Terms, weights and exceptions are learned from labelled documents.
@@ -26,8 +26,6 @@ from citylink.llm.common import map_texts, stored
 
 #: Training reads about this many labelled documents at most.
 SAMPLE_ROWS = 8_000
-MAX_TERMS = 400
-MAX_EXCEPTIONS = 1_000
 STEM_LENGTHS = range(3, 9)
 MIN_WORDS = 20
 
@@ -56,8 +54,8 @@ FOLDING = _Folding(str.maketrans(*DIGITS) | str.maketrans(*LOOKALIKES))
 
 
 def fold(text: str) -> str:
-    """Folded text, framed by spaces."""
-    return f" {unicodedata.normalize("NFC", text.lower()).translate(FOLDING)} "
+    """Folded text with single spaces between words and around them."""
+    return f" {' '.join(unicodedata.normalize('NFC', text.lower()).translate(FOLDING).split())} "
 
 
 @dataclass
@@ -74,26 +72,30 @@ class Lexicon:
     threshold: float = 0.8
 
     def automaton(self) -> ahocorasick.Automaton | None:
-        found = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            found.add_word(term, weight)
+        """Finds terms and phrases in one pass, each as its length and weight; phrases have none."""
         if not self.weights:
             return None
-        plain = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            plain.add_word(term, weight)
-        plain.make_automaton()
+        found = ahocorasick.Automaton()
         for phrase in self.exceptions:
-            inside = sum(weight for _, weight in plain.iter(phrase))
-            found.add_word(phrase, found.get(phrase, 0.0) - inside)
+            found.add_word(phrase, (len(phrase), None))
+        for term, weight in self.weights.items():
+            found.add_word(term, (len(term), weight))
         found.make_automaton()
         return found
 
 
 def strength(automaton: ahocorasick.Automaton | None, folded: str) -> float:
-    """Weight of all matches in a folded text, normalised by its length."""
-    total = sum(weight for _, weight in automaton.iter(folded)) if automaton else 0.0
-    return max(total, 0.0) / math.sqrt(max(len(folded.split()), MIN_WORDS)) if total else 0.0
+    """Weight of all matches in a folded text that no exception phrase covers, normalised by its length."""
+    total, phrase_from = 0.0, len(folded)
+    # From the last match to the first, with phrases ahead of terms that end at the same place.
+    matches = sorted(automaton.iter(folded), key=lambda m: (-m[0], m[1][1] is not None)) if automaton else ()
+    for last, (length, weight) in matches:
+        start = last + 1 - length
+        if weight is None:
+            phrase_from = min(phrase_from, start)
+        elif start < phrase_from:
+            total += weight
+    return total / math.sqrt(max(folded.count(" ") - 1, MIN_WORDS)) if total else 0.0
 
 
 def probability(lexicon: Lexicon, value: float) -> float:
@@ -156,10 +158,13 @@ def learn_lexicon(labelled: DataFrame, label_col: str = "toxic", text_col: str =
     weigh = lambda t: math.log((common[t] + 0.5) * (clean + 1) / ((harmless.get(t, 0) + 0.5) * (toxic + 1)))
     ranked = sorted(((t, w) for t in common if (w := weigh(t)) > 2), key=lambda x: (-common[x[0]] * x[1], -len(x[0]), x[0]))
     weights: dict[str, float] = {}
+    chosen, beginnings = set(), set()
     for term, value in ranked:
         stem = term.strip()
-        if len(weights) < MAX_TERMS and not any(stem.startswith(t.strip()) or t.strip().startswith(stem) for t in weights):
+        if stem not in beginnings and not any(stem[:n] in chosen for n in range(1, len(stem) + 1)):
             weights[term] = value
+            chosen.add(stem)
+            beginnings.update(stem[:n] for n in range(1, len(stem) + 1))
     lexicon = Lexicon(weights)
 
     if weights:
@@ -171,20 +176,18 @@ def learn_lexicon(labelled: DataFrame, label_col: str = "toxic", text_col: str =
 
             def find(folded: str) -> set[str]:
                 """Each word that a term matches, with the word before it and with the one after."""
-                line = f" {' '.join(folded.split())} "
                 found = set()
-                for last, length in terms.iter(line):
+                for last, length in terms.iter(folded):
                     start = last - length + 1
-                    end = line.find(" ", start + 1)
-                    before, after = line.rfind(" ", 0, start), line.find(" ", end + 1)
-                    found |= {line[before:end + 1]} if before >= 0 else set()
-                    found |= {line[start:after + 1]} if after >= 0 else set()
+                    end = folded.find(" ", start + 1)
+                    before, after = folded.rfind(" ", 0, start), folded.find(" ", end + 1)
+                    found |= {folded[before:end + 1]} if before >= 0 else set()
+                    found |= {folded[start:after + 1]} if after >= 0 else set()
                 return found
             return find
 
-        harmless = (_count(sample, phrases).where("toxic = 0 and clean >= 3")
-                    .orderBy(F.desc("clean"), "term").limit(MAX_EXCEPTIONS).select("term").collect())
-        lexicon.exceptions = [row[0] for row in harmless]
+        harmless = _count(sample, phrases).where("toxic = 0 and clean >= 3").select("term").collect()
+        lexicon.exceptions = sorted(row[0] for row in harmless)
 
     def measure(batches):
         automaton = lexicon.automaton()
