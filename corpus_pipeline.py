@@ -17,9 +17,16 @@ from citylink.session import scratch_path
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose quality score reaches the decision threshold."""
+    """Keep documents whose quality score reaches the decision threshold.
+
+    Rules are learned from labelled documents. Without good and bad ones among them there is nothing to judge by,
+    which is an error: neither a whole corpus nor none of it should pass unnoticed.
+    """
     labels = read(spark, sf_dir, "labels")
-    model = quality.fit(labelled_sample(docs, labels, "quality", 4, 2, quality.SAMPLE_ROWS))
+    sample = labelled_sample(docs, labels, "quality", 4, 2, quality.SAMPLE_ROWS)
+    if sample.select("quality").distinct().count() < 2:
+        raise ValueError("the table labels has no good and bad documents to learn from")
+    model = quality.fit(sample)
     return quality.with_quality(docs, model, score_col="__score").where(F.col("__score") >= DECISION).select(*docs.columns)
 
 
