@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 
 from citylink.llm.binary_fuse import BinaryFuse
 from citylink.llm.common import stored
+from citylink.operators.lookup import checked_broadcast
 
+#: So many texts are looked up by sending their ids to all tasks (about 100 bytes each); more are shuffled.
+LOOKED_UP = 500_000
 #: A filter, and a screening task, takes about this many digests.
 BUCKET_KEYS = 1 << 16
 BATCHES = 3
@@ -97,6 +100,7 @@ def same_bytes(pairs: DataFrame, docs: DataFrame) -> DataFrame:
               .select("digest", "side.batch", F.col("side.id").alias("wanted"), F.when(F.col("side.id").isNull(), F.col("digest")).alias("unnamed")).distinct())
     even = evenly_spaced(F.col("text"))
     rows = docs.withColumn("by_digest", F.when(F.col("id").isNull(), F.sha2(even, 256)))
+    wanted = checked_broadcast(stored(wanted, "wanted"), max_rows=LOOKED_UP)
     met = (rows.join(wanted, F.col("id").eqNullSafe(F.col("wanted")) & F.col("by_digest").eqNullSafe(F.col("unnamed")))
            .select("batch", "digest", even.alias("text")).where(F.sha2("text", 256) == F.col("digest")))
     texts = (met.groupBy("digest", "batch").agg(F.max("text").alias("text"))
