@@ -54,7 +54,7 @@ def forecast_zone_complaints(history: DataFrame) -> DataFrame:
                     (F.col("complaints_before") / HISTORY_MONTHS).alias("baseline")))
 
 
-def forecast_errors(forecast: DataFrame) -> DataFrame:
+def forecast_errors(forecast: DataFrame, observed: str = "n_complaints") -> DataFrame:
     """Mean squared error of the forecast and of its baseline, in one row."""
-    error = lambda c: F.avg((F.col("n_complaints") - F.col(c)) ** 2)
+    error = lambda c: F.avg((F.col(observed) - F.col(c)) ** 2)
     return forecast.agg(error("prediction").alias("mse_prediction"), error("baseline").alias("mse_baseline"))

@@ -201,22 +201,42 @@ def cross_validate(rows: DataFrame, estimator: Estimator, settings: list[dict],
 DEMAND_PENALTIES = (0.0, 100.0)
 
 
-def tune_demand_penalty(facts: DataFrame, penalties=DEMAND_PENALTIES, folds: int = 5) -> DataFrame:
+def tune_demand_penalty(facts: DataFrame, penalties=DEMAND_PENALTIES, folds: int = 5, path: str | None = None) -> DataFrame:
     """Cross-validated error of the demand model for each penalty; the best is marked ``chosen``.
 
-    Days of the month are dealt into folds. Equal errors go to the smaller penalty. ``facts`` is
-    read several times; hand in a stored table.
+    Days of the month are dealt into folds. Equal errors go to the smaller penalty. With a
+    ``path``, the chosen model is fitted on all rows and saved there. ``facts`` is read several times; hand in a
+    stored table.
     """
     rows = demand_rows(facts).withColumn("fold", F.dayofmonth("hour") % folds)
     estimator = demand_estimator()
     penalties = sorted(penalties)
     found = cross_validate(rows, estimator, [demand_setting(estimator, p) for p in penalties])
     best = min(range(len(found)), key=lambda i: (found[i][1] is None, found[i][1] or 0.0, i))
+    if path:
+        estimator.fit(rows, demand_setting(estimator, penalties[best])).write().overwrite().save(path)
     return facts.sparkSession.createDataFrame(
         [(float(p), n, mse, i == best) for i, (p, (n, mse)) in enumerate(zip(penalties, found))],
         "reg_param double, n_scored bigint, mse double, chosen boolean")
 
 
+def predict_demand(facts: DataFrame, past: DataFrame, path: str) -> DataFrame:
+    """Hourly pickups of ``facts`` as the model saved at ``path`` predicts them, beside a ``baseline``.
+
+    The baseline is the mean of ``past``, the rows that the model was fitted on, for the same zone and hour of day.
+    Groups whose zone or hour the model doesn't know have no prediction.
+    """
+    model = PipelineModel.load(path)
+    hours, zones = model.stages[0].labelsArray  # at most 24, and one for each zone
+    known = F.col("hour_of_day").isin(*hours) & F.col("zone_level").isin(*zones)
+    rows = demand_rows(facts)
+    columns = ["month", "hour", "pickup_location_id", "station", "payment_type", "n_pickups_hour", "hour_of_day", "prediction"]
+    scored = (model.transform(rows.where(known)).select(*columns)
+              .unionByName(rows.where(~known).withColumn("prediction", F.lit(None).cast("double")).select(*columns)))
+    usual = demand_rows(past).groupBy("pickup_location_id", "hour_of_day").agg(F.avg("n_pickups_hour").alias("baseline"))
+    return scored.join(usual, ["pickup_location_id", "hour_of_day"], "left").select(*columns[:6], "prediction", "baseline")
+
+
 LINEAR_FEATURES = ["total_amount_hour", "passenger_count_hour", "trip_distance_hour"]
 
 

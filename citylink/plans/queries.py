@@ -6,6 +6,7 @@ lookups) as Parquet. Every job reads the whole tables and returns a lazy DataFra
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from citylink.plans import zone_tables as zt
 from citylink.plans import zones_geo as zg
 from citylink.plans.study import Study, store_lookups
 
+log = logging.getLogger(__name__)
 CITY_ZONE = "America/New_York"
 
 
@@ -421,7 +423,21 @@ def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_demand_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated error of the hourly demand model with and without the study's penalty."""
-    return md.tune_demand_penalty(_stored_facts(spark, data_dir))
+    return md.tune_demand_penalty(_stored_facts(spark, data_dir), path=scratch_path(spark, "chosen-demand-model"))
+
+
+def forecast_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups of the hours of 2017, predicted by the demand model chosen and trained on the years before.
+
+    The mean squared errors of prediction and baseline are logged.
+    """
+    s = Study(spark, data_dir)
+    past, path = _stored_facts(spark, data_dir), scratch_path(spark, "chosen-demand-model")
+    md.tune_demand_penalty(past, path=path)
+    ahead = stored(wt.hourly_trip_facts(s.screened_trips, s.weather, years=(2017, 2017)), "facts-ahead")
+    found = stored(md.predict_demand(ahead, past, path), "demand-forecast")
+    log.info("demand forecast: %s", forecast.forecast_errors(found, "n_pickups_hour").first().asDict())
+    return found
 
 
 def linear_fit_mse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def _since_2009(weather: DataFrame) -> DataFrame:
     return weather.where(F.col("time") >= F.lit(WEATHER_FROM).cast("timestamp_ntz"))
 
 
-def hourly_trip_facts(trips: DataFrame, weather: DataFrame) -> DataFrame:
+def hourly_trip_facts(trips: DataFrame, weather: DataFrame, years=(0, 2016)) -> DataFrame:
     """Per year, month, hour, pickup zone, station and payment type: mean total, passengers,
     distance and rain, and the pickup count.
 
@@ -26,7 +26,7 @@ def hourly_trip_facts(trips: DataFrame, weather: DataFrame) -> DataFrame:
     group) is joined to the much smaller aggregate, which leaves every trip counted once.
     """
     keys = ["year", "month", "hour", "pickup_location_id", "station", "payment_type"]
-    facts = (trips.where(F.col("year") < 2017)
+    facts = (trips.where(F.col("year").between(*years))
              .withColumn("hour", floor_hour(F.col("pickup_datetime")))
              .groupBy(*keys)
              .agg(F.avg("total_amount").alias("total_amount_hour"),
