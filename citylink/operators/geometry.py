@@ -61,10 +61,13 @@ def lcc_to_lonlat(x: Column, y: Column, params: dict = LCC_NY_LONG_ISLAND, itera
     theta = F.atan2(dx * sign, dy * sign)
     t = F.pow(rho / (k["a"] * k["F"]), 1 / k["n"])
     e = k["e"]
-    phi = F.lit(math.pi / 2) - 2 * F.atan(t)
-    for _ in range(iterations):
+
+    def closer(phi, _):
         es = F.sin(phi) * e
-        phi = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), e / 2))
+        return F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), e / 2))
+
+    # An aggregate works each step out once; nested expressions would double with every step.
+    phi = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), F.lit(math.pi / 2) - 2 * F.atan(t), closer)
     lam = theta / k["n"] + k["lon0"]
     return F.degrees(lam), F.degrees(phi)
 

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from citylink.operators.geometry import area_centroid, point_in_features, rasterize, reproject_rings
 from citylink.operators.stations import nearest_station
 from citylink.operators.zones import locate_zone
+from citylink.session import stored
 
 # Side of the cells (degrees) used to list candidate polygons for point-in-polygon tests.
 CONTAINMENT_CELL_DEG = 0.01
 
 
 def reprojected_features(zone_shapes: DataFrame) -> DataFrame:
-    """Zone features with rings in longitude/latitude degrees."""
-    return zone_shapes.select("feature_id", "zone_id", reproject_rings(F.col("rings")).alias("rings"))
+    """Zone features with rings in longitude/latitude degrees.
+
+    The result is stored, as reprojection is costly and its readers use the rings several times.
+    """
+    return stored(zone_shapes.select("feature_id", "zone_id", reproject_rings(F.col("rings")).alias("rings")), "features")
 
 
 def reproject_zone_shapes(zone_shapes: DataFrame) -> DataFrame:
