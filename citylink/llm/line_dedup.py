@@ -1,18 +1,21 @@
 """Removing runs of lines that occurred before, found by winnowing.
 
 A run counts when it holds at least ``min_words`` words. For every place in a document, look at
-the shortest runs of that size that start or end there, and keep the smallest line hash in each:
-these window minima are the document's fingerprints. Two documents that share a run share a
-window in it, and so a fingerprint; and a document has far fewer fingerprints than lines where
-lines are short.
-
-Only fingerprints that occur more than once go on. Around each, the match is extended both ways
-to the whole windows it stands for; windows with equal lines are the same passage. Every passage
-stays where it occurs first, by document and line, and all its later occurrences go, so that a long
-repeated run, being covered by such windows, goes as a whole. Lines in no such run stay.
+the shortest runs of that size that start or end there, and take the line with the smallest hash in
+each: these window minima are the document's fingerprints. Documents that share a run share a
+window in it, and so its fingerprint; and there are far fewer fingerprints than lines where lines
+are short.
+
+Only fingerprints are stored, each with its position and the few lines that its windows reach. They
+are joined by hash, and those that occur at one position alone are done with. From every other one,
+the match is extended line by line to both sides until it holds enough words; positions whose
+extended lines are equal hold the same passage. Every passage stays where it occurs first, by
+document and line, and goes elsewhere. Neighbouring fingerprints cover a longer run between them, so
+it goes as a whole. Lines in no such run stay, and so may blank lines between two passages.
 
 All steps are DataFrame operations. Groups of equal passages are reduced to their first occurrence
-before they are shuffled, so it doesn't matter how often one occurs.
+before they are shuffled, so it doesn't matter how often one occurs, and no pairs within a group are
+formed.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from citylink.llm.common import stored
 
 MIN_WORDS = 50
-#: White space within a line besides the space character, which most lines have alone.
+#: White space within a line besides the space character.
 RARE_BLANKS = "".join(map(chr, [9, 11, 12, 13, *range(28, 32), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 
@@ -31,19 +34,6 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _stripped(line: Column) -> Column:
-    """A line without white space of any kind at its ends."""
-    plain = F.trim(line)
-    odd = F.lit(RARE_BLANKS)
-    ends = (F.instr(odd, F.substring(plain, 1, 1)) > 0) | (F.instr(odd, F.substring(plain, -1, 1)) > 0)
-    return F.when(ends, F.trim(plain, F.lit(RARE_BLANKS + " "))).otherwise(plain)
-
-
-def _evenly_spaced(line: Column) -> Column:
-    """A line with one space for each run of white space."""
-    return F.when(line.rlike(f"  |[{RARE_BLANKS}]"), F.regexp_replace(line, f"[ {RARE_BLANKS}]+", " ")).otherwise(line)
-
-
 def _lines_needed(lines: str, min_words: int) -> str:
     """SQL: for every line, how many from there on hold ``min_words`` words; 0 if all don't.
 
@@ -58,51 +48,76 @@ def _lines_needed(lines: str, min_words: int) -> str:
             f"a -> if(a.words >= {min_words}, a, {upto(min_words)})), a -> if(a.words >= {min_words}, a.n, 0))[0])")
 
 
-def passages(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Windows of every document: ``(doc_id, first, last, passage, fingerprint, place)``.
+def _with_windows(rows: DataFrame, min_words: int) -> DataFrame:
+    """Add ``ahead`` and ``behind``, the lines needed from each of ``lines`` on and back, and ``windows``.
 
-    ``first`` and ``last`` are line numbers, ``passage`` is a hash of the window's lines,
-    ``fingerprint`` its smallest line hash, and ``place`` tells occurrences of that line apart.
-    Lines are compared without leading and trailing white space; blank lines don't count.
+    ``windows`` holds ``(start, n)`` of every shortest run of ``min_words`` words, once.
     """
-    words = "length(line.spaced) - length(replace(line.spaced, ' ', '')) + 1"
-    lines = (docs.select(F.col(id_col).alias("doc_id"), F.transform(_lines(F.col(text_col)), _stripped).alias("all"))
-             .select("doc_id", F.transform("all", lambda line: F.struct(line.alias("text"), _evenly_spaced(line).alias("spaced"))).alias("all"))
-             .select("doc_id", F.expr(f"filter(transform(all, (line, at) -> named_struct('hash', xxhash64(line.text), 'words', "
-                                      f"if(line.text = '', 0, {words}), 'at', at)), l -> l.words > 0)").alias("lines"))
+    return (rows.withColumn("back", F.reverse("lines"))
+            .withColumn("ahead", F.expr(_lines_needed("lines", min_words)))
+            .withColumn("behind", F.reverse(F.expr(_lines_needed("back", min_words)))).drop("back")
+            # A run found from its end is new unless the one from its first line is as long.
+            .withColumn("windows", F.expr("""concat(
+                filter(transform(ahead, (n, i) -> named_struct('start', i + 1, 'n', n)), w -> w.n > 0),
+                filter(transform(behind, (n, i) -> named_struct('start', i + 2 - n, 'n', n)), w -> w.n > 0 and ahead[w.start - 1] != w.n))""")))
+
+
+def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Window minima of every document: ``(doc_id, digest, fingerprint, i, lines)``.
+
+    ``fingerprint`` is the line's hash and ``i`` its number among the lines that aren't blank.
+    ``lines`` are those that its windows can reach, with their numbers ``at`` in the text. ``digest``, a
+    hash of the text, tells documents apart that share an id or have none. Lines are compared with one
+    space for each run of white space and none at their ends.
+    """
+    blanks = F.translate(F.coalesce(text_col, F.lit("")), RARE_BLANKS, " " * len(RARE_BLANKS))
+    spaced = F.when(F.col("t").contains("  "), F.regexp_replace("t", " +", " ")).otherwise(F.col("t"))
+    lines = (docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("digest"), blanks.alias("t"))
+             .select("doc_id", "digest", F.transform(_lines(spaced), lambda line: F.trim(line)).alias("t"))
+             .select("doc_id", "digest", F.expr("""transform(filter(transform(t, (line, at) -> named_struct('line', line, 'at', at)), l -> l.line != ''),
+                (l, i) -> named_struct('hash', xxhash64(l.line), 'i', i + 1, 'at', l.at,
+                                       'words', octet_length(l.line) - octet_length(replace(l.line, ' ', '')) + 1))""").alias("lines"))
              .where("size(lines) > 0"))
-    windows = (lines.withColumn("back", F.reverse("lines"))
-               .withColumn("ahead", F.expr(_lines_needed("lines", min_words)))
-               .withColumn("behind", F.expr(_lines_needed("back", min_words)))
-               .select("doc_id", "lines", F.explode(F.expr("""array_distinct(concat(
-                    filter(transform(ahead, (n, i) -> named_struct('start', i + 1, 'n', n)), w -> w.n > 0),
-                    filter(transform(behind, (n, i) -> named_struct('start', size(lines) - i - n + 1, 'n', n)), w -> w.n > 0)))"""))
-                       .alias("w"))
-               .select("doc_id", F.expr("slice(lines, w.start, w.n)").alias("part")))
-    return windows.select(
-        "doc_id", F.expr("part[0].at").alias("first"), F.expr("part[size(part) - 1].at").alias("last"),
-        F.xxhash64("part.hash").alias("passage"), F.expr("array_min(part)").alias("least")).select(
-        "doc_id", "first", "last", "passage", F.col("least.hash").alias("fingerprint"),
-        F.xxhash64("doc_id", "least.at").alias("place"))
+    return (_with_windows(lines, min_words)
+            .withColumn("minima", F.expr("array_distinct(transform(windows, w -> array_min(slice(lines, w.start, w.n)).i))"))
+            .select("doc_id", "digest", F.explode(F.expr("""transform(transform(minima, i -> named_struct('i', i,
+                    'low', if(coalesce(get(behind, i - 2), 0) = 0, 1, i - behind[i - 2]),
+                    'high', if(coalesce(get(ahead, i), 0) = 0, size(lines), i + ahead[i]))),
+                m -> named_struct('fingerprint', lines[m.i - 1].hash, 'i', m.i, 'lines', slice(lines, m.low, m.high - m.low + 1)))""")).alias("m"))
+            .select("doc_id", "digest", "m.*"))
+
+
+def extended(matches: DataFrame, min_words: int) -> DataFrame:
+    """Passages around fingerprints: ``(passage, doc_id, digest, first, last)``.
+
+    From each fingerprint the lines to both sides are taken in, up to every window that it is the
+    minimum of. ``passage`` is a hash of these lines, ``first`` and ``last`` are their numbers.
+    """
+    return (_with_windows(matches, min_words)
+            .select("doc_id", "digest", F.explode(F.expr(
+                "filter(transform(windows, w -> slice(lines, w.start, w.n)), part -> array_min(part).i = i)")).alias("part"))
+            .select(F.xxhash64("part.hash").alias("passage"), "doc_id", "digest", F.expr("part[0].at").alias("first"),
+                    F.expr("part[size(part) - 1].at").alias("last")))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Numbers of the lines that belong to a later occurrence of a run: ``(doc_id, repeated array<int>)``.
+    """Numbers of the lines that belong to a later occurrence of a run: ``(doc_id, digest, repeated array<int>)``.
 
     Only documents with such lines are listed. A run that overlaps its own first occurrence (the
     same line over and over) goes from where that one ends.
     """
-    found = stored(passages(docs, min_words, id_col, text_col), "passages")
+    found = stored(fingerprints(docs, min_words, id_col, text_col).withColumn("place", F.xxhash64("doc_id", "digest", "i")), "fingerprints")
     shared = stored(found.groupBy("fingerprint").agg(F.min("place").alias("low"), F.max("place").alias("high"))
                     .where("low < high").select("fingerprint"), "shared-fingerprints")
-    met = stored(found.join(shared, "fingerprint", "left_semi").select("passage", "doc_id", "first", "last"), "matches")
-    origin = stored(met.groupBy("passage").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("n"))
+    met = stored(extended(found.join(shared, "fingerprint", "left_semi"), min_words), "matches")
+    origin = stored(met.groupBy("passage").agg(F.min(F.struct("doc_id", "digest", "first", "last")).alias("origin"), F.count("*").alias("n"))
                     .where("n > 1").select("passage", "origin"), "origins")
-    later = (met.join(origin, "passage").where("doc_id != origin.doc_id or first != origin.first")
-             .select("doc_id", F.when(F.col("doc_id") == F.col("origin.doc_id"), F.greatest("first", F.col("origin.last") + 1))
-                     .otherwise(F.col("first")).alias("first"), "last").where("first <= last").distinct())
-    return (later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
-            .groupBy("doc_id").agg(F.collect_set("line").alias("repeated")))
+    same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("digest") == F.col("origin.digest"))
+    later = (met.join(origin, "passage").where(~same | (F.col("first") != F.col("origin.first")))
+             .select("doc_id", "digest", F.when(same, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first")).alias("first"), "last")
+             .where("first <= last").distinct())
+    return (later.select("doc_id", "digest", F.explode(F.sequence("first", "last")).alias("line"))
+            .groupBy("doc_id", "digest").agg(F.collect_set("line").alias("repeated")))
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text",
@@ -110,12 +125,13 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: st
     """``docs`` with later occurrences of repeated runs taken out of their texts.
 
     ``removed_col`` is added: how many lines went. A text all of whose lines went becomes empty;
-    null texts stay null. Rows that share an id count as one document.
+    null texts stay null. Documents come in the order of their ids, first those without one; those that
+    share an id, in that of a hash of their texts. Rows that share both id and text are one document.
     """
-    found = repeated_lines(docs, min_words, id_col, text_col).withColumnsRenamed({"doc_id": "__id", "repeated": "__repeated"})
+    found = repeated_lines(docs, min_words, id_col, text_col).toDF("__id", "__digest", "__repeated")
     kept = F.expr(f"array_join(transform(array_except(sequence(0, size(__lines) - 1), __repeated), i -> __lines[i]), '\n')")
-    joined = docs.join(found, F.col(id_col) == F.col("__id"), "left")
+    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__digest")), "left")
     return (joined.withColumn("__lines", F.when(F.col("__repeated").isNotNull(), _lines(F.col(text_col))))
             .withColumn(text_col, F.when(F.col("__repeated").isNull(), F.col(text_col)).otherwise(kept))
             .withColumn(removed_col, F.when(F.col("__repeated").isNull(), 0).otherwise(F.size("__repeated")))
-            .drop("__id", "__repeated", "__lines"))
+            .drop("__id", "__digest", "__repeated", "__lines"))
