@@ -40,11 +40,11 @@ def _lines_needed(lines: str, min_words: int) -> str:
     No line is blank, so ``min_words`` lines always suffice; mostly a few do, which are tried first.
     """
     def upto(n: int) -> str:
-        return (f"aggregate(slice({lines}, i, {n}), named_struct('words', 0, 'n', 0), (a, l) -> "
+        return (f"aggregate(slice({lines}, i + 1, {n}), named_struct('words', 0, 'n', 0), (a, l) -> "
                 f"if(a.words >= {min_words}, a, named_struct('words', a.words + l.words, 'n', a.n + 1)))")
 
     few = min(4, min_words)
-    return (f"transform(sequence(1, size({lines})), i -> transform(transform(array({upto(few)}), "
+    return (f"transform({lines}, (line, i) -> transform(transform(array({upto(few)}), "
             f"a -> if(a.words >= {min_words}, a, {upto(min_words)})), a -> if(a.words >= {min_words}, a.n, 0))[0])")
 
 
@@ -76,15 +76,15 @@ def fingerprints(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc
              .select("doc_id", "digest", F.transform(_lines(spaced), lambda line: F.trim(line)).alias("t"))
              .select("doc_id", "digest", F.expr("""transform(filter(transform(t, (line, at) -> named_struct('line', line, 'at', at)), l -> l.line != ''),
                 (l, i) -> named_struct('hash', xxhash64(l.line), 'i', i + 1, 'at', l.at,
-                                       'words', octet_length(l.line) - octet_length(replace(l.line, ' ', '')) + 1))""").alias("lines"))
-             .where("size(lines) > 0"))
+                                       'words', size(split(l.line, ' '))))""").alias("lines")))
+    # A condition on the lines, also one that Spark derives from a plain explode, would work them out again.
     return (_with_windows(lines, min_words)
             .withColumn("minima", F.expr("array_distinct(transform(windows, w -> array_min(slice(lines, w.start, w.n)).i))"))
-            .select("doc_id", "digest", F.explode(F.expr("""transform(transform(minima, i -> named_struct('i', i,
+            .select("doc_id", "digest", F.explode_outer(F.expr("""transform(transform(minima, i -> named_struct('i', i,
                     'low', if(coalesce(get(behind, i - 2), 0) = 0, 1, i - behind[i - 2]),
                     'high', if(coalesce(get(ahead, i), 0) = 0, size(lines), i + ahead[i]))),
                 m -> named_struct('fingerprint', lines[m.i - 1].hash, 'i', m.i, 'lines', slice(lines, m.low, m.high - m.low + 1)))""")).alias("m"))
-            .select("doc_id", "digest", "m.*"))
+            .where("m is not null").select("doc_id", "digest", "m.*"))
 
 
 def extended(matches: DataFrame, min_words: int) -> DataFrame:
@@ -94,9 +94,9 @@ def extended(matches: DataFrame, min_words: int) -> DataFrame:
     minimum of. ``passage`` is a hash of these lines, ``first`` and ``last`` are their numbers.
     """
     return (_with_windows(matches, min_words)
-            .select("doc_id", "digest", F.explode(F.expr(
+            .select("doc_id", "digest", F.explode_outer(F.expr(
                 "filter(transform(windows, w -> slice(lines, w.start, w.n)), part -> array_min(part).i = i)")).alias("part"))
-            .select(F.xxhash64("part.hash").alias("passage"), "doc_id", "digest", F.expr("part[0].at").alias("first"),
+            .where("part is not null").select(F.xxhash64("part.hash").alias("passage"), "doc_id", "digest", F.expr("part[0].at").alias("first"),
                     F.expr("part[size(part) - 1].at").alias("last")))
 
 
