@@ -3,7 +3,10 @@
 A page is cut into blocks of text at its block-level tags. Every block has a cost for calling it
 content and one for calling it boilerplate, from its tags, class names and text. Blocks that
 follow one another or sit close together in the page tree pull towards the same label. The
-labelling of least total cost is a minimum cut between two terminals, found as a maximum flow.
+labelling of least total cost is a minimum cut between two terminals, found as a maximum flow. So a
+paragraph that is all link stays between paragraphs of text, and goes between links. Where the page's
+own names set a part off from the next, a change of label costs little: an advert next to a short
+paragraph doesn't draw it along.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ BOILERPLATE_WORDS = frozenset("""ad ads advert advertisement advertising adverto
     contentinfo search cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login
     comment comments commentlist respond reply replies disqus discussion share sharing social related recommended recommendations
     toolbar copyright legal disclaimer tags skip""".split())
+#: Words that have other meanings beside these, as in "share-price": they only count in names of such words alone.
+AMBIGUOUS_WORDS = frozenset("share tags legal discussion recommended".split())
 CONTENT_WORDS = frozenset("article main content body entry post story text page".split())
 #: In a name such as "has-comments" or "page-with-sidebar", what follows these words tells of other parts of the page.
 LAYOUT_WORDS = frozenset("has with no without".split())
@@ -99,6 +104,7 @@ def _open(tag: str, markup: str, parent: Node) -> Node:
         words.discard("header")  # an article's own head holds its title
     against = words & BOILERPLATE_WORDS
     firm = any(name and against.issuperset(name) for name in names)
+    against = against if firm else against - AMBIGUOUS_WORDS
     plain = any(len(name) == 1 and name[0] in CONTENT_WORDS for name in names)
     content = (tag == "article" or bool(words & CONTENT_WORDS)) and not firm and (plain or not against)
     if against and not (tag == "article" or {"article", "main"} & words and parent.stance >= 0):
@@ -195,7 +201,13 @@ def leaning(block: Block, elsewhere: bool) -> float:
 
 
 def kinship(a: Node, b: Node) -> float:
-    """Pull between neighbouring blocks: strong within one element, weaker the further apart."""
+    """Pull between neighbouring blocks: strong within one element or between like siblings, weaker the further apart.
+
+    It is faint where the page marks one of them as boilerplate or content and the other differently.
+    """
+    strength = 1.5 if (a.stance > 0) == (b.stance > 0) and (a.stance < 0) == (b.stance < 0) else 0.2
+    if a.tag == b.tag and a.parent is b.parent:
+        return strength
     steps = 0
     while a is not b and steps < 6:
         if a.depth >= b.depth and a.parent is not None:
@@ -203,7 +215,7 @@ def kinship(a: Node, b: Node) -> float:
         elif b.parent is not None:
             b = b.parent
         steps += 1
-    return 1.5 / (1 + steps)
+    return strength / (1 + steps)
 
 
 def label(blocks: list[Block]) -> list[bool]:
@@ -211,7 +223,7 @@ def label(blocks: list[Block]) -> list[bool]:
     n = len(blocks)
     source, sink = n, n + 1
     room: list[dict[int, float]] = [{} for _ in range(n + 2)]
-    last_in: dict[int, int] = {}
+    last_in: dict[tuple[int, float], int] = {}
 
     def edge(a: int, b: int, there: float, back: float) -> None:
         room[a][b] = room[a].get(b, 0.0) + there
@@ -225,8 +237,8 @@ def label(blocks: list[Block]) -> list[bool]:
         if i:
             pull = kinship(blocks[i - 1].node, block.node)
             edge(i - 1, i, pull, pull)
-        parent = id(block.node.parent)
-        if (before := last_in.get(parent, i - 1)) < i - 1:  # the last sibling before, if another block lies between
+        parent = (id(block.node.parent), block.node.stance)
+        if (before := last_in.get(parent, i - 1)) < i - 1:  # the last sibling of the same kind before, if another block lies between
             edge(before, i, 0.5, 0.5)
         last_in[parent] = i
     return _source_side(room, source, sink)[:n]

@@ -77,7 +77,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``. Vectors are compared as integers
     (:func:`scaled`); equal scores go to the smaller id. Null vectors and those with null or
-    non-finite components take no part, nor do vectors of another length than the query's.
+    non-finite components take no part, nor do vectors of another length than the query's. A repeated
+    query is answered once; of queries that share an id, the one with the greatest vector counts.
     """
     usable = lambda df, name: (df.select(F.col(id_col).alias(name), scaled(F.col(vector_col), scale).alias("v"))
                                .where(F.col("v").isNotNull() & (F.size("v") > 0)).withColumn("size", F.size("v")))
@@ -86,7 +87,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
     rows = usable(vectors, "vec_id").withColumn("block", deal("vec_id", blocks)).withColumn("query_block", every(query_blocks))
-    asked = usable(queries, "query_id").withColumn("query_block", deal("query_id", query_blocks)).withColumn("block", every(blocks))
+    asked = usable(queries, "query_id").groupBy("query_id").agg(F.max("v").alias("v")).withColumn("size", F.size("v")).withColumn("query_block", deal("query_id", query_blocks)).withColumn("block", every(blocks))
 
     def search(mine: pa.Table, theirs: pa.Table) -> pa.Table:
         found = []

@@ -282,7 +282,8 @@ def test_vector_search_equals_brute_force(spark):
     rows += [(400, None), (401, [None] * 8), (402, [float("nan")] * 8), (403, [float("inf")] * 8), (404, []), (405, [1.0, 2.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {}
-    for r in vector_search.top_matches(table, table.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect():
+    asked = table.where("vec_id % 50 = 0")
+    for r in vector_search.top_matches(table, asked.union(asked.limit(3))).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
     whole = np.floor(vectors * 256).astype("i8")
     for q in range(0, 400, 50):
