@@ -504,6 +504,12 @@ def lagged_change_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return qs.lagged_change_correlation(s.located_trips, s.located_complaints)
 
 
+def within_zone_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether complaints and pickups go together within zones over time, beside the pooled slope, by level."""
+    s = Study(spark, data_dir)
+    return qs.within_zone_effect(s.located_trips, s.located_complaints)
+
+
 def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """When pickups and complaints peak in each borough, by hour of the week."""
     s = Study(spark, data_dir)
