@@ -486,6 +486,13 @@ def pickups_by_transit_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return qs.pickups_by_transit_class(_panel(s), transit)
 
 
+def answer_study_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's results: pickups of zones with many and few complaints, per year, by rain, trip length, holiday, severity and transit."""
+    s = Study(spark, data_dir, CITY_ZONE)
+    transit = zg.transit_proximity(s.zone_shapes, s.table("transit_entrances"), s.grid)
+    return qs.study_answers(s.located_trips, s.located_complaints, s.weather, transit)
+
+
 def taxi_linked_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints of each zone and year beside those of the zones its taxi riders come from."""
     s = Study(spark, data_dir)
