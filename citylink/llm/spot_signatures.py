@@ -25,6 +25,8 @@ COMMON_WORDS = {
     "es": "el los las del y se por con no una su para al lo como es",
 }
 CHAIN_WORDS = 2
+#: Groups in which signatures are counted to tell rare from frequent ones.
+COUNT_GROUPS = 1 << 16
 
 
 def _pattern(chain_words: int) -> str:
@@ -55,19 +57,43 @@ def likeness(a: Column, b: Column) -> Column:
             .otherwise(shared / (F.size(a) + F.size(b) - shared)))
 
 
+def _key(found: Column) -> Column:
+    return F.sha2(as_text(found), 256)
+
+
+def _classes(marked: DataFrame) -> DataFrame:
+    """Classes ``(key, class_id, found)`` of stored rows ``(key, doc_id, found)``."""
+    return stored(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.first("found").alias("found")), "fingerprint-classes")
+
+
 def classes_of_equal_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """Members ``(doc_id, class_id)`` and classes ``(class_id, found)`` of documents with equal fingerprints.
 
     The smallest id of a class names it. Texts without signatures form one class.
     """
     found = signatures(F.col(text_col))
-    marked = stored(docs.select(F.col(id_col).alias("doc_id"), found.alias("found"))
-                    .withColumn("key", F.sha2(as_text(F.col("found")), 256)), "fingerprints")
-    classes = stored(marked.groupBy("key").agg(F.min("doc_id").alias("class_id"), F.first("found").alias("found")), "fingerprint-classes")
+    marked = stored(docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).withColumn("key", _key(F.col("found"))), "fingerprints")
+    classes = _classes(marked)
     members = marked.select("doc_id", "key").join(classes.select("key", "class_id"), "key").select("doc_id", "class_id").distinct()
     return members, classes.select("class_id", "found")
 
 
+def _rarest_first(sets: DataFrame) -> Column:
+    """The signatures in ``found``, from rare to frequent ones, in an order that all rows share.
+
+    Signatures are counted in a fixed number of groups, so the counts stay small however many signatures there are.
+    A rare signature in the group of a frequent one comes later than it could, which costs time but loses nothing.
+    """
+    group = lambda s: F.pmod(s, F.lit(COUNT_GROUPS))
+    counts = sets.select(F.explode("found").alias("s")).groupBy(group(F.col("s")).alias("g")).count()
+    steps = [0] * COUNT_GROUPS
+    for g, n in counts.collect():  # at most COUNT_GROUPS rows
+        steps[g] = n.bit_length()
+    frequency = F.split(F.lit(",".join(map(str, steps))), ",").cast("array<int>")
+    ordered = F.array_sort(F.transform("found", lambda s: F.struct(F.get(frequency, group(s)).alias("frequency"), s.alias("signature"))))
+    return F.transform(ordered, lambda s: s["signature"])
+
+
 def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs of classes whose fingerprints are alike: ``(class_a, class_b, likeness)``, ``class_a < class_b``.
 
@@ -80,12 +106,9 @@ def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     steps = lambda n: F.floor(F.log(n.cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
     needed = lambda n: F.ceil(n * threshold - 1e-9).cast("int")
     sets = classes.where(F.size("found") > 0).select("class_id", "found", F.size("found").alias("n"))
-    each = sets.select("class_id", "n", F.xxhash64("found").alias("text"), F.explode("found").alias("signature"))
-    frequency = each.groupBy("signature").agg(F.count(F.lit(1)).alias("documents"))
-    rarest = (each.join(frequency, "signature").groupBy("class_id", "text", "n")
-              .agg(F.array_sort(F.collect_list(F.struct("documents", "signature"))).alias("order"))
-              .select("class_id", "n", F.posexplode(F.slice("order", F.lit(1), F.col("n") - needed(F.col("n")) + 1)).alias("place", "s"))
-              .select("class_id", "n", (F.col("n") - F.col("place")).alias("rest"), "s.signature"))
+    first = F.slice(_rarest_first(sets), F.lit(1), F.col("n") - needed(F.col("n")) + 1)
+    rarest = (sets.select("class_id", "n", F.posexplode(first).alias("place", "signature"))
+              .select("class_id", "n", (F.col("n") - F.col("place")).alias("rest"), "signature"))
     rarest = stored(rarest, "rare-signatures")
     shorter = rarest.select(F.col("class_id").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"), "signature",
                             F.explode(F.array(steps(F.col("n")), steps(F.col("n")) + 1)).alias("part"))
@@ -132,13 +155,16 @@ def beside_next(docs: DataFrame, id_col: str, columns: list[str], buckets: int)
             .where("guest = 0").drop("b", "guest"))
 
 
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", buckets: int | None = None,
+                      threshold: float = 0.8) -> DataFrame:
     """Fingerprint every text and an edited copy, to show how likeness falls with an edit.
 
     In the copy, the last quarter of the characters gives way to as many from the start of the
     next document. Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` (likeness to the copy) and ``near_next`` (likeness to
-    the next document). A null text counts as empty.
+    the next document). Documents with equal fingerprints form a class, named by its smallest id in
+    ``class_id``; ``n_similar`` is the number of other classes whose fingerprints have a likeness of
+    at least ``threshold`` (0 for texts without signatures). A null text counts as empty.
     """
     buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -148,7 +174,14 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n") - quarter), F.substring("next_text", F.lit(1), quarter)))
               .select("doc_id", F.col("n").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "found",
                       signatures(F.col("edited")).alias("edited_found"), "next_found"))
-    return edited.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("found")).alias("fingerprint"),
-                         as_text(F.col("edited_found")).alias("edited_fingerprint"),
-                         likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
-                         likeness(F.col("found"), F.col("next_found")).alias("near_next"))
+    rows = stored(edited.select("doc_id", "n_chars", "edited_sha256", "found", "edited_found", _key(F.col("found")).alias("key"),
+                                likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
+                                likeness(F.col("found"), F.col("next_found")).alias("near_next")), "edited-fingerprints")
+    classes = _classes(rows)
+    links = (similar_classes(classes.select("class_id", "found"), threshold)
+             .select(F.explode(F.array("class_a", "class_b")).alias("class_id")).groupBy("class_id").agg(F.count(F.lit(1)).alias("n")))
+    named = stored(classes.select("key", "class_id").join(links, "class_id", "left")
+                   .select("key", "class_id", F.coalesce("n", F.lit(0)).alias("n_similar")), "similar-fingerprints")
+    return rows.join(named, "key").select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("found")).alias("fingerprint"),
+        as_text(F.col("edited_found")).alias("edited_fingerprint"), "near_edited", "near_next", "class_id", "n_similar")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from citylink.llm import spot_signatures
 
@@ -28,8 +29,13 @@ def test_similar_classes_equal_a_full_comparison(spark):
                     if a < b and x and y and len(x & y) / len(x | y) >= threshold}
         got = {(r.class_a, r.class_b): r.likeness for r in spot_signatures.similar_classes(classes, threshold).collect()}
         assert len(expected) > 50 and got == expected
+    # Every document carries its class and the number of classes like it.
+    links = Counter(c for pair in expected for c in pair)
+    rows = spot_signatures.fingerprint_edits(docs, threshold=0.5).collect()
+    assert {r.doc_id: (r.class_id, r.n_similar) for r in rows} == {d: (c, links[c]) for d, c in of.items()} and len(rows) == len(texts)
 
 
 def test_no_documents_have_no_similar_ones(spark):
     members, classes = spot_signatures.classes_of_equal_fingerprints(spark.createDataFrame([], "doc_id long, text string"))
     assert members.count() == 0 and spot_signatures.similar_classes(classes).count() == 0
+    assert spot_signatures.fingerprint_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
