@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylink.llm.common import stored
+from citylink.llm.simhash import components
 
 #: Common words of English, German, French and Spanish that mark a spot.
 COMMON_WORDS = {
@@ -94,43 +95,87 @@ def _rarest_first(sets: DataFrame) -> Column:
     return F.transform(ordered, lambda s: s["signature"])
 
 
-def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of classes whose fingerprints are alike: ``(class_a, class_b, likeness)``, ``class_a < class_b``.
+def _needed(n: Column, threshold: float) -> Column:
+    return F.ceil(n * threshold - 1e-9).cast("int")
+
 
-    Fingerprints are dealt into partitions by length, so that alike ones lie in the same or in
-    neighbouring partitions. There, they meet on their rarest signatures: sets that overlap enough
-    share at least one of the first few. Pairs whose lengths, or whose signatures after the first
-    shared one, can't reach the threshold are dropped before their sets are compared. Empty
-    fingerprints take no part. No pair is lost, and the work grows with the pairs that exist.
+def _openings(classes: DataFrame, threshold: float) -> DataFrame:
+    """The rarest signatures of every set, one of which any similar set shares: ``(class_id, n, rest, signature)``.
+
+    ``n`` is the size of the set and ``rest`` the number of its signatures from this one on.
     """
-    steps = lambda n: F.floor(F.log(n.cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
-    needed = lambda n: F.ceil(n * threshold - 1e-9).cast("int")
     sets = classes.where(F.size("found") > 0).select("class_id", "found", F.size("found").alias("n"))
-    first = F.slice(_rarest_first(sets), F.lit(1), F.col("n") - needed(F.col("n")) + 1)
-    rarest = (sets.select("class_id", "n", F.posexplode(first).alias("place", "signature"))
-              .select("class_id", "n", (F.col("n") - F.col("place")).alias("rest"), "signature"))
-    rarest = stored(rarest, "rare-signatures")
-    shorter = rarest.select(F.col("class_id").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"), "signature",
-                            F.explode(F.array(steps(F.col("n")), steps(F.col("n")) + 1)).alias("part"))
-    longer = rarest.select(F.col("class_id").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"), "signature",
-                           steps(F.col("n")).alias("part"))
+    first = F.slice(_rarest_first(sets), F.lit(1), F.col("n") - _needed(F.col("n"), threshold) + 1)
+    return stored(sets.select("class_id", "n", F.posexplode(first).alias("place", "signature"))
+                  .select("class_id", "n", (F.col("n") - F.col("place")).alias("rest"), "signature"), "rare-signatures")
+
+
+def _sides(openings: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Openings as the shorter and as the longer set of a pair, dealt into partitions by length.
+
+    A set's partner is at most one partition further on. Of a shorter set fewer openings are needed,
+    as any partner is at least as long. Columns besides the usual ones are passed on.
+    """
+    part = F.floor(F.log(F.col("n").cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
+    enough = F.col("rest") >= F.ceil(F.col("n") * (2 * threshold / (1 + threshold)) - 1e-9)
+    name = lambda side: [F.col(c).alias(f"{c}_{side}") for c in openings.columns if c != "signature"]
+    return (openings.where(enough).select(*name("a"), "signature", F.explode(F.array(part, part + 1)).alias("part")),
+            openings.select(*name("b"), "signature", part.alias("part")))
+
+
+def _alike(shorter: DataFrame, longer: DataFrame, classes: DataFrame, threshold: float, wanted: Column) -> DataFrame:
+    """Similar pairs ``(class_a, class_b, likeness)`` of sets that meet in a signature and are ``wanted``.
+
+    Pairs whose lengths, or whose signatures from the shared one on, can't reach the threshold are
+    dropped before their sets are compared.
+    """
     overlap = F.ceil((F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
-    candidates = (shorter.join(longer, ["part", "signature"])
-                  .where((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
-                  .where((F.col("n_a") >= needed(F.col("n_b"))) & (F.least("rest_a", "rest_b") >= overlap))
-                  .select(F.least("a", "b").alias("class_a"), F.greatest("a", "b").alias("class_b")).distinct())
+    in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("class_id_a") < F.col("class_id_b")))
+    in_reach = (F.col("n_a") >= _needed(F.col("n_b"), threshold)) & (F.least("rest_a", "rest_b") >= overlap)
+    candidates = (shorter.join(longer, ["part", "signature"]).where(in_order & in_reach & wanted)
+                  .select(F.least("class_id_a", "class_id_b").alias("class_a"), F.greatest("class_id_a", "class_id_b").alias("class_b")).distinct())
     side = lambda name: classes.select(F.col("class_id").alias(f"class_{name}"), F.col("found").alias(f"found_{name}"))
-    return (candidates.where("class_a < class_b").join(side("a"), "class_a").join(side("b"), "class_b")
+    return (candidates.join(side("a"), "class_a").join(side("b"), "class_b")
             .select("class_a", "class_b", likeness(F.col("found_a"), F.col("found_b")).alias("likeness"))
             .where(F.col("likeness") >= threshold))
 
 
-def beside_next(docs: DataFrame, id_col: str, columns: list[str], buckets: int) -> DataFrame:
+def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of classes whose fingerprints are alike: ``(class_a, class_b, likeness)``, ``class_a < class_b``.
+
+    Alike fingerprints lie in the same or in neighbouring partitions by length, and meet there on one
+    of their rarest signatures. Empty fingerprints take no part. No pair is lost, so many near copies
+    of one text give as many pairs as they form; :func:`similar_groups` compares fewer.
+    """
+    return _alike(*_sides(_openings(classes, threshold), threshold), classes, threshold, F.lit(True))
+
+
+def similar_groups(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Classes that similar fingerprints connect: ``(class_id, group_id)``.
+
+    ``group_id`` is the smallest class that can be reached; classes that reach no smaller one have no row. Sets that share a signature are compared
+    with the shortest of them first. After that, only pairs that aren't connected yet are compared,
+    and no connection is lost. Many near copies that aren't alike to their shortest one can still
+    give a number of pairs that grows with the square of theirs.
+    """
+    openings = _openings(classes, threshold)
+    shorter, longer = _sides(openings, threshold)
+    fields = ["n_a", "class_id_a", "rest_a"]
+    shortest = shorter.groupBy("part", "signature").agg(F.min(F.struct(*fields)).alias("s")).select("part", "signature", "s.*")
+    links = stored(_alike(shortest, longer, classes, threshold, F.lit(True)), "similar").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    united = components(links).withColumnRenamed("node", "class_id")
+    marked = openings.join(united, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
+    others = _alike(*_sides(stored(marked, "rare-signatures"), threshold), classes, threshold, F.col("root_a") != F.col("root_b"))
+    return components(links.union(others.select("class_a", "class_b"))).select(F.col("node").alias("class_id"), F.col("root").alias("group_id"))
+
+
+def beside_next(docs: DataFrame, id_col: str, columns: list[str], buckets: int, **derived: Column) -> DataFrame:
     """Every row with the ``columns`` of the row that has the next higher id, named ``next_...``.
 
     After the last comes the first. Ids are dealt into ``buckets`` ranges of about equal size.
     Each range also gets the first row of the next one as a guest, so that every row finds its
-    successor within its range and rows are shuffled once.
+    successor within its range and rows are shuffled once. ``derived`` columns are added after that,
+    which keeps them out of the shuffle; ``columns`` may name them.
     """
     spark = docs.sparkSession
     edges = docs.agg(F.percentile_approx(id_col, F.lit([i / buckets for i in range(1, buckets)]) if buckets > 1
@@ -149,7 +194,7 @@ def beside_next(docs: DataFrame, id_col: str, columns: list[str], buckets: int)
             .withColumn("stay", F.explode(F.when(F.col("host").isNull(), F.array(F.struct(F.col("bucket").alias("b"), F.lit(0).alias("guest"))))
                                           .otherwise(F.array(F.struct(F.col("bucket").alias("b"), F.lit(0).alias("guest")),
                                                              F.struct(F.col("host").alias("b"), F.lit(1).alias("guest"))))))
-            .select(*docs.columns, "stay.b", "stay.guest"))
+            .select(*docs.columns, "stay.b", "stay.guest").repartition("b").withColumns(derived))
     after = Window.partitionBy("b").orderBy("guest", id_col)
     return (rows.select("*", *[F.lead(c).over(after).alias(f"next_{c}") for c in columns])
             .where("guest = 0").drop("b", "guest"))
@@ -162,13 +207,13 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     In the copy, the last quarter of the characters gives way to as many from the start of the
     next document. Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` (likeness to the copy) and ``near_next`` (likeness to
-    the next document). Documents with equal fingerprints form a class, named by its smallest id in
-    ``class_id``; ``n_similar`` is the number of other classes whose fingerprints have a likeness of
-    at least ``threshold`` (0 for texts without signatures). A null text counts as empty.
+    the next document). ``group_id`` is the smallest ``doc_id`` that can be reached over equal
+    fingerprints and those with a likeness of at least ``threshold``. Texts without signatures are
+    one group. A null text counts as empty.
     """
     buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    paired = beside_next(text.withColumn("found", signatures(F.col("text"))), "doc_id", ["text", "found"], buckets)
+    paired = beside_next(text, "doc_id", ["text", "found"], buckets, found=signatures(F.col("text")))
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = (paired.withColumn("n", F.length("text"))
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n") - quarter), F.substring("next_text", F.lit(1), quarter)))
@@ -178,10 +223,9 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                 likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
                                 likeness(F.col("found"), F.col("next_found")).alias("near_next")), "edited-fingerprints")
     classes = _classes(rows)
-    links = (similar_classes(classes.select("class_id", "found"), threshold)
-             .select(F.explode(F.array("class_a", "class_b")).alias("class_id")).groupBy("class_id").agg(F.count(F.lit(1)).alias("n")))
-    named = stored(classes.select("key", "class_id").join(links, "class_id", "left")
-                   .select("key", "class_id", F.coalesce("n", F.lit(0)).alias("n_similar")), "similar-fingerprints")
+    groups = similar_groups(classes.select("class_id", "found"), threshold)
+    named = stored(classes.select("key", "class_id").join(groups, "class_id", "left")
+                   .select("key", F.coalesce("group_id", "class_id").alias("group_id")), "similar-fingerprints")
     return rows.join(named, "key").select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("found")).alias("fingerprint"),
-        as_text(F.col("edited_found")).alias("edited_fingerprint"), "near_edited", "near_next", "class_id", "n_similar")
+        as_text(F.col("edited_found")).alias("edited_fingerprint"), "near_edited", "near_next", "group_id")

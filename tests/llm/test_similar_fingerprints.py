@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 
 from citylink.llm import spot_signatures
 
@@ -29,10 +28,14 @@ def test_similar_classes_equal_a_full_comparison(spark):
                     if a < b and x and y and len(x & y) / len(x | y) >= threshold}
         got = {(r.class_a, r.class_b): r.likeness for r in spot_signatures.similar_classes(classes, threshold).collect()}
         assert len(expected) > 50 and got == expected
-    # Every document carries its class and the number of classes like it.
-    links = Counter(c for pair in expected for c in pair)
+        group = {c: c for c in sets}
+        for _ in sets:
+            for a, b in expected:
+                group[a] = group[b] = min(group[a], group[b])
+        assert {r.class_id: r.group_id for r in spot_signatures.similar_groups(classes, threshold).collect()} == {c: g for c, g in group.items() if g < c}
+    # Every document carries the group of its class.
     rows = spot_signatures.fingerprint_edits(docs, threshold=0.5).collect()
-    assert {r.doc_id: (r.class_id, r.n_similar) for r in rows} == {d: (c, links[c]) for d, c in of.items()} and len(rows) == len(texts)
+    assert {r.doc_id: r.group_id for r in rows} == {d: group[c] for d, c in of.items()} and len(rows) == len(texts)
 
 
 def test_no_documents_have_no_similar_ones(spark):
