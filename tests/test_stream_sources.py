@@ -18,3 +18,7 @@ def folder_dir(spark, small_dir, tmp_path_factory):
 
 def test_trip_ingest_reads_a_folder_of_files(spark, folder_dir):
     assert queries.stream_trip_ingest(spark, folder_dir).count() == queries.screen_trips(spark, folder_dir).count() > 0
+
+
+def test_zone_hour_pickups_read_a_folder_of_files(spark, folder_dir):
+    assert queries.stream_zone_hour_pickups(spark, folder_dir).count() > 0
