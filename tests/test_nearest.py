@@ -70,3 +70,18 @@ def test_full_pairing_without_points_or_sites(spark):
     pts = spark.createDataFrame([(0.0, 0.0)], "x double, y double")
     assert nearest_by_full_pairing(pts.limit(0), sites, "x", "y").count() == 0
     assert nearest_by_full_pairing(pts, sites.limit(0), "x", "y").count() == 0
+
+
+def test_few_sites_are_measured_for_a_position(spark, small_dir):
+    index = NearestSiteIndex(grid_sites(spark.read.parquet(f"{small_dir}/zone_grid.parquet")))
+    inner = index.candidates.where("tile >= 0")
+    assert inner.selectExpr("avg(size(cands))").first()[0] < 10
+
+
+def test_unread_zone_is_not_worked_out(spark, small_dir):
+    grid = spark.read.parquet(f"{small_dir}/zone_grid.parquet")
+    pts = spark.createDataFrame([(-73.98, 40.75), (-73.9, 40.7)], "lon double, lat double")
+    read, seldom = (locate_zone(pts, grid, "lon", "lat", "zone", seldom_read=s) for s in (False, True))
+    assert sorted(read.collect()) == sorted(seldom.collect())
+    measured = lambda df: "dist2" in df._jdf.queryExecution().optimizedPlan().toString()
+    assert measured(seldom) and not measured(seldom.select("lon"))
