@@ -108,3 +108,9 @@ def test_header_drift(spark):
         ("fhv", "2015-01", 0, "Dispatching_base_num", 3), ("fhv", "2015-01", 1, "Pickup_date", 3),
         ("fhv", "2015-01", 2, "locationID", 3), ("yellow", "2014-01", 0, "vendor_id", 3),
         ("yellow", "2014-01", 1, "pickup_datetime", 3), ("yellow", "2014-01", 2, "rate_code", 3)]
+
+
+def test_numbers_are_parsed_once_though_filters_read_them(spark):
+    lines = spark.createDataFrame([], "source_file string, line string")
+    short = trips.harmonize_trip_lines(lines).where("trip_distance < 2 and fare_amount < 9 and total_amount < 9")
+    assert short._jdf.queryExecution().optimizedPlan().toString().count(" as double)") == 1
