@@ -28,6 +28,8 @@ COMMON_WORDS = {
 CHAIN_WORDS = 2
 #: Groups in which signatures are counted to tell rare from frequent ones.
 COUNT_GROUPS = 1 << 16
+#: Numbers of 64 bits in the sketch of a fingerprint.
+SKETCH_NUMBERS = 4
 
 
 def _pattern(chain_words: int) -> str:
@@ -99,15 +101,32 @@ def _needed(n: Column, threshold: float) -> Column:
     return F.ceil(n * threshold - 1e-9).cast("int")
 
 
+def _sketch(found: Column) -> list[Column]:
+    """A set in a few numbers: every signature flips one of their bits.
+
+    Two sets differ in at least as many signatures as their sketches differ in bits.
+    """
+    flip = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(s, 8).bitwiseAND(F.lit(63)))
+    number = lambda i: F.aggregate(F.filter(found, lambda s: F.pmod(s, F.lit(SKETCH_NUMBERS)) == i), F.lit(0).cast("long"),
+                                   lambda bits, s: bits.bitwiseXOR(flip(s)))
+    return [number(i).alias(f"sketch{i}") for i in range(SKETCH_NUMBERS)]
+
+
 def _openings(classes: DataFrame, threshold: float) -> DataFrame:
-    """The rarest signatures of every set, one of which any similar set shares: ``(class_id, n, rest, signature)``.
+    """The rarest signatures of every set, one of which any similar set shares: ``(class_id, n, rest, part, signature, sketch...)``.
 
-    ``n`` is the size of the set and ``rest`` the number of its signatures from this one on.
+    ``n`` is the size of the set, ``part`` its partition by length and ``rest`` the number of its signatures from this
+    one on. Signatures that no other set opens with are left out.
     """
     sets = classes.where(F.size("found") > 0).select("class_id", "found", F.size("found").alias("n"))
     first = F.slice(_rarest_first(sets), F.lit(1), F.col("n") - _needed(F.col("n"), threshold) + 1)
-    return stored(sets.select("class_id", "n", F.posexplode(first).alias("place", "signature"))
-                  .select("class_id", "n", (F.col("n") - F.col("place")).alias("rest"), "signature"), "rare-signatures")
+    part = F.floor(F.log(F.col("n").cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
+    in_turn = Window.partitionBy("signature").orderBy("class_id")
+    shared = (sets.select("class_id", "n", part.alias("part"), F.posexplode(first).alias("place", "signature"))
+              .select("class_id", "n", (F.col("n") - F.col("place")).alias("rest"), "part", "signature")
+              .select("*", F.coalesce(F.lag("class_id").over(in_turn), F.lead("class_id").over(in_turn)).alias("other"))
+              .where(F.col("other").isNotNull()).drop("other"))
+    return stored(shared.join(sets.select("class_id", *_sketch(F.col("found"))), "class_id"), "rare-signatures")
 
 
 def _sides(openings: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -116,30 +135,42 @@ def _sides(openings: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]
     A set's partner is at most one partition further on. Of a shorter set fewer openings are needed,
     as any partner is at least as long. Columns besides the usual ones are passed on.
     """
-    part = F.floor(F.log(F.col("n").cast("double")) / math.log(1 / threshold) + 1e-9).cast("int")
     enough = F.col("rest") >= F.ceil(F.col("n") * (2 * threshold / (1 + threshold)) - 1e-9)
-    name = lambda side: [F.col(c).alias(f"{c}_{side}") for c in openings.columns if c != "signature"]
-    return (openings.where(enough).select(*name("a"), "signature", F.explode(F.array(part, part + 1)).alias("part")),
-            openings.select(*name("b"), "signature", part.alias("part")))
+    name = lambda side: [F.col(c).alias(f"{c}_{side}") for c in openings.columns if c not in ("signature", "part")]
+    return (openings.where(enough).select(*name("a"), "signature", F.explode(F.array(F.col("part"), F.col("part") + 1)).alias("part")),
+            openings.select(*name("b"), "signature", "part"))
 
 
-def _alike(shorter: DataFrame, longer: DataFrame, classes: DataFrame, threshold: float, wanted: Column) -> DataFrame:
-    """Similar pairs ``(class_a, class_b, likeness)`` of sets that meet in a signature and are ``wanted``.
+def _in_reach(threshold: float) -> Column:
+    """Whether the sizes and sketches of sets ``a`` and ``b`` leave them a chance to be alike."""
+    total = F.col("n_a") + F.col("n_b")
+    differing = sum((F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(SKETCH_NUMBERS)), F.lit(0))
+    return ((F.least("n_a", "n_b") >= _needed(F.greatest("n_a", "n_b"), threshold))
+            & (differing <= total - 2 * F.ceil(total * (threshold / (1 + threshold)) - 1e-9)))
 
-    Pairs whose lengths, or whose signatures from the shared one on, can't reach the threshold are
-    dropped before their sets are compared.
-    """
-    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
-    in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("class_id_a") < F.col("class_id_b")))
-    in_reach = (F.col("n_a") >= _needed(F.col("n_b"), threshold)) & (F.least("rest_a", "rest_b") >= overlap)
-    candidates = (shorter.join(longer, ["part", "signature"]).where(in_order & in_reach & wanted)
-                  .select(F.least("class_id_a", "class_id_b").alias("class_a"), F.greatest("class_id_a", "class_id_b").alias("class_b")).distinct())
+
+def _compared(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs ``(class_id_a, class_id_b)`` that are alike: ``(class_a, class_b, likeness)``, ``class_a < class_b``."""
+    candidates = pairs.select(F.least("class_id_a", "class_id_b").alias("class_a"), F.greatest("class_id_a", "class_id_b").alias("class_b")).distinct()
     side = lambda name: classes.select(F.col("class_id").alias(f"class_{name}"), F.col("found").alias(f"found_{name}"))
     return (candidates.join(side("a"), "class_a").join(side("b"), "class_b")
             .select("class_a", "class_b", likeness(F.col("found_a"), F.col("found_b")).alias("likeness"))
             .where(F.col("likeness") >= threshold))
 
 
+def _meeting(openings: DataFrame, threshold: float, wanted: Column) -> DataFrame:
+    """Pairs ``(class_id_a, class_id_b)`` of sets that meet in a signature, are ``wanted`` and may be alike.
+
+    Pairs whose lengths, sketches, or signatures from the shared one on can't reach the threshold are
+    dropped before their sets are compared.
+    """
+    shorter, longer = _sides(openings, threshold)
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
+    in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("class_id_a") < F.col("class_id_b")))
+    return (shorter.join(longer, ["part", "signature"])
+            .where(in_order & wanted & (F.least("rest_a", "rest_b") >= overlap) & _in_reach(threshold)))
+
+
 def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs of classes whose fingerprints are alike: ``(class_a, class_b, likeness)``, ``class_a < class_b``.
 
@@ -147,26 +178,30 @@ def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     of their rarest signatures. Empty fingerprints take no part. No pair is lost, so many near copies
     of one text give as many pairs as they form; :func:`similar_groups` compares fewer.
     """
-    return _alike(*_sides(_openings(classes, threshold), threshold), classes, threshold, F.lit(True))
+    return _compared(_meeting(_openings(classes, threshold), threshold, F.lit(True)), classes, threshold)
 
 
 def similar_groups(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Classes that similar fingerprints connect: ``(class_id, group_id)``.
 
-    ``group_id`` is the smallest class that can be reached; classes that reach no smaller one have no row. Sets that share a signature are compared
-    with the shortest of them first. After that, only pairs that aren't connected yet are compared,
-    and no connection is lost. Many near copies that aren't alike to their shortest one can still
-    give a number of pairs that grows with the square of theirs.
+    ``group_id`` is the smallest class that can be reached; classes that reach no smaller one have no row.
+    The sets that share a signature stand in a random order, and each is compared with the one before it.
+    As a set has several signatures, this connects nearly all of a large group of near copies with a number of
+    pairs that grows with theirs. After that, all pairs that may be alike but aren't connected yet are compared,
+    so no connection is lost.
     """
     openings = _openings(classes, threshold)
-    shorter, longer = _sides(openings, threshold)
-    fields = ["n_a", "class_id_a", "rest_a"]
-    shortest = shorter.groupBy("part", "signature").agg(F.min(F.struct(*fields)).alias("s")).select("part", "signature", "s.*")
-    links = stored(_alike(shortest, longer, classes, threshold, F.lit(True)), "similar").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
-    united = components(links).withColumnRenamed("node", "class_id")
-    marked = openings.join(united, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
-    others = _alike(*_sides(stored(marked, "rare-signatures"), threshold), classes, threshold, F.col("root_a") != F.col("root_b"))
-    return components(links.union(others.select("class_a", "class_b"))).select(F.col("node").alias("class_id"), F.col("root").alias("group_id"))
+    fields = ["class_id", "n", *(f"sketch{i}" for i in range(SKETCH_NUMBERS))]
+    in_turn = Window.partitionBy("signature").orderBy("part", F.xxhash64("signature", "class_id"))
+    neighbours = (openings.select(*[F.col(c).alias(f"{c}_a") for c in fields], *[F.lag(c).over(in_turn).alias(f"{c}_b") for c in fields])
+                  .where(_in_reach(threshold)))
+    pair = [F.col("class_a").alias("a"), F.col("class_b").alias("b")]
+    united = stored(components(_compared(neighbours, classes, threshold).select(*pair)), "united")
+    marked = stored(openings.join(united.withColumnRenamed("node", "class_id"), "class_id", "left")
+                    .withColumn("root", F.coalesce("root", "class_id")), "rare-signatures")
+    others = _compared(_meeting(marked, threshold, F.col("root_a") != F.col("root_b")), classes, threshold)
+    links = united.where("root < node").select(F.col("root").alias("a"), F.col("node").alias("b")).union(others.select(*pair))
+    return components(links).select(F.col("node").alias("class_id"), F.col("root").alias("group_id"))
 
 
 def beside_next(docs: DataFrame, id_col: str, columns: list[str], buckets: int, **derived: Column) -> DataFrame:

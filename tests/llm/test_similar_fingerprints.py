@@ -42,3 +42,20 @@ def test_no_documents_have_no_similar_ones(spark):
     members, classes = spot_signatures.classes_of_equal_fingerprints(spark.createDataFrame([], "doc_id long, text string"))
     assert members.count() == 0 and spot_signatures.similar_classes(classes).count() == 0
     assert spot_signatures.fingerprint_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_near_copies_are_grouped_without_comparing_all_of_them(spark, monkeypatch):
+    # Fingerprints made up for this test: 600 near copies of one text, of which most pairs are alike.
+    rng = random.Random(5)
+    copies = {tuple(sorted({*rng.sample(range(40), 38), 1000 + rng.randrange(30)})) for _ in range(600)}
+    classes = spark.createDataFrame(list(enumerate(map(list, sorted(copies)))), "class_id long, found array<int>")
+    compared, compare = [], spot_signatures._compared
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(spot_signatures, "_compared", counted)
+    groups = {r.class_id: r.group_id for r in spot_signatures.similar_groups(classes).collect()}
+    assert all(groups.get(c, c) == 0 for c in range(len(copies)))
+    assert sum(compared) < 20 * len(copies)
