@@ -24,6 +24,26 @@ def test_index_equals_brute_force(spark, small_dir):
     assert sorted(fast.collect()) == sorted(slow.collect())
 
 
+def test_labels_are_those_of_the_nearest_sites(spark):
+    sites = spark.createDataFrame([(float(i % 12), float(i // 12), i, None if i % 12 > 8 else i % 12 // 3) for i in range(144)],
+                                  "lon double, lat double, ordinal long, payload int")
+    rnd = random.Random(3)
+    pts = [(rnd.uniform(-9, 20), rnd.uniform(-9, 20)) for _ in range(800)] + [(2.5, 4.0), (8.5, 0.0), (500.0, 3.0), (None, 1.0)]
+    idx = NearestSiteIndex(sites)
+    df = spark.createDataFrame(pts, "x double, y double")
+    both = idx.label(idx.locate(df, "x", "y", "p"), "x", "y", "label")
+    assert both.count() == len(pts)
+    assert both.where(~F.col("label").eqNullSafe(F.col("p_nearest.payload"))).count() == 0
+
+
+def test_sites_are_measured_only_where_labels_differ(spark):
+    sites = spark.createDataFrame([(float(i % 12), float(i // 12), i, i % 12 // 6) for i in range(144)],
+                                  "lon double, lat double, ordinal long, payload int")
+    labels = NearestSiteIndex(sites).labels.where("tile >= 0")
+    assert 0 < labels.where("cands is not null").count() < labels.count() / 4
+    assert labels.where("cands is null and payload is null").count() == 0
+
+
 def test_equidistant_sites_take_lower_ordinal(spark):
     sites = spark.createDataFrame([(1.0, 0.0, 5, 50), (-1.0, 0.0, 2, 20), (0.0, 3.0, 1, 10)],
                                   "lon double, lat double, ordinal long, payload int")
