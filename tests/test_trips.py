@@ -36,6 +36,16 @@ def test_layouts_and_widths(spark):
     assert r17.store_and_fwd_flag == "Stored" and r17.rate_code == "JFK" and r17.total_amount == 68.3
 
 
+def test_dropoffs_are_not_looked_up_when_unread(spark, small_dir):
+    clean = trips.clean_trips(lines_df(spark, [(Y2009, ROW_2009)]), spark.read.parquet(f"{small_dir}/zone_grid.parquet"))
+
+    def lookups(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
+
+    assert lookups(clean) == 2
+    assert lookups(clean.select("pickup_location_id")) == 1
+
+
 def test_reasons_and_law(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/trip_lines.parquet")
     grid = spark.read.parquet(f"{small_dir}/zone_grid.parquet")
