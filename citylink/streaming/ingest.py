stream_trip_ingest: write the months of a batch side by side, without sorting trips

Symptom: With little memory per task, storing a batch spilled trips to disk, once for the clean and once for the screened table.
Evidence: Writing by year and month made Spark sort all columns of a task's trips first: 58 MB of sort memory for 107,000 trips.
Fix: Tasks of the stream keep one file open for each month they meet, up to 120, so nothing is held for sorting. Further months are sorted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2006 -> 1493 s, shuffle 0.00 -> 0.00 GB, spill 3.04 -> 0.00 GB, read 18.26 -> 18.23 GB, longest task 114 -> 68 s, peak JVM execution memory of a task 436 -> 136 MB; at 6 GB of input CPU 9560 -> 6845 s, shuffle 0.00 -> 0.00 GB, spill 12.97 -> 0.00 GB, read 76.76 -> 78.37 GB, longest task 143 -> 83 s, peak JVM execution memory of a task 705 -> 136 MB; with hot keys, at 1 GB of input CPU 1871 -> 1377 s, shuffle 0.00 -> 0.00 GB, spill 3.05 -> 0.00 GB, read 18.26 -> 18.23 GB, longest task 109 -> 59 s, peak JVM execution memory of a task 470 -> 136 MB.

@@ -20,6 +20,8 @@ from citylink.functions.timekeys import floor_hour
 from citylink.plans import trips as trips_plan
 
 LINE_SCHEMA = "source_file string, line string"
+#: Months that a task writes side by side: ten years. Open files hold encoded columns, together no more than the task writes.
+OPEN_MONTHS = 120
 
 
 def trip_line_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*",
@@ -39,9 +41,12 @@ def start_trip_ingest(lines: DataFrame, grid: DataFrame, station_map: DataFrame,
     Writes ``clean`` (located trips), ``screened`` (trips with station) and ``rejected`` (lines
     with the first reason they were dropped) under ``out_dir``. Every line is parsed once. Each
     micro-batch has its own folder ``batch=<id>`` in each table, which is replaced if the batch runs
-    again after a restart, so no row is lost or repeated.
+    again after a restart, so no row is lost or repeated. Tasks keep a file open for each month they
+    meet, so they needn't hold and sort their trips first; only months beyond :data:`OPEN_MONTHS` are sorted.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream runs in a session of its own, so this holds for its writes alone.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS)
         read = trips_plan.read_trip_lines(batch, grid).persist()
         judged = trips_plan.judge(read, station_map)
         kept = F.col("reason").isNull()

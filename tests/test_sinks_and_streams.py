@@ -1,4 +1,5 @@
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -77,3 +78,26 @@ def test_zone_hour_counts_stream_equals_batch(spark, small_dir):
     got = ingest.read_zone_hour_pickups(spark, os.path.join(work, "out"))
     want = ingest.zone_hour_counts(trips.screen_trips(lines, grid, smap))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_ingest_writes_months_without_sorting(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="citylink-months-")
+    months = [(2014, 3), (2014, 1), (2014, 2), (2014, 1)]
+    line = "1,{0}-{1:02d}-05 10:00:00,{0}-{1:02d}-05 10:10:00,1,1.5,-73.97,40.75,1,N,-73.98,40.76,CSH,8,0.5,0.5,0,0,9"
+    spark.createDataFrame([(f"yellow_tripdata_{y}-{m:02d}.csv", line.format(y, m)) for y, m in months],
+                          ingest.LINE_SCHEMA).coalesce(1).write.parquet(os.path.join(work, "landing"))
+    grid = spark.createDataFrame([(0, -73.97, 40.76, 1), (1, -73.98, 40.75, 2)], "ordinal long, lon double, lat double, zone_id int")
+    station_map = spark.createDataFrame([(1, "JFK")], "zone_id int, station string")
+    history = spark._jsparkSession.sharedState().statusStore()
+    for limit in (ingest.OPEN_MONTHS, 1):  # with fewer files open than months, the other months are whole too
+        monkeypatch.setattr(ingest, "OPEN_MONTHS", limit)
+        out = os.path.join(work, f"out-{limit}")
+        ingest.start_trip_ingest(ingest.trip_line_stream(spark, os.path.join(work, "landing")), grid, station_map, out,
+                                 os.path.join(work, f"state-{limit}")).awaitTermination()
+        for table in ("clean", "screened"):
+            assert sorted((r.year, r.month) for r in ingest.read_table(spark, os.path.join(out, table)).collect()) == sorted(months)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    runs = history.executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [p for p in plans if os.path.join(work, "out-") in p and "year" in p]
+    assert len(writes) >= 4 and not any(re.search(r"year#\d+ ASC", p) for p in writes)
