build_study_tables: keep the code generated for trip lines short enough to compile

Symptom: Storing the trips took most of the CPU time of the job, about 90 microseconds a line.
Evidence: A profile showed a third of that stage inside a single generated method. It had 10,545 bytes of code, and the JVM compiles no method above 8,000, so it ran interpreted. Every field was looked up by its position in the line's layout, up to seven times.
Fix: The fields are put in one order for all layouts first, so that each later use reads them directly. The longest method has 7,127 bytes now.
Effect: at 1 GB of input CPU 1947 -> 1422 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 120 -> 80 s, peak JVM execution memory of a task 678 -> 678 MB; at 6 GB of input CPU 9524 -> 5334 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 171 -> 86 s, peak JVM execution memory of a task 880 -> 880 MB; with hot keys, at 1 GB of input CPU 1920 -> 1365 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 123 -> 71 s, peak JVM execution memory of a task 678 -> 678 MB.

@@ -126,6 +126,17 @@ def _field(name: str) -> Column:
     return F.when(pos >= 0, F.get(F.col("fields"), pos))
 
 
+def arrange_fields(split: DataFrame) -> DataFrame:
+    """Put the ``fields`` of every line in the order of :data:`FIELD_NAMES`, null where its layout lacks one.
+
+    After that, reading a field takes no lookup of its position. This keeps the code that Spark generates for
+    :func:`harmonize` and the steps behind it short enough for the JVM to compile it, which it doesn't do beyond 8000 bytes.
+    """
+    arranged = compute_once(split, __arranged=F.array(*[_field(name) for name in FIELD_NAMES]))
+    return (arranged.withColumns({"fields": F.col("__arranged"), "__pos": F.array(*[F.lit(i) for i in range(len(FIELD_NAMES))])})
+            .drop("__arranged"))
+
+
 NUMBERS = ["distance", "pickup_lon", "pickup_lat", "dropoff_lon", "dropoff_lat", "fare", "extra",
            "mta_tax", "tip", "tolls", "surcharge", "total"]
 
@@ -285,7 +296,8 @@ def read_trip_lines(lines: DataFrame, grid: DataFrame) -> DataFrame:
 
     Lines without a status are the clean trips.
     """
-    read = harmonize(split_fields(tag_yellow_period(lines)), keep=("source_file", "line", "status"))
+    fields = arrange_fields(split_fields(tag_yellow_period(lines)))
+    read = harmonize(fields, keep=("source_file", "line", "status"))
     return locate_trip_zones(read, grid)
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,23 @@ def test_numbers_are_parsed_once_though_filters_read_them(spark):
     lines = spark.createDataFrame([], "source_file string, line string")
     short = trips.harmonize_trip_lines(lines).where("trip_distance < 2 and fare_amount < 9 and total_amount < 9")
     assert short._jdf.queryExecution().optimizedPlan().toString().count(" as double)") == 1
+
+
+def test_arranged_fields_give_the_same_trips(spark):
+    rows = [(Y2009, ROW_2009), (Y2015, ROW_2015), (Y2016, ROW_2016), (Y2017, ROW_2017), (Y2016, ROW_2017), (Y2009, "VTS,2009-03-04 08:15:00"),
+            (Y2009, ""), (Y2009, None), ("yellow_tripdata_2031-01.csv", ROW_2015), (Y2015, ROW_2015), (Y2015, ROW_2015.replace("12.3", "NaN"))]
+    split = trips.split_fields(trips.tag_yellow_period(lines_df(spark, rows)))
+    read = [trips.harmonize(fields, keep=("line", "status")).collect() for fields in (split, trips.arrange_fields(split))]
+    assert len(read[0]) == len(rows) and sorted(read[0], key=repr) == sorted(read[1], key=repr)
+
+
+def test_generated_code_of_judging_lines_is_short_enough_to_compile(spark, small_dir):
+    grid, station_map = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("zone_grid", "zone_station_map"))
+    judged = trips.judge_trip_lines(lines_df(spark, [(Y2009, ROW_2009)]), grid, station_map)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", judged._jdf.queryExecution().explainString(mode))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(map(int, sizes)) <= 8000
