@@ -142,11 +142,15 @@ def _sides(openings: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]
 
 
 def _in_reach(threshold: float) -> Column:
-    """Whether the sizes and sketches of sets ``a`` and ``b`` leave them a chance to be alike."""
+    """Whether sets ``a`` and ``b`` may be alike, if the signature they meet in is the first they share.
+
+    Their sizes, their sketches and the number of their signatures from there on must leave room for it.
+    """
     total = F.col("n_a") + F.col("n_b")
+    overlap = F.ceil(total * (threshold / (1 + threshold)) - 1e-9)
     differing = sum((F.bit_count(F.col(f"sketch{i}_a").bitwiseXOR(F.col(f"sketch{i}_b"))) for i in range(SKETCH_NUMBERS)), F.lit(0))
     return ((F.least("n_a", "n_b") >= _needed(F.greatest("n_a", "n_b"), threshold))
-            & (differing <= total - 2 * F.ceil(total * (threshold / (1 + threshold)) - 1e-9)))
+            & (F.least("rest_a", "rest_b") >= overlap) & (differing <= total - 2 * overlap))
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
@@ -165,10 +169,9 @@ def _meeting(openings: DataFrame, threshold: float, wanted: Column) -> DataFrame
     dropped before their sets are compared.
     """
     shorter, longer = _sides(openings, threshold)
-    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * (threshold / (1 + threshold)) - 1e-9)
     in_order = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("class_id_a") < F.col("class_id_b")))
     return (shorter.join(longer, ["part", "signature"])
-            .where(in_order & wanted & (F.least("rest_a", "rest_b") >= overlap) & _in_reach(threshold)))
+            .where(in_order & wanted & _in_reach(threshold)))
 
 
 def similar_classes(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -191,7 +194,7 @@ def similar_groups(classes: DataFrame, threshold: float = 0.8) -> DataFrame:
     so no connection is lost.
     """
     openings = _openings(classes, threshold)
-    fields = ["class_id", "n", *(f"sketch{i}" for i in range(SKETCH_NUMBERS))]
+    fields = ["class_id", "n", "rest", *(f"sketch{i}" for i in range(SKETCH_NUMBERS))]
     in_turn = Window.partitionBy("signature").orderBy("part", F.xxhash64("signature", "class_id"))
     neighbours = (openings.select(*[F.col(c).alias(f"{c}_a") for c in fields], *[F.lag(c).over(in_turn).alias(f"{c}_b") for c in fields])
                   .where(_in_reach(threshold)))
